@@ -168,3 +168,77 @@ def totals(base):
             continue
         priced[key] = sum(costs, Decimal("0.00"))
     return priced, unpriced
+
+
+def validated(base):
+    reg = registry(base)
+    out = {}
+    for topic in TOPIC_TABLE:
+        for r in distinct_log(base, topic):
+            reason, _ = check(r, reg)
+            out[(topic, r["partition"], r["offset"])] = reason
+    return out
+
+
+def valid_records(base, topic):
+    """Distinct valid non-tombstone records with fields (defaults filled)."""
+    reg = registry(base)
+    fields = next(f for s, f in reg.values() if s == topic + "-value")
+    out = []
+    for r in distinct_log(base, topic):
+        reason, obj = check(r, reg)
+        if r["value"] is None or reason is not None:
+            continue
+        out.append((r, with_defaults(obj, fields)))
+    return out
+
+
+def in_log_order(recs):
+    """Group (record, fields) pairs by key and sort each key's records in log order."""
+    by_key = defaultdict(list)
+    for r, obj in recs:
+        by_key[r["key"]].append((r, obj))
+    for key, items in by_key.items():
+        if len({r["partition"] for r, _ in items}) == 1:
+            items.sort(key=lambda x: x[0]["offset"])
+        else:
+            items.sort(key=lambda x: (x[0]["timestamp"], x[0]["partition"], x[0]["offset"]))
+    return by_key
+
+
+def status_transitions(base):
+    counts = defaultdict(int)
+    for items in in_log_order(valid_records(base, "orders")).values():
+        for (_, a), (_, b) in zip(items, items[1:]):
+            if a["order_status"] != b["order_status"]:
+                counts[(a["order_status"], b["order_status"])] += 1
+    return dict(counts)
+
+
+def price_history(base):
+    out = set()
+    for key, items in in_log_order(valid_records(base, "products")).items():
+        prev = None
+        for r, obj in items:
+            if prev is None or obj["product_cost"] != prev:
+                out.add((key, r["partition"], r["offset"], obj["product_cost"]))
+            prev = obj["product_cost"]
+    return out
+
+
+def late_records(base):
+    out = {}
+    for topic in TOPIC_TABLE:
+        by_part = defaultdict(list)
+        for r in distinct_log(base, topic):
+            by_part[r["partition"]].append(r)
+        for part, recs in by_part.items():
+            recs.sort(key=lambda r: r["offset"])
+            best = None
+            for r in recs:
+                if best is not None and r["timestamp"] < best:
+                    delta = best - r["timestamp"]
+                    out[(topic, part, r["offset"])] = (delta.days * 86400000000 + delta.seconds * 1000000
+                                                       + delta.microseconds) // 1000
+                best = r["timestamp"] if best is None else max(best, r["timestamp"])
+    return out
