@@ -62,3 +62,27 @@ def running_max_before(df: DataFrame, keys: list[str], order: str, value: str, o
     joined = df.join(carry, chunk_keys, "left")
     best = F.greatest(F.col("_in_chunk"), F.col("_carry"))
     return joined.withColumn(out, best).drop("_in_chunk", "_carry", "_chunk")
+
+
+def dense_positions(df: DataFrame, group: list[str], order: list[str], out: str = "_position",
+                    tasks: int | None = None) -> DataFrame:
+    """Add ``out``: the 0-based position of each row within its ``group`` under ``order``.
+
+    ``order`` must be a total order within a group. Rather than one window
+    task per group, rows are range-partitioned by (group, order) across many
+    tasks; each task numbers its rows with ``monotonically_increasing_id``
+    (consecutive within a task, in sorted order) and a small table of
+    per-task counts supplies each task's starting position.
+    """
+    keys = group + order
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn(
+        "_rid", F.monotonically_increasing_id())
+    ranged = ranged.withColumn("_task", F.shiftright(F.col("_rid"), 33))
+    per_task = ranged.groupBy(*group, "_task").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_task.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+        *group, "_task", "_first", "_start")
+    joined = ranged.join(F.broadcast(starts), group + ["_task"])
+    return joined.withColumn(out, F.col("_start") + F.col("_rid") - F.col("_first")).drop(
+        "_rid", "_task", "_first", "_start")

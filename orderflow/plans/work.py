@@ -1,0 +1,24 @@
+"""Folders for job output and stream checkpoints.
+
+Jobs that write (topic appends, quarantines, table snapshots, stream
+checkpoints) put their files under the shared folder named by the session's
+``spark.checkpoint.dir`` setting, one new sub-folder per run.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output and checkpoints")
+    return root.rstrip("/")
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of job ``name``."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"

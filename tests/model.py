@@ -242,3 +242,21 @@ def late_records(base):
                                                        + delta.microseconds) // 1000
                 best = r["timestamp"] if best is None else max(best, r["timestamp"])
     return out
+
+
+def split_line(file_name, line_no, line, reg):
+    topic = file_name.split("_", 1)[0]
+    if line.endswith("\r"):
+        line = line[:-1]
+    if line_no == 1 and line.startswith("﻿"):
+        line = line[1:]
+    if re.fullmatch(r"[ \t]*", line):
+        return topic, None, None, "blank"
+    if "#" not in line:
+        return topic, None, None, "no_key"
+    key, body = line.split("#", 1)
+    obj = parse_body(body)
+    if obj is None:
+        return topic, key, body, "bad_json"
+    fields = next(f for s, f in reg.values() if s == topic + "-value")
+    return topic, key, body, body_reason(obj, fields)
