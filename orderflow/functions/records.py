@@ -177,6 +177,11 @@ def defaulted_fields(schema: RecordSchema, json_col: str = JSON_COL) -> Column:
     return F.array_compact(F.array(*flags))
 
 
+def body_text_of(value: str = "value") -> Column:
+    """The JSON body of a framed value as text."""
+    return frames.body_text(F.col(value))
+
+
 def record_json(schema: RecordSchema, struct_col: Column) -> Column:
     """Render a decoded record as a JSON object with every field in schema order."""
     return F.to_json(F.struct(*[struct_col[f.name].alias(f.name) for f in schema.fields]))

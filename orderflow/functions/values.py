@@ -55,7 +55,7 @@ def timestamp_ntz_to_epoch_ms(ts_ntz: Column) -> Column:
     ms_of_day = (
         F.hour(ts_ntz).cast("bigint") * 3600000
         + F.minute(ts_ntz).cast("bigint") * 60000
-        + F.floor(F.second(ts_ntz).cast("decimal(10,6)") * 1000).cast("bigint")
+        + F.floor(F.extract(F.lit("SECOND"), ts_ntz) * 1000).cast("bigint")
     )
     return days * 86400000 + ms_of_day
 

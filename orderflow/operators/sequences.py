@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.storage import run_dir
+
 # Offsets per chunk and microseconds per chunk for time-ordered keys.
 DEFAULT_OFFSET_CHUNK = 1 << 20
 DEFAULT_TIME_CHUNK_US = 3600 * 1000 * 1000
@@ -72,13 +74,18 @@ def dense_positions(df: DataFrame, group: list[str], order: list[str], out: str
     task per group, rows are range-partitioned by (group, order) across many
     tasks; each task numbers its rows with ``monotonically_increasing_id``
     (consecutive within a task, in sorted order) and a small table of
-    per-task counts supplies each task's starting position.
+    per-task counts supplies each task's starting position. The numbered rows
+    are written once under the checkpoint folder, so both uses read the same
+    task numbering (a recomputation could split tasks differently).
     """
     keys = group + order
-    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn(
+    spark = df.sparkSession
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn(
         "_rid", F.monotonically_increasing_id())
-    ranged = ranged.withColumn("_task", F.shiftright(F.col("_rid"), 33))
+    path = run_dir(spark, "positions")
+    numbered.write.parquet(path)
+    ranged = spark.read.parquet(path).withColumn("_task", F.shiftright(F.col("_rid"), 33))
     per_task = ranged.groupBy(*group, "_task").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_task.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(

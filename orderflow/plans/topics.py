@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderflow.functions import records as rec
 from orderflow.operators import changelog, consume
 from orderflow.plans.current import latest
-from orderflow.plans.work import run_dir
+from orderflow.storage import run_dir
 from orderflow.schemas import DATA_TOPICS
 from orderflow.sinks import logs as log_sink
 from orderflow.sinks import topics as topic_sink
