@@ -55,16 +55,20 @@ def field_value(name: str, spark_type: str, json_col: str = JSON_COL) -> Column:
     return F.try_variant_get(F.col(json_col), _path(name), spark_type)
 
 
-def _field_type_ok(field, json_col: str) -> Column:
-    kind = F.schema_of_variant(field_variant(field.name, json_col))
-    if field.type == "int":
-        as_long = field_value(field.name, "bigint", json_col)
-        return (kind == F.lit("BIGINT")) & as_long.between(INT_MIN, INT_MAX)
-    return kind == F.lit("STRING")
+def kind_col(name: str) -> str:
+    return f"_kind_{name}"
+
+
+def field_kinds(names) -> list[Column]:
+    """Per field: its JSON kind as ``schema_of_variant`` names it (VOID for null, NULL when absent)."""
+    return [F.schema_of_variant(field_variant(n)).alias(kind_col(n)) for n in names]
 
 
 def body_fault(schema: RecordSchema, json_col: str = JSON_COL, keys_col: str = KEYS_COL) -> Column:
-    """Reason a parsed JSON object breaks ``schema``, NULL when it conforms."""
+    """Reason a parsed JSON object breaks ``schema``, NULL when it conforms.
+
+    Reads the per-field kind columns added by ``parse_text`` (see ``field_kinds``).
+    """
     names = schema.field_names
     keys = F.col(keys_col)
     unknown = ~F.forall(keys, lambda k: k.isin(names))
@@ -72,11 +76,15 @@ def body_fault(schema: RecordSchema, json_col: str = JSON_COL, keys_col: str = K
     missing = F.lit(False)
     wrong = F.lit(False)
     for f in schema.fields:
-        fv = field_variant(f.name, json_col)
-        null_field = null_field | F.coalesce(F.is_variant_null(fv), F.lit(False))
+        kind = F.col(kind_col(f.name))
+        null_field = null_field | F.coalesce(kind == F.lit("VOID"), F.lit(False))
         if not f.has_default:
-            missing = missing | fv.isNull()
-        wrong = wrong | (fv.isNotNull() & ~F.coalesce(_field_type_ok(f, json_col), F.lit(False)))
+            missing = missing | kind.isNull()
+        if f.type == "int":
+            ok = (kind == F.lit("BIGINT")) & field_value(f.name, "bigint", json_col).between(INT_MIN, INT_MAX)
+        else:
+            ok = kind == F.lit("STRING")
+        wrong = wrong | (kind.isNotNull() & ~F.coalesce(ok, F.lit(False)))
     return (
         F.when(unknown, F.lit("unknown_field"))
         .when(null_field, F.lit("null_field"))
@@ -105,23 +113,35 @@ def gate_reason(registry: Registry, topic: Column, value: Column, topics=DATA_TO
     )
 
 
-def parse_text(df: DataFrame, text: Column) -> DataFrame:
-    """Add ``_json`` (VARIANT parse of ``text``) and ``_keys`` (its top-level names).
+def parse_text(df: DataFrame, text: Column, field_names=()) -> DataFrame:
+    """Add ``_json`` (VARIANT parse of ``text``), ``_keys`` (its top-level names) and field kinds.
 
     The parse is produced by a one-row generator, so its result is a plain
     attribute to later operators: the optimizer cannot copy the parse into
     every filter or projection that reads it, and each body is parsed once.
+    Top-level names come from the parsed value (NULL unless it is an
+    object), and each named field's kind is computed once per row.
     """
-    utf8 = F.is_valid_utf8(text)
-    parsed = F.when(utf8, F.try_parse_json(text))
-    keys = F.when(utf8 & text.isNotNull(), F.json_object_keys(text))
-    return df.select("*", F.inline(F.array(F.struct(parsed.alias(JSON_COL), keys.alias(KEYS_COL)))))
+    parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    out = df.select("*", F.inline(F.array(F.struct(parsed.alias(JSON_COL)))))
+    as_map = F.try_variant_get(F.col(JSON_COL), "$", "map<string,variant>")
+    extra = [F.map_keys(as_map).alias(KEYS_COL), *field_kinds(field_names)]
+    return out.select("*", F.inline(F.array(F.struct(*extra))))
 
 
-def with_parsed_body(df: DataFrame, value: str = "value") -> DataFrame:
+def with_parsed_body(df: DataFrame, value: str = "value", field_names=()) -> DataFrame:
     """Add the parsed body of a framed value (see ``parse_text``)."""
     text = F.when(F.col(value).isNotNull() & ~frames.is_short(F.col(value)), frames.body_text(F.col(value)))
-    return parse_text(df, text)
+    return parse_text(df, text, field_names)
+
+
+def schema_field_names(registry: Registry, topics) -> list[str]:
+    """Every field name of the topics' registered schemas, in first-seen order."""
+    names: list[str] = []
+    for t in topics:
+        for schema in registry.for_topic(t):
+            names += [n for n in schema.field_names if n not in names]
+    return names
 
 
 def record_reason(registry: Registry, topic: Column, value: Column, topics=DATA_TOPICS) -> Column:
@@ -143,7 +163,7 @@ def record_reason(registry: Registry, topic: Column, value: Column, topics=DATA_
 
 def check_records(df: DataFrame, registry: Registry, topics=DATA_TOPICS) -> DataFrame:
     """Add ``schema_id`` and ``reason`` (plus the parsed body) to an envelope frame."""
-    parsed = with_parsed_body(df)
+    parsed = with_parsed_body(df, field_names=schema_field_names(registry, topics))
     return parsed.withColumn("schema_id", frames.schema_id(F.col("value"))).withColumn(
         "reason", record_reason(registry, F.col("topic"), F.col("value"), topics)
     )

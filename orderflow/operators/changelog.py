@@ -16,20 +16,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import records as rec
-from orderflow.schemas import Registry
+from orderflow.schemas import DATA_TOPICS, Registry
 from orderflow.sources.topics import ENVELOPE
 
 ENTITY_TOPIC = {"order": "orders", "product": "products", "customer": "customers", "seller": "sellers"}
 
 
-def checked_log(log: DataFrame, registry: Registry) -> DataFrame:
-    """Envelope plus ``schema_id``, ``reason`` and the parsed body."""
-    return rec.check_records(log.select(*ENVELOPE), registry)
+def checked_log(log: DataFrame, registry: Registry, topic: str | None = None) -> DataFrame:
+    """Envelope plus ``schema_id``, ``reason`` and the parsed body.
+
+    With ``topic``, only that topic's schemas enter the check expression.
+    """
+    topics = [topic] if topic else DATA_TOPICS
+    return rec.check_records(log.select(*ENVELOPE), registry, topics)
 
 
-def usable_records(log: DataFrame, registry: Registry) -> DataFrame:
+def usable_records(log: DataFrame, registry: Registry, topic: str | None = None) -> DataFrame:
     """Tombstones and records that pass validation."""
-    checked = checked_log(log, registry)
+    checked = checked_log(log, registry, topic)
     return checked.filter(rec.usable(checked))
 
 
@@ -56,7 +60,7 @@ def last_per_key(records: DataFrame, keys: list[str], payload: list[str]) -> Dat
 def latest_entities(log: DataFrame, registry: Registry, topic: str, key: str = "key") -> DataFrame:
     """Current table of one topic by message key: key, entity fields (defaults filled), updated_at."""
     schema = registry.latest(topic)
-    usable = usable_records(log, registry)
+    usable = usable_records(log, registry, topic)
     decoded = usable.select(
         "topic", "partition", "offset", "timestamp", "key", F.col("value").isNull().alias("_tomb"),
         F.struct(*rec.decoded_fields(schema)).alias("_rec"),
@@ -76,7 +80,7 @@ def latest_entities_by_id(log: DataFrame, registry: Registry, topic: str) -> Dat
     tombstone has no body and deletes the id equal to its message key.
     """
     schema = registry.latest(topic)
-    usable = usable_records(log, registry)
+    usable = usable_records(log, registry, topic)
     decoded = usable.select(
         "partition", "offset", "timestamp", F.col("value").isNull().alias("_tomb"),
         F.struct(*rec.decoded_fields(schema)).alias("_rec"),
@@ -92,9 +96,9 @@ def latest_entities_by_id(log: DataFrame, registry: Registry, topic: str) -> Dat
     )
 
 
-def deleted_keys(log: DataFrame, registry: Registry) -> DataFrame:
+def deleted_keys(log: DataFrame, registry: Registry, topic: str | None = None) -> DataFrame:
     """Keys whose last usable record is a tombstone: topic, key, deleted_at, had_value."""
-    usable = usable_records(log, registry).select(
+    usable = usable_records(log, registry, topic).select(
         "topic", "partition", "offset", "timestamp", "key", F.col("value").isNull().alias("_tomb"))
     last = last_per_key(usable, ["topic", "key"], ["timestamp", "_tomb"])
     return last.filter(F.col("_tomb")).select(

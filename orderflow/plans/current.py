@@ -45,7 +45,7 @@ def deleted_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     out = None
     for topic in ("orders", "products", "customers", "sellers"):
-        part = changelog.deleted_keys(t.log(topic), t.registry)
+        part = changelog.deleted_keys(t.log(topic), t.registry, topic)
         out = part if out is None else out.unionByName(part)
     return out
 

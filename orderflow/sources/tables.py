@@ -29,6 +29,14 @@ MERCHANT_TABLES = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 class Tables:
     """Lazy access to the tables of one folder."""
 
@@ -43,7 +51,13 @@ class Tables:
         return self.spark.read.parquet(self.path(name))
 
     def log(self, topic: str) -> DataFrame:
-        return self.table(LOG_TABLES[topic])
+        """A topic log, spread over all cores when its files give fewer scan tasks.
+
+        Record checks parse every JSON body, so a log stored as a few large
+        row groups would otherwise be parsed by a few tasks. Large logs
+        already scan as many tasks and are left as they are.
+        """
+        return spread(self.table(LOG_TABLES[topic]))
 
     def merchant(self, entity: str) -> DataFrame:
         return self.table(MERCHANT_TABLES[entity])

@@ -53,7 +53,7 @@ def split_lines(lines: DataFrame, registry: Registry, topics=DATA_TOPICS) -> Dat
     body = F.when(~blank & has_key, F.expr("substring(_line, instr(_line, '#') + 1)"))
     split = cleaned.select("file_name", "line_no", "topic", key.alias("key"), body.alias("body"),
                            blank.alias("_blank"), has_key.alias("_has_key"))
-    parsed = rec.parse_text(split, F.col("body"))
+    parsed = rec.parse_text(split, F.col("body"), rec.schema_field_names(registry, topics))
     by_topic = None
     for t in topics:
         fault = rec.body_fault(registry.latest(t))
