@@ -43,14 +43,16 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+# Table folders the model-checked tests run on; TEST_SCALES overrides the list.
+SCALES = os.environ.get("TEST_SCALES", "sf0.001,odd").split(",")
+
+
+@pytest.fixture(scope="session", params=SCALES)
 def table_dir(request, data_root):
-    if request.param == "odd":
-        odd = Path(data_root).parent / "odd" if not (Path(data_root) / "odd").exists() else Path(data_root) / "odd"
-        if not odd.exists():
-            pytest.skip("no odd tables")
-        return str(odd)
-    return str(Path(data_root) / request.param)
+    path = Path(data_root) / request.param
+    if not path.exists():
+        pytest.skip(f"no {request.param} tables")
+    return str(path)
 
 
 @pytest.fixture(scope="session")
