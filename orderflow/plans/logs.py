@@ -92,3 +92,39 @@ def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each product's successive cost changes."""
     t = Tables(spark, base_dir)
     return quality.price_history(quality.valid_decoded(t.log("products"), t.registry, "products"))
+
+
+# Reference SQL (DuckDB) over the four logs registered as views under their table names.
+ALL_LOGS_SQL = """
+    SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM (
+        SELECT * FROM order_log UNION ALL SELECT * FROM product_log
+        UNION ALL SELECT * FROM customer_log UNION ALL SELECT * FROM seller_log)
+"""
+
+TOPIC_PARTITION_SUMMARY_SQL = f"""
+    WITH recs AS ({ALL_LOGS_SQL})
+    SELECT topic, "partition", count(*) AS records, count(DISTINCT key) AS keys,
+           count(*) FILTER (WHERE value IS NULL) AS tombstones,
+           min("offset") AS min_offset, max("offset") AS max_offset,
+           min("timestamp") AS first_ts, max("timestamp") AS last_ts
+    FROM recs GROUP BY topic, "partition"
+"""
+
+DUPLICATE_DELIVERIES_SQL = f"""
+    WITH recs AS ({ALL_LOGS_SQL})
+    SELECT topic, key, sha256(value) AS value_sha256, count(*) AS copies,
+           min("offset") AS first_offset, max("offset") AS last_offset
+    FROM recs WHERE value IS NOT NULL
+    GROUP BY topic, key, sha256(value) HAVING count(*) >= 2
+"""
+
+OUT_OF_ORDER_RECORDS_SQL = f"""
+    WITH recs AS ({ALL_LOGS_SQL}),
+    scanned AS (
+        SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best
+        FROM recs)
+    SELECT topic, "partition", "offset", key, "timestamp",
+           (epoch_us(best) - epoch_us("timestamp")) // 1000 AS behind_ms
+    FROM scanned WHERE best > "timestamp"
+"""

@@ -94,3 +94,18 @@ def publish_text_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
         topic_sink.append(framed, f"{out}/topics/{topic}", topic, ["file_name", "line_no"])
         published = accepted if published is None else published.unionByName(accepted)
     return published
+
+
+# Reference SQL (DuckDB) over the logs registered as views under their table names.
+REPLAY_ORDERS_SQL = 'SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM order_log'
+
+COMPACT_TOPICS_SQL = """
+    WITH recs AS (
+        SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM (
+            SELECT * FROM order_log UNION ALL SELECT * FROM product_log
+            UNION ALL SELECT * FROM customer_log UNION ALL SELECT * FROM seller_log)),
+    ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+        FROM recs)
+    SELECT topic, "partition", "offset", "timestamp", key, value FROM ranked WHERE rn = 1
+"""
