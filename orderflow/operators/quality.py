@@ -54,12 +54,16 @@ def topic_partition_summary(log: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
 
 
-def topic_key_cardinality_estimate(log: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """Exact distinct records and a HyperLogLog++ estimate of distinct keys, per topic."""
+def topic_key_cardinality_estimate(log: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Exact distinct records and an HLL sketch estimate of distinct keys, per topic.
+
+    The sketch (2^lg_config_k buckets, about 0.4% standard error at 16) is
+    a fixed-size, mergeable aggregate, so no key set is ever shuffled.
+    """
     recs = log.select("topic", "partition", "offset", "key")
     exact = distinct_records(recs).groupBy("topic").agg(F.count(F.lit(1)).alias("records"))
-    est = recs.groupBy("topic").agg(F.approx_count_distinct("key", relative_error).cast("double").alias(
-        "keys_estimate"))
+    est = recs.groupBy("topic").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_config_k)).cast("double").alias("keys_estimate"))
     return exact.join(est, "topic")
 
 
