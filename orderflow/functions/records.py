@@ -71,7 +71,7 @@ def body_fault(schema: RecordSchema, json_col: str = JSON_COL, keys_col: str = K
     """
     names = schema.field_names
     keys = F.col(keys_col)
-    unknown = ~F.forall(keys, lambda k: k.isin(names))
+    unknown = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in names]))) > 0
     null_field = F.lit(False)
     missing = F.lit(False)
     wrong = F.lit(False)
@@ -102,9 +102,10 @@ def registered(registry: Registry, topic: Column, sid: Column, topics=DATA_TOPIC
     return cond
 
 
-def gate_reason(registry: Registry, topic: Column, value: Column, topics=DATA_TOPICS) -> Column:
+def gate_reason(registry: Registry, topic: Column, value: Column, topics=DATA_TOPICS,
+                sid: Column | None = None) -> Column:
     """Frame-level reason: short_value, bad_magic or unregistered; body never read."""
-    sid = frames.schema_id(value)
+    sid = frames.schema_id(value) if sid is None else sid
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(frames.is_short(value), F.lit("short_value"))
@@ -113,26 +114,28 @@ def gate_reason(registry: Registry, topic: Column, value: Column, topics=DATA_TO
     )
 
 
-def parse_text(df: DataFrame, text: Column, field_names=()) -> DataFrame:
+def parse_text(df: DataFrame, text: Column, field_names=(), extra: tuple[Column, ...] = ()) -> DataFrame:
     """Add ``_json`` (VARIANT parse of ``text``), ``_keys`` (its top-level names) and field kinds.
 
     The parse is produced by a one-row generator, so its result is a plain
     attribute to later operators: the optimizer cannot copy the parse into
     every filter or projection that reads it, and each body is parsed once.
     Top-level names come from the parsed value (NULL unless it is an
-    object), and each named field's kind is computed once per row.
+    object), and each named field's kind is computed once per row. ``extra``
+    columns are computed alongside the parse.
     """
     parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    out = df.select("*", F.inline(F.array(F.struct(parsed.alias(JSON_COL)))))
+    out = df.select("*", F.inline(F.array(F.struct(parsed.alias(JSON_COL), *extra))))
     as_map = F.try_variant_get(F.col(JSON_COL), "$", "map<string,variant>")
-    extra = [F.map_keys(as_map).alias(KEYS_COL), *field_kinds(field_names)]
-    return out.select("*", F.inline(F.array(F.struct(*extra))))
+    derived = [F.map_keys(as_map).alias(KEYS_COL), *field_kinds(field_names)]
+    return out.select("*", F.inline(F.array(F.struct(*derived))))
 
 
-def with_parsed_body(df: DataFrame, value: str = "value", field_names=()) -> DataFrame:
+def with_parsed_body(df: DataFrame, value: str = "value", field_names=(), extra: tuple[Column, ...] = ()
+                     ) -> DataFrame:
     """Add the parsed body of a framed value (see ``parse_text``)."""
     text = F.when(F.col(value).isNotNull() & ~frames.is_short(F.col(value)), frames.body_text(F.col(value)))
-    return parse_text(df, text, field_names)
+    return parse_text(df, text, field_names, extra)
 
 
 def schema_field_names(registry: Registry, topics) -> list[str]:
@@ -144,10 +147,11 @@ def schema_field_names(registry: Registry, topics) -> list[str]:
     return names
 
 
-def record_reason(registry: Registry, topic: Column, value: Column, topics=DATA_TOPICS) -> Column:
+def record_reason(registry: Registry, topic: Column, value: Column, topics=DATA_TOPICS,
+                  sid: Column | None = None) -> Column:
     """Full reason over a frame with parsed body columns (see ``with_parsed_body``)."""
-    sid = frames.schema_id(value)
-    reason = gate_reason(registry, topic, value, topics).when(
+    sid = frames.schema_id(value) if sid is None else sid
+    reason = gate_reason(registry, topic, value, topics, sid).when(
         F.col(JSON_COL).isNull() | F.col(KEYS_COL).isNull(), F.lit("bad_json")
     )
     by_schema = None
@@ -162,11 +166,14 @@ def record_reason(registry: Registry, topic: Column, value: Column, topics=DATA_
 
 
 def check_records(df: DataFrame, registry: Registry, topics=DATA_TOPICS) -> DataFrame:
-    """Add ``schema_id`` and ``reason`` (plus the parsed body) to an envelope frame."""
-    parsed = with_parsed_body(df, field_names=schema_field_names(registry, topics))
-    return parsed.withColumn("schema_id", frames.schema_id(F.col("value"))).withColumn(
-        "reason", record_reason(registry, F.col("topic"), F.col("value"), topics)
-    )
+    """Add ``schema_id`` and ``reason`` (plus the parsed body) to an envelope frame.
+
+    The schema id is decoded once, next to the parse, and the reason reads it.
+    """
+    sid = frames.schema_id(F.col("value")).alias("schema_id")
+    parsed = with_parsed_body(df, field_names=schema_field_names(registry, topics), extra=(sid,))
+    reason = record_reason(registry, F.col("topic"), F.col("value"), topics, F.col("schema_id"))
+    return parsed.select("*", reason.alias("reason"))
 
 
 def usable(checked: DataFrame) -> Column:

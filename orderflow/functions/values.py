@@ -62,15 +62,16 @@ def timestamp_ntz_to_epoch_ms(ts_ntz: Column) -> Column:
 
 def item_list_ok(items: Column) -> Column:
     """True when the list matches ``ITEM_LIST_PATTERN`` and every id fits in 32 bits."""
-    return F.coalesce(items.rlike(ITEM_LIST_PATTERN) & ~F.exists(_raw_elements(items), lambda x: x.isNull()),
-                      F.lit(False))
+    elements = _raw_elements(items)
+    fits = F.size(F.array_compact(elements)) == F.size(elements)
+    return F.coalesce(items.rlike(ITEM_LIST_PATTERN) & fits, F.lit(False))
 
 
 def _raw_elements(items: Column) -> Column:
+    """Digits between commas as array<int>; an element too large for 32 bits becomes NULL."""
     inner = F.regexp_replace(items, r"[\[\] ]", "")
     return F.when(inner == F.lit(""), F.array().cast("array<int>")).otherwise(
-        F.transform(F.split(inner, ","), lambda x: x.try_cast("int"))
-    )
+        F.split(inner, ",").try_cast("array<int>"))
 
 
 def item_list(items: Column) -> Column:

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.schemas import Registry, load_registry
+from orderflow.sources.topics import ENVELOPE_DDL
 
 LOG_TABLES = {
     "orders": "order_log",
@@ -29,6 +30,11 @@ MERCHANT_TABLES = {
 }
 
 
+# Registries already read, by session and folder: a registry has a handful of
+# rows and is read by every job on the folder.
+_REGISTRIES: dict[tuple[int, str], Registry] = {}
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
     target = df.sparkSession.sparkContext.defaultParallelism
@@ -57,11 +63,16 @@ class Tables:
         row groups would otherwise be parsed by a few tasks. Large logs
         already scan as many tasks and are left as they are.
         """
-        return spread(self.table(LOG_TABLES[topic]))
+        log = self.spark.read.schema(ENVELOPE_DDL).parquet(self.path(LOG_TABLES[topic]))
+        return spread(log)
 
     def merchant(self, entity: str) -> DataFrame:
         return self.table(MERCHANT_TABLES[entity])
 
     @cached_property
     def registry(self) -> Registry:
-        return load_registry(self.table("schema_subjects"))
+        """The folder's schema registry, read once per session and folder."""
+        key = (id(self.spark), self.base_dir)
+        if key not in _REGISTRIES:
+            _REGISTRIES[key] = load_registry(self.table("schema_subjects"))
+        return _REGISTRIES[key]
