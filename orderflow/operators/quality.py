@@ -166,3 +166,20 @@ def price_history(products_decoded: DataFrame, offset_chunk: int = sequences.DEF
     changes = with_prev.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("product_cost")))
     return changes.select("key", "partition", "offset", "timestamp", "product_cost",
                           values.parse_money(F.col("product_cost")).alias("cost"))
+
+
+def fulfillment_times(orders_decoded: DataFrame) -> DataFrame:
+    """Per order key: when it was first submitted and first shipped in the log, and the time between.
+
+    A hash aggregation per key (partial on the map side), so a key with many
+    records is combined before the shuffle.
+    """
+    ts = F.col("timestamp")
+    per_key = orders_decoded.groupBy("key").agg(
+        F.min(F.when(F.col("order_status") == F.lit("SUBMITTED"), ts)).alias("submitted_at"),
+        F.min(F.when(F.col("order_status") == F.lit("SHIPPED"), ts)).alias("shipped_at"),
+        F.count(F.lit(1)).alias("records"))
+    elapsed = F.unix_micros(F.col("shipped_at")) - F.unix_micros(F.col("submitted_at"))
+    return per_key.select("key", "submitted_at", "shipped_at", "records",
+                          F.when(F.col("shipped_at") >= F.col("submitted_at"),
+                                 F.floor(elapsed / 1000)).cast("bigint").alias("fulfillment_ms"))

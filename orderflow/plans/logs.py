@@ -94,6 +94,12 @@ def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.price_history(quality.valid_decoded(t.log("products"), t.registry, "products"))
 
 
+def order_fulfillment_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time from each order's first SUBMITTED record to its first SHIPPED record in the order log."""
+    t = Tables(spark, base_dir)
+    return quality.fulfillment_times(quality.valid_decoded(t.log("orders"), t.registry, "orders"))
+
+
 # Reference SQL (DuckDB) over the four logs registered as views under their table names.
 ALL_LOGS_SQL = """
     SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM (
@@ -128,3 +134,4 @@ OUT_OF_ORDER_RECORDS_SQL = f"""
            (epoch_us(best) - epoch_us("timestamp")) // 1000 AS behind_ms
     FROM scanned WHERE best > "timestamp"
 """
+

@@ -100,3 +100,9 @@ def test_check_merchant_rows_rules(spark, table_dir):
            if r["order_status"] is not None and r["order_status"] not in
            ("SUBMITTED", "PROCESSED", "IN-TRANSIT", "SHIPPED", "UNKNOWN")}
     assert statuses == bad
+
+
+def test_rejects_complement_events(spark, table_dir):
+    events = jobs.merchant_rows_to_events(spark, table_dir).count()
+    rejects = jobs.merchant_order_rejects(spark, table_dir).count()
+    assert events + rejects == Tables(spark, table_dir).merchant("orders").count()

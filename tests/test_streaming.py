@@ -133,3 +133,13 @@ def test_resume_writes_each_event_once(spark, small_dir, tmp_path):
     assert set(positions) == {(r[0], r[1]) for r in whole}
     assert first < len(positions)
     assert max(r[2] for r in rows) == 1
+
+
+def test_unpriced_events_complement_priced_events(spark, small_dir):
+    priced = {(r[0], r[1]) for r in streams.price_orders_by_total(spark, small_dir)
+              .select("source_partition", "source_offset").collect()}
+    unpriced = {(r[0], r[1]) for r in streams.unpriced_order_events(spark, small_dir)
+                .select("source_partition", "source_offset").collect()}
+    events = {(r["partition"], r["offset"]) for r, _ in model.valid_records(small_dir, "orders")}
+    assert not priced & unpriced
+    assert priced | unpriced == events
