@@ -12,7 +12,6 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
@@ -38,7 +37,3 @@ def _normalize_series(values: pd.Series) -> pd.Series:
 def normalized(col: Column) -> Column:
     return _normalize_series(col)
 
-
-def collapse_blanks(col: Column) -> Column:
-    """Native form of the white-space part (ASCII white space only)."""
-    return F.regexp_replace(F.trim(col), r"\s+", " ")

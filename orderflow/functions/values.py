@@ -5,6 +5,9 @@
 * Order creation times are epoch milliseconds as decimal text.
 * Item lists are text such as ``[1000017, 1000230]``.
 
+Patterns end in ``\z`` (end of input): Java's ``$`` would also accept a
+trailing line break.
+
 Every conversion is total: bad input gives NULL (or an invalid flag), never a
 failed job, so it is safe under ANSI mode.
 """
@@ -15,14 +18,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_TYPE = "decimal(18,2)"
-MONEY_PATTERN = r"^\$[0-9]+(\.[0-9]{1,2})?$"
+MONEY_PATTERN = r"^\$[0-9]+(\.[0-9]{1,2})?\z"
 
 # Zero or more unsigned ASCII-digit integers in brackets, comma separated,
 # with optional blanks around each element.
-ITEM_LIST_PATTERN = r"^\[( *[0-9]+ *(, *[0-9]+ *)*)?\]$"
+ITEM_LIST_PATTERN = r"^\[( *[0-9]+ *(, *[0-9]+ *)*)?\]\z"
 
 # Customer and seller ids: two digits, three digits, four digits.
-ENTITY_ID_PATTERN = r"^[0-9]{2}-[0-9]{3}-[0-9]{4}$"
+ENTITY_ID_PATTERN = r"^[0-9]{2}-[0-9]{3}-[0-9]{4}\z"
 
 # Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z.
 MIN_EPOCH_MS = -62135596800000
@@ -41,7 +44,7 @@ def format_money(amount: Column) -> Column:
 
 def parse_epoch_ms(text: Column) -> Column:
     """Epoch-millisecond text to a timestamp; NULL for anything but digits in range."""
-    ms = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    ms = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
     return F.when(ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 

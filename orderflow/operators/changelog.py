@@ -19,9 +19,6 @@ from orderflow.functions import records as rec
 from orderflow.schemas import DATA_TOPICS, Registry
 from orderflow.sources.topics import ENVELOPE
 
-ENTITY_TOPIC = {"order": "orders", "product": "products", "customer": "customers", "seller": "sellers"}
-
-
 def checked_log(log: DataFrame, registry: Registry, topic: str | None = None) -> DataFrame:
     """Envelope plus ``schema_id``, ``reason`` and the parsed body.
 

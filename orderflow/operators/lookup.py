@@ -19,7 +19,3 @@ def lookup_join(events: DataFrame, table: DataFrame, condition: Column, how: str
     table = F.broadcast(table) if broadcast else table
     return events.join(table, condition, how)
 
-
-def bounded_rows(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most ``limit + 1``)."""
-    return df.limit(limit + 1).count() <= limit

@@ -47,7 +47,7 @@ def split_lines(lines: DataFrame, registry: Registry, topics=DATA_TOPICS) -> Dat
     cleaned = cleaned.withColumn("_line", F.when(
         (F.col("line_no") == 1) & F.col("_line").startswith(BOM), F.substring(F.col("_line"), 2, 2147483647)
     ).otherwise(F.col("_line")))
-    blank = F.col("_line").rlike(r"^[ \t]*$")
+    blank = F.col("_line").rlike(r"^[ \t]*\z")
     has_key = F.instr(F.col("_line"), "#") > 0
     key = F.when(~blank & has_key, F.substring_index(F.col("_line"), "#", 1))
     body = F.when(~blank & has_key, F.expr("substring(_line, instr(_line, '#') + 1)"))

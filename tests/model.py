@@ -120,12 +120,12 @@ def latest(base, topic):
     return out
 
 
-LIST_RE = re.compile(r"^\[( *[0-9]+ *(, *[0-9]+ *)*)?\]$")
-MONEY_RE = re.compile(r"^\$[0-9]+(\.[0-9]{1,2})?$")
+LIST_RE = re.compile(r"\[( *[0-9]+ *(, *[0-9]+ *)*)?\]")
+MONEY_RE = re.compile(r"\$[0-9]+(\.[0-9]{1,2})?")
 
 
 def parse_list(text):
-    if not LIST_RE.match(text):
+    if not LIST_RE.fullmatch(text):
         return None
     inner = text[1:-1].strip()
     if not inner:
@@ -137,7 +137,7 @@ def parse_list(text):
 
 
 def parse_money(text):
-    if text is None or not MONEY_RE.match(text):
+    if text is None or not MONEY_RE.fullmatch(text):
         return None
     try:
         d = Decimal(text[1:]).quantize(Decimal("0.01"))
