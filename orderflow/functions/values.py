@@ -5,8 +5,8 @@
 * Order creation times are epoch milliseconds as decimal text.
 * Item lists are text such as ``[1000017, 1000230]``.
 
-Patterns end in ``\z`` (end of input): Java's ``$`` would also accept a
-trailing line break.
+Patterns end with the end-of-input anchor (backslash z): Java's ``$`` would
+also accept a trailing line break.
 
 Every conversion is total: bad input gives NULL (or an invalid flag), never a
 failed job, so it is safe under ANSI mode.
