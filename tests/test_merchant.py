@@ -1,8 +1,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from orderflow.operators import merchant
 from orderflow.plans import merchant as jobs
 from orderflow.sources import database

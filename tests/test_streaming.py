@@ -2,8 +2,6 @@ import datetime as dt
 import json
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from orderflow.plans import current, streams
 from orderflow.sources.tables import Tables
 from orderflow.sources.topics import ENVELOPE_DDL
