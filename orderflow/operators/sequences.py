@@ -37,18 +37,21 @@ def log_order_columns(df: DataFrame, keys: list[str], offset_chunk: int = DEFAUL
 
 
 def previous_value(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """Add ``out``: ``value`` of the previous record of the same key in ``_ord`` order."""
+    """Add ``out``: ``value`` of the previous record of the same key in ``_ord`` order.
+
+    Within a chunk the window's ``lag`` answers; a chunk's first record takes
+    the last value of the key's previous chunk from a small per-chunk table.
+    """
     chunk_keys = keys + ["_chunk"]
     within = Window.partitionBy(*chunk_keys).orderBy("_ord")
-    df = df.withColumn(out, F.lag(F.col(value)).over(within)).withColumn(
-        "_first", F.row_number().over(within) == 1)
     last = df.groupBy(*chunk_keys).agg(F.max_by(F.col(value), F.col("_ord")).alias("_last"))
     carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk"))).select(
         *chunk_keys, "_carry")
-    firsts = df.filter(F.col("_first")).join(carry, chunk_keys, "left").withColumn(out, F.col("_carry")).drop(
-        "_carry")
-    rest = df.filter(~F.col("_first"))
-    return firsts.unionByName(rest).drop("_first")
+    lagged = df.withColumn(out, F.lag(F.col(value)).over(within)).withColumn(
+        "_first", F.row_number().over(within) == 1)
+    joined = lagged.join(carry, chunk_keys, "left")
+    return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out))).drop(
+        "_first", "_carry")
 
 
 def running_max_before(df: DataFrame, keys: list[str], order: str, value: str, out: str,
