@@ -100,7 +100,7 @@ def order_fulfillment_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.fulfillment_times(quality.valid_decoded(t.log("orders"), t.registry, "orders"))
 
 
-# Reference SQL (DuckDB) over the four logs registered as views under their table names.
+# Equivalent SQL (DuckDB) over the four logs registered as views under their table names.
 ALL_LOGS_SQL = """
     SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM (
         SELECT * FROM order_log UNION ALL SELECT * FROM product_log

@@ -96,7 +96,7 @@ def publish_text_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return published
 
 
-# Reference SQL (DuckDB) over the logs registered as views under their table names.
+# Equivalent SQL (DuckDB) over the logs registered as views under their table names.
 REPLAY_ORDERS_SQL = 'SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM order_log'
 
 COMPACT_TOPICS_SQL = """
