@@ -135,3 +135,22 @@ OUT_OF_ORDER_RECORDS_SQL = f"""
     FROM scanned WHERE best > "timestamp"
 """
 
+SCHEMA_GATE_SQL = f"""
+    WITH recs AS ({ALL_LOGS_SQL}),
+    framed AS (
+        SELECT topic, "partition", "offset", key, value,
+               CASE WHEN octet_length(value) >= 5
+                    THEN CAST('0x' || substr(hex(value), 3, 8) AS BIGINT) END AS schema_id
+        FROM recs),
+    judged AS (
+        SELECT *, CASE
+            WHEN value IS NULL THEN NULL
+            WHEN octet_length(value) < 5 THEN 'short_value'
+            WHEN substr(hex(value), 1, 2) <> '00' THEN 'bad_magic'
+            WHEN NOT EXISTS (SELECT 1 FROM schema_subjects s
+                             WHERE s.subject = framed.topic || '-value' AND s.schema_id = framed.schema_id)
+                THEN 'unregistered'
+            END AS reason
+        FROM framed)
+    SELECT topic, "partition", "offset", key, schema_id, reason IS NULL AS admitted, reason FROM judged
+"""
