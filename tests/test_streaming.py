@@ -2,6 +2,8 @@ import datetime as dt
 import json
 from collections import Counter
 
+from pyspark.errors import AnalysisException
+
 from orderflow.plans import current, streams
 from orderflow.sources.tables import Tables
 from orderflow.sources.topics import ENVELOPE_DDL
@@ -103,7 +105,7 @@ def test_live_pricing_scenario_across_restart(spark, small_dir, tmp_path):
 def _priced(spark, out):
     try:
         return [(r["key"], r["price"]) for r in spark.read.parquet(out).collect()]
-    except Exception:
+    except AnalysisException:
         return []
 
 
