@@ -16,7 +16,7 @@ def rendered_records(logs: DataFrame, registry: Registry, topics) -> DataFrame:
     Records that fail validation are dropped; ``undecodable`` counts them as
     an observed metric of the query.
     """
-    checked = rec.check_records(distinct_records(logs.select(*ENVELOPE)), registry, topics)
+    checked = rec.check_records(logs.select(*ENVELOPE), registry, topics)
     checked = checked.observe("undecodable", F.count(F.when(F.col("reason").isNotNull(), 1)).alias("records"))
     usable = checked.filter(rec.usable(checked))
     rendering = None
@@ -26,7 +26,8 @@ def rendered_records(logs: DataFrame, registry: Registry, topics) -> DataFrame:
         rendering = F.when(F.col("topic") == F.lit(t), body) if rendering is None else rendering.when(
             F.col("topic") == F.lit(t), body)
     rendering = F.when(F.col("value").isNull(), F.lit("null")).otherwise(rendering)
-    return usable.select("topic", "partition", "offset", "key", rendering.alias("rendering"))
+    rendered = usable.select("topic", "partition", "offset", "key", rendering.alias("rendering"))
+    return distinct_records(rendered)
 
 
 def record_log_lines(logs: DataFrame, registry: Registry, topics) -> DataFrame:
@@ -39,6 +40,7 @@ def record_log_lines(logs: DataFrame, registry: Registry, topics) -> DataFrame:
 def typed_records(log: DataFrame, registry: Registry, topic: str) -> DataFrame:
     """Distinct valid non-tombstone records of one topic as typed columns (defaults filled)."""
     schema = registry.latest(topic)
-    checked = rec.check_records(distinct_records(log.select(*ENVELOPE)), registry, [topic])
+    checked = rec.check_records(log.select(*ENVELOPE), registry, [topic])
     valid = checked.filter(F.col("value").isNotNull() & F.col("reason").isNull())
-    return valid.select("partition", "offset", "key", *rec.decoded_fields(schema))
+    typed = valid.select("topic", "partition", "offset", "key", *rec.decoded_fields(schema))
+    return distinct_records(typed).drop("topic")

@@ -18,16 +18,16 @@ from orderflow.sources.topics import ENVELOPE, distinct_records
 
 def validate_records(log: DataFrame, registry: Registry) -> DataFrame:
     """One row per distinct record: topic, partition, offset, key, reason (NULL when valid)."""
-    checked = rec.check_records(distinct_records(log.select(*ENVELOPE)), registry)
-    return checked.select("topic", "partition", "offset", "key", "reason")
+    checked = rec.check_records(log.select(*ENVELOPE), registry)
+    return distinct_records(checked.select("topic", "partition", "offset", "key", "reason"))
 
 
 def schema_gate(log: DataFrame, registry: Registry) -> DataFrame:
     """Admit a record when its framed schema id is registered for its topic; the body is not read."""
-    log = distinct_records(log.select(*ENVELOPE))
     reason = rec.gate_reason(registry, F.col("topic"), F.col("value"))
-    return log.select("topic", "partition", "offset", "key", frames.schema_id(F.col("value")).alias("schema_id"),
-                      reason.isNull().alias("admitted"), reason.alias("reason"))
+    gated = log.select("topic", "partition", "offset", "key", frames.schema_id(F.col("value")).alias("schema_id"),
+                       reason.isNull().alias("admitted"), reason.alias("reason"))
+    return distinct_records(gated)
 
 
 def reject_summary(validated: DataFrame) -> DataFrame:
@@ -37,19 +37,20 @@ def reject_summary(validated: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(log: DataFrame) -> DataFrame:
     """Groups of two or more distinct records with the same topic, key and value bytes."""
-    recs = distinct_records(log.select(*ENVELOPE)).filter(F.col("value").isNotNull())
-    digest = recs.select("topic", "key", "offset", F.sha2(F.col("value"), 256).alias("value_sha256"))
+    digest = distinct_records(log.filter(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", "key", F.sha2(F.col("value"), 256).alias("value_sha256")))
     return digest.groupBy("topic", "key", "value_sha256").agg(
         F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset")).filter(F.col("copies") >= 2)
 
 
 def topic_partition_summary(log: DataFrame) -> DataFrame:
-    recs = distinct_records(log.select(*ENVELOPE))
+    recs = distinct_records(log.select("topic", "partition", "offset", "key", "timestamp",
+                                       F.col("value").isNull().alias("_tomb")))
     return recs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("key").alias("keys"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
+        F.count(F.when(F.col("_tomb"), 1)).alias("tombstones"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
 
@@ -69,11 +70,12 @@ def topic_key_cardinality_estimate(log: DataFrame, lg_config_k: int = 16) -> Dat
 
 def observed_field_inventory(log: DataFrame, registry: Registry, topics) -> DataFrame:
     """Per topic and top-level name found in admitted JSON-object bodies: records and declared."""
-    recs = distinct_records(log.select(*ENVELOPE))
-    admitted = recs.filter(F.col("value").isNotNull() & rec.gate_reason(registry, F.col("topic"),
-                                                                         F.col("value")).isNull())
+    admitted = log.select(*ENVELOPE).filter(F.col("value").isNotNull() & rec.gate_reason(
+        registry, F.col("topic"), F.col("value")).isNull())
     parsed = rec.with_parsed_body(admitted).filter(F.col(rec.JSON_COL).isNotNull() & F.col(rec.KEYS_COL).isNotNull())
-    names = parsed.select("topic", F.explode(F.array_distinct(F.col(rec.KEYS_COL))).alias("field"))
+    per_record = distinct_records(parsed.select("topic", "partition", "offset",
+                                                F.array_distinct(F.col(rec.KEYS_COL)).alias("_names")))
+    names = per_record.select("topic", F.explode("_names").alias("field"))
     counts = names.groupBy("topic", "field").agg(F.count(F.lit(1)).alias("records"))
     declared = F.lit(False)
     for t in topics:
@@ -86,10 +88,11 @@ def observed_field_inventory(log: DataFrame, registry: Registry, topics) -> Data
 def valid_decoded(log: DataFrame, registry: Registry, topic: str) -> DataFrame:
     """Distinct valid non-tombstone records of one topic with typed fields (defaults filled)."""
     schema = registry.latest(topic)
-    checked = rec.check_records(distinct_records(log.select(*ENVELOPE)), registry, [topic])
+    checked = rec.check_records(log.select(*ENVELOPE), registry, [topic])
     valid = checked.filter(F.col("value").isNotNull() & F.col("reason").isNull())
-    return valid.select("topic", "partition", "offset", "timestamp", "key", *rec.decoded_fields(schema),
-                        rec.defaulted_fields(schema).alias("defaulted"))
+    decoded = valid.select("topic", "partition", "offset", "timestamp", "key", *rec.decoded_fields(schema),
+                           rec.defaulted_fields(schema).alias("defaulted"))
+    return distinct_records(decoded)
 
 
 def apply_defaults(log: DataFrame, registry: Registry, topic: str) -> DataFrame:

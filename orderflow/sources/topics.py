@@ -24,7 +24,12 @@ def envelope(df: DataFrame) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies of a record read twice collapse."""
+    """One row per (topic, partition, offset); copies of a record read twice collapse.
+
+    Copies are identical, so callers project and check first and deduplicate
+    the narrow result: the shuffle then carries only the columns a report
+    needs, never whole message values it does not return.
+    """
     return df.dropDuplicates(RECORD_ID)
 
 
