@@ -100,3 +100,18 @@ def duplicate_entity_details(entities: dict[str, tuple[DataFrame, list[str]]]) -
         members = norm.join(groups, ["entity", "_details"]).select("entity", "key", "group_key", "group_size")
         out = members if out is None else out.unionByName(members)
     return out
+
+
+def stale_products(products: DataFrame, log: DataFrame, max_age_days: int = 30) -> DataFrame:
+    """Current products whose last change is more than ``max_age_days`` older than the log's newest record.
+
+    The reference time is the greatest timestamp in the product log, so the
+    report depends on the data, not on when it runs. It is a one-row
+    aggregate joined on a constant key (a broadcast of one row).
+    """
+    newest = log.agg(F.max("timestamp").alias("_now")).withColumn("_one", F.lit(1))
+    aged = products.withColumn("_one", F.lit(1)).join(F.broadcast(newest), "_one")
+    age_ms = F.floor((F.unix_micros(F.col("_now")) - F.unix_micros(F.col("updated_at"))) / 1000)
+    days = (age_ms / F.lit(MILLIS_PER_DAY)).cast("double")
+    return aged.filter(age_ms > F.lit(int(max_age_days) * MILLIS_PER_DAY).cast("bigint")).select(
+        "seller_id", "key", "product_name", "updated_at", F.round(days, 3).alias("age_days"))

@@ -65,3 +65,9 @@ def duplicate_entity_details(spark: SparkSession, base_dir: str) -> DataFrame:
         "customers": (latest(t, "customers"), ["customer_name", "customer_email", "customer_address"]),
         "sellers": (latest(t, "sellers"), ["seller_name", "seller_company", "seller_email", "seller_address"]),
     })
+
+
+def stale_products(spark: SparkSession, base_dir: str, max_age_days: int = 30) -> DataFrame:
+    """Current products unchanged for more than ``max_age_days`` before the product log's newest record."""
+    t = Tables(spark, base_dir)
+    return reports.stale_products(latest(t, "products"), t.log("products"), max_age_days)

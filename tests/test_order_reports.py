@@ -95,3 +95,12 @@ def test_duplicate_details_ignore_case_blanks_and_composition(spark):
         "00-000-0003": ("00-000-0001", 4), "00-000-0007": ("00-000-0001", 4),
         "00-000-0004": ("00-000-0004", 2), "00-000-0005": ("00-000-0004", 2),
     }
+
+
+def test_stale_products_match_model(spark, table_dir):
+    products = model.latest(table_dir, "products")
+    newest = max(r["timestamp"] for r in model.rows(table_dir, "product_log"))
+    want = {k for k, row in products.items()
+            if (newest - row["updated_at"]).total_seconds() * 1000 > 30 * 86400000}
+    got = {r["key"] for r in orders.stale_products(spark, table_dir).collect()}
+    assert got == want
