@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import values
 from orderflow.operators import changelog, pricing
+from orderflow.plans.logs import CHECKED_LOGS_SQL
 from orderflow.sources.tables import Tables
 
 
@@ -102,3 +103,80 @@ def enrich_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return pricing.enrich_orders(latest(t, "orders"), latest(t, "customers"), latest(t, "products"),
                                  latest(t, "sellers"))
+
+
+def _latest_sql(topic: str, fields: str) -> str:
+    """Equivalent SQL (DuckDB) of a current table, over the checked logs."""
+    return f"""
+    WITH usable AS (
+        SELECT * FROM ({CHECKED_LOGS_SQL}) WHERE topic = '{topic}' AND reason IS NULL),
+    spread AS (SELECT key, count(DISTINCT "partition") = 1 AS single FROM usable GROUP BY key),
+    ranked AS (
+        SELECT u.*, row_number() OVER (
+            PARTITION BY u.key
+            ORDER BY CASE WHEN s.single THEN 0 ELSE epoch_us(u."timestamp") END DESC,
+                     u."partition" DESC, u."offset" DESC) AS rn
+        FROM usable u JOIN spread s USING (key))
+    SELECT key, {fields}, "timestamp" AS updated_at
+    FROM ranked WHERE rn = 1 AND value IS NOT NULL
+"""
+
+
+LATEST_ORDERS_SQL = _latest_sql("orders", """
+        CAST(json_extract(body, '$.id') AS INTEGER) AS id,
+        coalesce(json_extract_string(body, '$.customer_id'), '00-000-0000') AS customer_id,
+        coalesce(json_extract_string(body, '$.items_ordered'), '[]') AS items_ordered,
+        coalesce(json_extract_string(body, '$.order_status'), 'UNKNOWN') AS order_status,
+        coalesce(json_extract_string(body, '$.tracking_number'), 'N/A') AS tracking_number,
+        json_extract_string(body, '$.create_time') AS create_time""")
+
+LATEST_PRODUCTS_SQL = _latest_sql("products", """
+        CAST(json_extract(body, '$.id') AS INTEGER) AS id,
+        coalesce(json_extract_string(body, '$.product_name'), '') AS product_name,
+        coalesce(json_extract_string(body, '$.product_cost'), '$0.00') AS product_cost,
+        coalesce(CAST(json_extract(body, '$.product_quantity') AS INTEGER), 0) AS product_quantity,
+        coalesce(json_extract_string(body, '$.seller_id'), '00-000-0000') AS seller_id""")
+
+LATEST_CUSTOMERS_SQL = _latest_sql("customers", """
+        json_extract_string(body, '$.id') AS id,
+        coalesce(json_extract_string(body, '$.customer_name'), '') AS customer_name,
+        coalesce(json_extract_string(body, '$.customer_email'), '') AS customer_email,
+        coalesce(json_extract_string(body, '$.customer_address'), '') AS customer_address""")
+
+LATEST_SELLERS_SQL = _latest_sql("sellers", """
+        json_extract_string(body, '$.id') AS id,
+        coalesce(json_extract_string(body, '$.seller_name'), '') AS seller_name,
+        coalesce(json_extract_string(body, '$.seller_company'), '') AS seller_company,
+        coalesce(json_extract_string(body, '$.seller_email'), '') AS seller_email,
+        coalesce(json_extract_string(body, '$.seller_address'), '') AS seller_address""")
+
+ORDER_TOTALS_SQL = f"""
+    WITH orders AS ({LATEST_ORDERS_SQL}),
+    products AS ({LATEST_PRODUCTS_SQL}),
+    parsed AS (
+        SELECT o.*,
+               CASE WHEN regexp_full_match(items_ordered, '\\[( *[0-9]+ *(, *[0-9]+ *)*)?\\]') THEN
+                   CASE WHEN regexp_replace(items_ordered, '[\\[\\] ]', '', 'g') = '' THEN []::HUGEINT[]
+                        ELSE list_transform(string_split(regexp_replace(items_ordered, '[\\[\\] ]', '', 'g'), ','),
+                                            lambda x: CAST(x AS HUGEINT)) END
+               END AS items
+        FROM orders o),
+    listed AS (
+        SELECT * FROM parsed
+        WHERE items IS NOT NULL AND coalesce(list_max(items), 0) <= 2147483647),
+    costs AS (
+        SELECT key AS pkey,
+               CASE WHEN regexp_full_match(product_cost, '\\$[0-9]+(\\.[0-9]{{1,2}})?')
+                    THEN TRY_CAST(substr(product_cost, 2) AS DECIMAL(18, 2)) END AS cost
+        FROM products),
+    lines AS (SELECT key, unnest(items) AS pid FROM listed),
+    summed AS (
+        SELECT l.key, bool_and(c.cost IS NOT NULL) AS all_priced, sum(c.cost) AS total
+        FROM lines l LEFT JOIN costs c ON CAST(l.pid AS VARCHAR) = c.pkey
+        GROUP BY l.key)
+    SELECT o.key, o.id, o.customer_id, o.items_ordered, o.order_status, o.tracking_number, o.create_time,
+           '$' || CAST(CAST(coalesce(s.total, 0) AS DECIMAL(18, 2)) AS VARCHAR) AS price,
+           CAST(coalesce(s.total, 0) AS DECIMAL(18, 2)) AS total
+    FROM listed o LEFT JOIN summed s USING (key)
+    WHERE len(o.items) = 0 OR s.all_priced
+"""

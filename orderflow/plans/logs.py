@@ -154,3 +154,76 @@ SCHEMA_GATE_SQL = f"""
         FROM framed)
     SELECT topic, "partition", "offset", key, schema_id, reason IS NULL AS admitted, reason FROM judged
 """
+
+# Fields of the registered entity schemas: name, type, required (no default).
+SCHEMA_FIELDS_SQL = """
+    SELECT * FROM (VALUES
+        ('orders', 'id', 'int', TRUE), ('orders', 'customer_id', 'string', FALSE),
+        ('orders', 'items_ordered', 'string', FALSE), ('orders', 'order_status', 'string', FALSE),
+        ('orders', 'tracking_number', 'string', FALSE), ('orders', 'create_time', 'string', TRUE),
+        ('products', 'id', 'int', TRUE), ('products', 'product_name', 'string', FALSE),
+        ('products', 'product_cost', 'string', FALSE), ('products', 'product_quantity', 'int', FALSE),
+        ('products', 'seller_id', 'string', FALSE),
+        ('customers', 'id', 'string', TRUE), ('customers', 'customer_name', 'string', FALSE),
+        ('customers', 'customer_email', 'string', FALSE), ('customers', 'customer_address', 'string', FALSE),
+        ('sellers', 'id', 'string', TRUE), ('sellers', 'seller_name', 'string', FALSE),
+        ('sellers', 'seller_company', 'string', FALSE), ('sellers', 'seller_email', 'string', FALSE),
+        ('sellers', 'seller_address', 'string', FALSE)
+    ) AS t(topic, name, typ, required)
+"""
+
+CHECKED_LOGS_SQL = f"""
+    WITH recs AS ({ALL_LOGS_SQL}),
+    schema_fields AS ({SCHEMA_FIELDS_SQL}),
+    names AS (SELECT topic, list(name) AS names FROM schema_fields GROUP BY topic),
+    framed AS (
+        SELECT r.*,
+               CASE WHEN octet_length(value) >= 5
+                    THEN CAST('0x' || substr(hex(value), 3, 8) AS BIGINT) END AS sid,
+               CASE WHEN octet_length(value) >= 5 THEN try(decode(unhex(substr(hex(value), 11)))) END AS body
+        FROM recs r),
+    objs AS (
+        SELECT f.*, n.names,
+               CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_type(body) = 'OBJECT'
+                    ELSE FALSE END AS is_obj
+        FROM framed f LEFT JOIN names n USING (topic)),
+    kinds AS (
+        SELECT o.topic, o."partition", o."offset", sf.typ, sf.required,
+               json_type(o.body, '$.' || sf.name) AS kind,
+               TRY_CAST(json_extract(o.body, '$.' || sf.name) AS HUGEINT) AS num
+        FROM objs o JOIN schema_fields sf USING (topic)
+        WHERE o.is_obj),
+    faults AS (
+        SELECT topic, "partition", "offset",
+               bool_or(kind = 'NULL') AS null_field,
+               bool_or(required AND kind IS NULL) AS missing_field,
+               bool_or(kind IS NOT NULL AND kind <> 'NULL' AND NOT (
+                   CASE WHEN typ = 'int'
+                        THEN kind IN ('BIGINT', 'UBIGINT') AND num BETWEEN -2147483648 AND 2147483647
+                        ELSE kind = 'VARCHAR' END)) AS wrong_type
+        FROM kinds GROUP BY topic, "partition", "offset")
+    SELECT o.topic, o."partition", o."offset", o."timestamp", o.key, o.value, o.body,
+           CASE
+               WHEN o.value IS NULL THEN NULL
+               WHEN octet_length(o.value) < 5 THEN 'short_value'
+               WHEN substr(hex(o.value), 1, 2) <> '00' THEN 'bad_magic'
+               WHEN NOT EXISTS (SELECT 1 FROM schema_subjects s
+                                WHERE s.subject = o.topic || '-value' AND s.schema_id = o.sid) THEN 'unregistered'
+               WHEN NOT o.is_obj THEN 'bad_json'
+               WHEN len(list_filter(json_keys(o.body), lambda k: NOT list_contains(o.names, k))) > 0
+                   THEN 'unknown_field'
+               WHEN f.null_field THEN 'null_field'
+               WHEN f.missing_field THEN 'missing_field'
+               WHEN f.wrong_type THEN 'wrong_type'
+           END AS reason
+    FROM objs o LEFT JOIN faults f USING (topic, "partition", "offset")
+"""
+
+VALIDATE_RECORDS_SQL = f"""
+    SELECT topic, "partition", "offset", key, reason FROM ({CHECKED_LOGS_SQL})
+"""
+
+REJECT_SUMMARY_SQL = f"""
+    WITH checked AS ({VALIDATE_RECORDS_SQL})
+    SELECT topic, reason, count(*) AS records FROM checked WHERE reason IS NOT NULL GROUP BY topic, reason
+"""
