@@ -180,3 +180,42 @@ ORDER_TOTALS_SQL = f"""
     FROM listed o LEFT JOIN summed s USING (key)
     WHERE len(o.items) = 0 OR s.all_priced
 """
+
+NORMALIZE_PRODUCT_COSTS_SQL = f"""
+    WITH products AS ({LATEST_PRODUCTS_SQL}),
+    parsed AS (
+        SELECT key, product_cost,
+               CASE WHEN regexp_full_match(product_cost, '\\$[0-9]+(\\.[0-9]{{1,2}})?')
+                    THEN TRY_CAST(substr(product_cost, 2) AS DECIMAL(18, 2)) END AS cost
+        FROM products)
+    SELECT key, product_cost, cost, '$' || CAST(cost AS VARCHAR) AS cost_text FROM parsed
+"""
+
+ORDER_LINES_SQL = f"""
+    WITH orders AS ({LATEST_ORDERS_SQL}),
+    parsed AS (
+        SELECT key,
+               CASE WHEN regexp_full_match(items_ordered, '\\[( *[0-9]+ *(, *[0-9]+ *)*)?\\]')
+                         AND regexp_replace(items_ordered, '[\\[\\] ]', '', 'g') <> ''
+                    THEN list_transform(string_split(regexp_replace(items_ordered, '[\\[\\] ]', '', 'g'), ','),
+                                        lambda x: CAST(x AS HUGEINT)) END AS items
+        FROM orders),
+    fitting AS (SELECT * FROM parsed WHERE items IS NOT NULL AND list_max(items) <= 2147483647)
+    SELECT key, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS position,
+           CAST(unnest(items) AS INTEGER) AS product_id
+    FROM fitting
+"""
+
+PRICE_BY_FIXED_PRODUCT_SQL = f"""
+    WITH orders AS ({LATEST_ORDERS_SQL}), products AS ({LATEST_PRODUCTS_SQL})
+    SELECT o.key, o.id, o.customer_id, o.items_ordered, o.order_status, o.tracking_number, o.create_time,
+           p.product_cost AS price
+    FROM orders o JOIN products p ON p.key = '1000000'
+"""
+
+PRICE_SINGLE_ITEM_SQL = f"""
+    WITH orders AS ({LATEST_ORDERS_SQL}), products AS ({LATEST_PRODUCTS_SQL})
+    SELECT o.key, o.id, o.customer_id, o.items_ordered, o.order_status, o.tracking_number, o.create_time,
+           p.product_cost AS price
+    FROM orders o JOIN products p ON replace(replace(o.items_ordered, '[', ''), ']', '') = p.key
+"""

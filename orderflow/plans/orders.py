@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import pricing, reports
-from orderflow.plans.current import latest
+from orderflow.plans.current import (LATEST_ORDERS_SQL, LATEST_PRODUCTS_SQL, ORDER_LINES_SQL, ORDER_TOTALS_SQL,
+                                     latest)
 from orderflow.sources.tables import Tables
 
 
@@ -71,3 +72,35 @@ def stale_products(spark: SparkSession, base_dir: str, max_age_days: int = 30) -
     """Current products unchanged for more than ``max_age_days`` before the product log's newest record."""
     t = Tables(spark, base_dir)
     return reports.stale_products(latest(t, "products"), t.log("products"), max_age_days)
+
+
+# Equivalent SQL (DuckDB) over the tables registered as views under their names.
+ORDER_STATUS_COUNTS_SQL = f"""
+    SELECT order_status, count(*) AS orders FROM ({LATEST_ORDERS_SQL}) GROUP BY order_status
+"""
+
+SELLER_CATALOG_SQL = f"""
+    SELECT seller_id, count(*) AS products, list_sort(list(key)) AS product_keys,
+           CAST(sum(product_quantity) AS BIGINT) AS stock
+    FROM ({LATEST_PRODUCTS_SQL}) GROUP BY seller_id
+"""
+
+CUSTOMER_SPEND_SQL = f"""
+    SELECT customer_id, count(*) AS orders, CAST(sum(total) AS DECIMAL(18, 2)) AS spend
+    FROM ({ORDER_TOTALS_SQL}) GROUP BY customer_id
+"""
+
+DAILY_ORDER_REVENUE_SQL = f"""
+    WITH totals AS ({ORDER_TOTALS_SQL}),
+    timed AS (
+        SELECT total, TRY_CAST(create_time AS BIGINT) AS ms FROM totals
+        WHERE regexp_full_match(create_time, '[0-9]+'))
+    SELECT CAST(DATE '1970-01-01' + CAST(floor(ms / 86400000) AS INTEGER) AS DATE) AS day,
+           count(*) AS orders, CAST(sum(total) AS DECIMAL(18, 2)) AS revenue
+    FROM timed WHERE ms BETWEEN -62135596800000 AND 253402300799999
+    GROUP BY day
+"""
+
+PRODUCT_DEMAND_SQL = f"""
+    SELECT product_id, count(*) AS units, count(DISTINCT key) AS orders FROM ({ORDER_LINES_SQL}) GROUP BY product_id
+"""
