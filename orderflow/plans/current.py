@@ -219,3 +219,77 @@ PRICE_SINGLE_ITEM_SQL = f"""
            p.product_cost AS price
     FROM orders o JOIN products p ON replace(replace(o.items_ordered, '[', ''), ']', '') = p.key
 """
+
+DELETED_KEYS_SQL = f"""
+    WITH usable AS (SELECT * FROM ({CHECKED_LOGS_SQL}) WHERE reason IS NULL),
+    spread AS (
+        SELECT topic, key, count(DISTINCT "partition") = 1 AS single, bool_or(value IS NOT NULL) AS had_value
+        FROM usable GROUP BY topic, key),
+    ranked AS (
+        SELECT u.*, s.had_value, row_number() OVER (
+            PARTITION BY u.topic, u.key
+            ORDER BY CASE WHEN s.single THEN 0 ELSE epoch_us(u."timestamp") END DESC,
+                     u."partition" DESC, u."offset" DESC) AS rn
+        FROM usable u JOIN spread s USING (topic, key))
+    SELECT topic, key, "timestamp" AS deleted_at, had_value FROM ranked WHERE rn = 1 AND value IS NULL
+"""
+
+UNPRICED_ORDERS_SQL = f"""
+    WITH orders AS ({LATEST_ORDERS_SQL}),
+    products AS ({LATEST_PRODUCTS_SQL}),
+    parsed AS (
+        SELECT key,
+               CASE WHEN regexp_full_match(items_ordered, '\\[( *[0-9]+ *(, *[0-9]+ *)*)?\\]') THEN
+                   CASE WHEN regexp_replace(items_ordered, '[\\[\\] ]', '', 'g') = '' THEN []::HUGEINT[]
+                        ELSE list_transform(string_split(regexp_replace(items_ordered, '[\\[\\] ]', '', 'g'), ','),
+                                            lambda x: CAST(x AS HUGEINT)) END
+               END AS items
+        FROM orders),
+    judged_lists AS (
+        SELECT key, items, items IS NOT NULL AND coalesce(list_max(items), 0) <= 2147483647 AS good FROM parsed),
+    costs AS (
+        SELECT key AS pkey,
+               CASE WHEN regexp_full_match(product_cost, '\\$[0-9]+(\\.[0-9]{{1,2}})?')
+                    THEN TRY_CAST(substr(product_cost, 2) AS DECIMAL(18, 2)) END AS cost
+        FROM products),
+    lines AS (
+        SELECT key, unnest(items) AS pid, generate_subscripts(items, 1) AS pos FROM judged_lists WHERE good),
+    judged AS (
+        SELECT l.key, l.pid, l.pos, c.pkey IS NULL AS unknown, c.pkey IS NOT NULL AND c.cost IS NULL AS bad
+        FROM lines l LEFT JOIN costs c ON CAST(l.pid AS VARCHAR) = c.pkey),
+    firsts AS (
+        SELECT key, arg_min(pid, pos) FILTER (WHERE unknown) AS first_unknown,
+               arg_min(pid, pos) FILTER (WHERE bad) AS first_bad
+        FROM judged GROUP BY key)
+    SELECT o.key,
+           CASE WHEN NOT o.good THEN 'bad_list' WHEN f.first_unknown IS NOT NULL THEN 'unknown_item'
+                ELSE 'bad_cost' END AS reason,
+           CAST(CASE WHEN NOT o.good THEN NULL WHEN f.first_unknown IS NOT NULL THEN f.first_unknown
+                     ELSE f.first_bad END AS INTEGER) AS item
+    FROM judged_lists o LEFT JOIN firsts f USING (key)
+    WHERE NOT o.good OR f.first_unknown IS NOT NULL OR f.first_bad IS NOT NULL
+"""
+
+ENRICH_ORDERS_SQL = f"""
+    WITH lines AS ({ORDER_LINES_SQL}), orders AS ({LATEST_ORDERS_SQL}), customers AS ({LATEST_CUSTOMERS_SQL}),
+    products AS ({LATEST_PRODUCTS_SQL}), sellers AS ({LATEST_SELLERS_SQL})
+    SELECT l.key AS order_key, l.position, l.product_id, o.customer_id, c.customer_name, c.customer_email,
+           c.customer_address, p.product_name, p.product_cost, p.seller_id, s.seller_name, s.seller_company
+    FROM lines l
+    JOIN orders o ON o.key = l.key
+    JOIN customers c ON c.key = o.customer_id
+    JOIN products p ON p.key = CAST(l.product_id AS VARCHAR)
+    LEFT JOIN sellers s ON s.key = p.seller_id
+"""
+
+NORMALIZE_ORDER_TIMES_SQL = f"""
+    WITH orders AS ({LATEST_ORDERS_SQL}),
+    timed AS (
+        SELECT key, create_time,
+               CASE WHEN regexp_full_match(create_time, '[0-9]+') THEN TRY_CAST(create_time AS BIGINT) END AS ms
+        FROM orders),
+    ranged AS (
+        SELECT key, create_time,
+               CASE WHEN ms BETWEEN -62135596800000 AND 253402300799999 THEN ms END AS ms FROM timed)
+    SELECT key, create_time, make_timestamp(ms * 1000) AS create_ts, CAST(ms AS VARCHAR) AS create_ms FROM ranged
+"""

@@ -227,3 +227,52 @@ REJECT_SUMMARY_SQL = f"""
     WITH checked AS ({VALIDATE_RECORDS_SQL})
     SELECT topic, reason, count(*) AS records FROM checked WHERE reason IS NOT NULL GROUP BY topic, reason
 """
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""
+    WITH dec AS (
+        SELECT key, "partition", "offset", "timestamp",
+               coalesce(json_extract_string(body, '$.order_status'), 'UNKNOWN') AS st
+        FROM ({CHECKED_LOGS_SQL}) WHERE topic = 'orders' AND value IS NOT NULL AND reason IS NULL),
+    spread AS (SELECT key, count(DISTINCT "partition") = 1 AS single FROM dec GROUP BY key),
+    seq AS (
+        SELECT d.*, lag(st) OVER (
+            PARTITION BY d.key
+            ORDER BY CASE WHEN s.single THEN 0 ELSE epoch_us(d."timestamp") END, d."partition", d."offset") AS prev
+        FROM dec d JOIN spread s USING (key))
+    SELECT prev AS from_status, st AS to_status, count(*) AS transitions
+    FROM seq WHERE prev IS NOT NULL AND prev <> st GROUP BY prev, st
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+    WITH dec AS (
+        SELECT key, "partition", "offset", "timestamp",
+               coalesce(json_extract_string(body, '$.product_cost'), '$0.00') AS product_cost
+        FROM ({CHECKED_LOGS_SQL}) WHERE topic = 'products' AND value IS NOT NULL AND reason IS NULL),
+    spread AS (SELECT key, count(DISTINCT "partition") = 1 AS single FROM dec GROUP BY key),
+    seq AS (
+        SELECT d.*, lag(product_cost) OVER (
+            PARTITION BY d.key
+            ORDER BY CASE WHEN s.single THEN 0 ELSE epoch_us(d."timestamp") END, d."partition", d."offset") AS prev
+        FROM dec d JOIN spread s USING (key))
+    SELECT key, "partition", "offset", "timestamp", product_cost,
+           CASE WHEN regexp_full_match(product_cost, '\\$[0-9]+(\\.[0-9]{{1,2}})?')
+                THEN TRY_CAST(substr(product_cost, 2) AS DECIMAL(18, 2)) END AS cost
+    FROM seq WHERE prev IS NULL OR prev <> product_cost
+"""
+
+APPLY_ORDER_DEFAULTS_SQL = f"""
+    SELECT "partition", "offset", key,
+           CAST(json_extract(body, '$.id') AS INTEGER) AS id,
+           coalesce(json_extract_string(body, '$.customer_id'), '00-000-0000') AS customer_id,
+           coalesce(json_extract_string(body, '$.items_ordered'), '[]') AS items_ordered,
+           coalesce(json_extract_string(body, '$.order_status'), 'UNKNOWN') AS order_status,
+           coalesce(json_extract_string(body, '$.tracking_number'), 'N/A') AS tracking_number,
+           json_extract_string(body, '$.create_time') AS create_time,
+           list_filter([
+               CASE WHEN json_type(body, '$.customer_id') IS NULL THEN 'customer_id' END,
+               CASE WHEN json_type(body, '$.items_ordered') IS NULL THEN 'items_ordered' END,
+               CASE WHEN json_type(body, '$.order_status') IS NULL THEN 'order_status' END,
+               CASE WHEN json_type(body, '$.tracking_number') IS NULL THEN 'tracking_number' END],
+               lambda x: x IS NOT NULL) AS defaulted
+    FROM ({CHECKED_LOGS_SQL}) WHERE topic = 'orders' AND value IS NOT NULL AND reason IS NULL
+"""

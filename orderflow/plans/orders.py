@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import pricing, reports
-from orderflow.plans.current import (LATEST_ORDERS_SQL, LATEST_PRODUCTS_SQL, ORDER_LINES_SQL, ORDER_TOTALS_SQL,
-                                     latest)
+from orderflow.plans.current import (LATEST_CUSTOMERS_SQL, LATEST_ORDERS_SQL, LATEST_PRODUCTS_SQL,
+                                     LATEST_SELLERS_SQL, ORDER_LINES_SQL, ORDER_TOTALS_SQL, latest)
 from orderflow.sources.tables import Tables
 
 
@@ -104,3 +104,26 @@ DAILY_ORDER_REVENUE_SQL = f"""
 PRODUCT_DEMAND_SQL = f"""
     SELECT product_id, count(*) AS units, count(DISTINCT key) AS orders FROM ({ORDER_LINES_SQL}) GROUP BY product_id
 """
+
+DANGLING_REFERENCES_SQL = f"""
+    WITH orders AS ({LATEST_ORDERS_SQL}), customers AS ({LATEST_CUSTOMERS_SQL}),
+    products AS ({LATEST_PRODUCTS_SQL}), sellers AS ({LATEST_SELLERS_SQL}), lines AS ({ORDER_LINES_SQL})
+    SELECT 'order_customer' AS relation, o.key AS source_key, o.customer_id AS ref FROM orders o
+        WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.key = o.customer_id)
+    UNION ALL
+    SELECT DISTINCT 'order_product', l.key, CAST(l.product_id AS VARCHAR) FROM lines l
+        WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.key = CAST(l.product_id AS VARCHAR))
+    UNION ALL
+    SELECT 'product_seller', p.key, p.seller_id FROM products p
+        WHERE NOT EXISTS (SELECT 1 FROM sellers s WHERE s.key = p.seller_id)
+"""
+
+SELLER_REVENUE_SQL = f"""
+    WITH totals AS ({ORDER_TOTALS_SQL}), lines AS ({ORDER_LINES_SQL}), products AS ({LATEST_PRODUCTS_SQL})
+    SELECT p.seller_id, count(*) AS items, count(DISTINCT l.key) AS orders,
+           CAST(sum(TRY_CAST(substr(p.product_cost, 2) AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS revenue
+    FROM lines l
+    JOIN totals t ON t.key = l.key
+    JOIN products p ON p.key = CAST(l.product_id AS VARCHAR)
+    GROUP BY p.seller_id
+"""
