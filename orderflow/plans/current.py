@@ -293,3 +293,21 @@ NORMALIZE_ORDER_TIMES_SQL = f"""
                CASE WHEN ms BETWEEN -62135596800000 AND 253402300799999 THEN ms END AS ms FROM timed)
     SELECT key, create_time, make_timestamp(ms * 1000) AS create_ts, CAST(ms AS VARCHAR) AS create_ms FROM ranged
 """
+
+LATEST_PRODUCTS_BY_ID_SQL = f"""
+    WITH usable AS (
+        SELECT *, CASE WHEN value IS NULL THEN key
+                       ELSE CAST(CAST(json_extract(body, '$.id') AS BIGINT) AS VARCHAR) END AS id_key
+        FROM ({CHECKED_LOGS_SQL}) WHERE topic = 'products' AND reason IS NULL),
+    ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY id_key ORDER BY "timestamp" DESC, "partition" DESC,
+                                     "offset" DESC) AS rn
+        FROM usable)
+    SELECT id_key AS key, CAST(json_extract(body, '$.id') AS INTEGER) AS id,
+           coalesce(json_extract_string(body, '$.product_name'), '') AS product_name,
+           coalesce(json_extract_string(body, '$.product_cost'), '$0.00') AS product_cost,
+           coalesce(CAST(json_extract(body, '$.product_quantity') AS INTEGER), 0) AS product_quantity,
+           coalesce(json_extract_string(body, '$.seller_id'), '00-000-0000') AS seller_id,
+           "timestamp" AS updated_at
+    FROM ranked WHERE rn = 1 AND value IS NOT NULL
+"""

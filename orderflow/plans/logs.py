@@ -276,3 +276,94 @@ APPLY_ORDER_DEFAULTS_SQL = f"""
                lambda x: x IS NOT NULL) AS defaulted
     FROM ({CHECKED_LOGS_SQL}) WHERE topic = 'orders' AND value IS NOT NULL AND reason IS NULL
 """
+
+APPLY_PRODUCT_DEFAULTS_SQL = f"""
+    SELECT "partition", "offset", key,
+           CAST(json_extract(body, '$.id') AS INTEGER) AS id,
+           coalesce(json_extract_string(body, '$.product_name'), '') AS product_name,
+           coalesce(json_extract_string(body, '$.product_cost'), '$0.00') AS product_cost,
+           coalesce(CAST(json_extract(body, '$.product_quantity') AS INTEGER), 0) AS product_quantity,
+           coalesce(json_extract_string(body, '$.seller_id'), '00-000-0000') AS seller_id,
+           list_filter([
+               CASE WHEN json_type(body, '$.product_name') IS NULL THEN 'product_name' END,
+               CASE WHEN json_type(body, '$.product_cost') IS NULL THEN 'product_cost' END,
+               CASE WHEN json_type(body, '$.product_quantity') IS NULL THEN 'product_quantity' END,
+               CASE WHEN json_type(body, '$.seller_id') IS NULL THEN 'seller_id' END],
+               lambda x: x IS NOT NULL) AS defaulted
+    FROM ({CHECKED_LOGS_SQL}) WHERE topic = 'products' AND value IS NOT NULL AND reason IS NULL
+"""
+
+ORDER_ARRIVAL_LAG_SQL = f"""
+    WITH valid AS (
+        SELECT "partition", "offset", key, "timestamp", json_extract_string(body, '$.create_time') AS create_time
+        FROM ({CHECKED_LOGS_SQL}) WHERE topic = 'orders' AND value IS NOT NULL AND reason IS NULL),
+    timed AS (
+        SELECT *, CASE WHEN regexp_full_match(create_time, '[0-9]+') THEN TRY_CAST(create_time AS BIGINT) END AS ms
+        FROM valid),
+    ranged AS (
+        SELECT *, CASE WHEN ms BETWEEN -62135596800000 AND 253402300799999 THEN ms END AS cms FROM timed)
+    SELECT "partition", "offset", key, make_timestamp(cms * 1000) AS create_ts, "timestamp",
+           CAST(floor(epoch_us("timestamp") / 1000) AS BIGINT) - cms AS lag_ms
+    FROM ranged
+"""
+
+ORDER_FULFILLMENT_TIMES_SQL = f"""
+    WITH dec AS (
+        SELECT key, "timestamp", coalesce(json_extract_string(body, '$.order_status'), 'UNKNOWN') AS st
+        FROM ({CHECKED_LOGS_SQL}) WHERE topic = 'orders' AND value IS NOT NULL AND reason IS NULL),
+    per_key AS (
+        SELECT key, min("timestamp") FILTER (WHERE st = 'SUBMITTED') AS submitted_at,
+               min("timestamp") FILTER (WHERE st = 'SHIPPED') AS shipped_at, count(*) AS records
+        FROM dec GROUP BY key)
+    SELECT key, submitted_at, shipped_at, records,
+           CASE WHEN shipped_at >= submitted_at
+                THEN CAST(floor((epoch_us(shipped_at) - epoch_us(submitted_at)) / 1000) AS BIGINT) END
+               AS fulfillment_ms
+    FROM per_key
+"""
+
+OBSERVED_FIELD_INVENTORY_SQL = f"""
+    WITH objs AS (
+        SELECT topic, "partition", "offset", list_distinct(json_keys(body)) AS names
+        FROM ({CHECKED_LOGS_SQL})
+        WHERE value IS NOT NULL AND (reason IS NULL OR reason IN
+              ('unknown_field', 'null_field', 'missing_field', 'wrong_type'))),
+    fields AS ({SCHEMA_FIELDS_SQL}),
+    found AS (SELECT topic, unnest(names) AS field FROM objs)
+    SELECT f.topic, f.field, count(*) AS records,
+           EXISTS (SELECT 1 FROM fields s WHERE s.topic = f.topic AND s.name = f.field) AS declared
+    FROM found f GROUP BY f.topic, f.field
+"""
+
+CONTRACT_BREACHES_SQL = f"""
+    WITH valid AS (SELECT * FROM ({CHECKED_LOGS_SQL}) WHERE value IS NOT NULL AND reason IS NULL),
+    people AS (
+        SELECT topic, "partition", "offset", key, json_extract_string(body, '$.id') AS id
+        FROM valid WHERE topic IN ('customers', 'sellers')),
+    numbered AS (
+        SELECT topic, "partition", "offset", key, TRY_CAST(json_extract(body, '$.id') AS BIGINT) AS id,
+               coalesce(json_extract_string(body, '$.order_status'), 'UNKNOWN') AS order_status,
+               coalesce(json_extract_string(body, '$.items_ordered'), '[]') AS items_ordered,
+               coalesce(json_extract_string(body, '$.product_cost'), '$0.00') AS product_cost
+        FROM valid WHERE topic IN ('orders', 'products'))
+    SELECT topic, "partition", "offset", key, 'id' AS field, 'id_format' AS rule FROM people
+        WHERE NOT regexp_full_match(id, '[0-9]{{2}}-[0-9]{{3}}-[0-9]{{4}}')
+    UNION ALL
+    SELECT topic, "partition", "offset", key, 'key', 'key_id' FROM people WHERE key <> id
+    UNION ALL
+    SELECT topic, "partition", "offset", key, 'key', 'key_id' FROM numbered WHERE key <> CAST(id AS VARCHAR)
+    UNION ALL
+    SELECT topic, "partition", "offset", key, 'order_status', 'status' FROM numbered
+        WHERE topic = 'orders'
+          AND order_status NOT IN ('SUBMITTED', 'PROCESSED', 'IN-TRANSIT', 'SHIPPED', 'UNKNOWN')
+    UNION ALL
+    SELECT topic, "partition", "offset", key, 'items_ordered', 'items' FROM numbered
+        WHERE topic = 'orders' AND (
+            NOT regexp_full_match(items_ordered, '\\[( *[0-9]+ *(, *[0-9]+ *)*)?\\]')
+            OR list_max(list_transform(
+                   string_split(regexp_replace(items_ordered, '[\\[\\] ]', '', 'g'), ','),
+                   lambda x: CASE WHEN x = '' THEN 0 ELSE TRY_CAST(x AS HUGEINT) END)) > 2147483647)
+    UNION ALL
+    SELECT topic, "partition", "offset", key, 'product_cost', 'money' FROM numbered
+        WHERE topic = 'products' AND NOT regexp_full_match(product_cost, '\\$[0-9]+(\\.[0-9]{{1,2}})?')
+"""

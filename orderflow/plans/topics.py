@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderflow.functions import records as rec
 from orderflow.operators import changelog, consume
 from orderflow.plans.current import latest
+from orderflow.plans.logs import CHECKED_LOGS_SQL
 from orderflow.storage import run_dir
 from orderflow.schemas import DATA_TOPICS
 from orderflow.sinks import logs as log_sink
@@ -109,3 +110,12 @@ COMPACT_TOPICS_SQL = """
         FROM recs)
     SELECT topic, "partition", "offset", "timestamp", key, value FROM ranked WHERE rn = 1
 """
+
+LOG_CUSTOMER_RECORDS_SQL = f"""
+    WITH checked AS ({CHECKED_LOGS_SQL})
+    SELECT "partition", "offset", key, json_extract_string(body, '$.id') AS id,
+           coalesce(json_extract_string(body, '$.customer_name'), '') AS customer_name,
+           coalesce(json_extract_string(body, '$.customer_email'), '') AS customer_email,
+           coalesce(json_extract_string(body, '$.customer_address'), '') AS customer_address
+    FROM checked WHERE topic = 'customers' AND value IS NOT NULL AND reason IS NULL
+"""
