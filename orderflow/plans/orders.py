@@ -127,3 +127,13 @@ SELLER_REVENUE_SQL = f"""
     JOIN products p ON p.key = CAST(l.product_id AS VARCHAR)
     GROUP BY p.seller_id
 """
+
+STALE_PRODUCTS_SQL = f"""
+    WITH products AS ({LATEST_PRODUCTS_SQL}),
+    newest AS (SELECT max("timestamp") AS now FROM product_log),
+    aged AS (
+        SELECT p.*, CAST(floor((epoch_us(n.now) - epoch_us(p.updated_at)) / 1000) AS BIGINT) AS age_ms
+        FROM products p, newest n)
+    SELECT seller_id, key, product_name, updated_at, round(age_ms / 86400000.0, 3) AS age_days
+    FROM aged WHERE age_ms > CAST(30 AS BIGINT) * 86400000
+"""
