@@ -150,8 +150,13 @@ LATEST_SELLERS_SQL = _latest_sql("sellers", """
         coalesce(json_extract_string(body, '$.seller_email'), '') AS seller_email,
         coalesce(json_extract_string(body, '$.seller_address'), '') AS seller_address""")
 
-ORDER_TOTALS_SQL = f"""
-    WITH orders AS ({LATEST_ORDERS_SQL}),
+def _priced_sql(orders_sql: str, ids: list[str]) -> str:
+    """Equivalent SQL (DuckDB): orders (or order events) priced as the sum of their listed products' costs."""
+    id_cols = ", ".join(f"o.{c}" for c in (ids if "key" in ids else [*ids, "key"]))
+    join = " AND ".join(f"s.{c} = o.{c}" for c in ids)
+    line_ids = ", ".join(ids)
+    return f"""
+    WITH orders AS ({orders_sql}),
     products AS ({LATEST_PRODUCTS_SQL}),
     parsed AS (
         SELECT o.*,
@@ -169,18 +174,21 @@ ORDER_TOTALS_SQL = f"""
                CASE WHEN regexp_full_match(product_cost, '\\$[0-9]+(\\.[0-9]{{1,2}})?')
                     THEN TRY_CAST(substr(product_cost, 2) AS DECIMAL(18, 2)) END AS cost
         FROM products),
-    lines AS (SELECT key, unnest(items) AS pid FROM listed),
+    lines AS (SELECT {line_ids}, unnest(items) AS pid FROM listed),
     summed AS (
-        SELECT l.key, bool_and(c.cost IS NOT NULL) AS all_priced, sum(c.cost) AS total
+        SELECT {", ".join(f"l.{c}" for c in ids)}, bool_and(c.cost IS NOT NULL) AS all_priced, sum(c.cost) AS total
         FROM lines l LEFT JOIN costs c ON CAST(l.pid AS VARCHAR) = c.pkey
-        GROUP BY l.key)
-    SELECT o.key, o.id, o.customer_id, o.items_ordered, o.order_status, o.tracking_number, o.create_time,
+        GROUP BY {", ".join(f"l.{c}" for c in ids)})
+    SELECT {id_cols}, o.id, o.customer_id, o.items_ordered, o.order_status, o.tracking_number, o.create_time,
            '$' || CAST(CAST(coalesce(s.total, 0) AS DECIMAL(18, 2)) AS VARCHAR) AS price,
            CAST(coalesce(s.total, 0) AS DECIMAL(18, 2)) AS total
-    FROM listed o LEFT JOIN summed s USING (key)
+    FROM listed o LEFT JOIN summed s ON {join}
     WHERE len(o.items) = 0 OR s.all_priced
 """
 
+
+ORDER_TOTALS_SQL = _priced_sql(LATEST_ORDERS_SQL, ["key"])
+
 NORMALIZE_PRODUCT_COSTS_SQL = f"""
     WITH products AS ({LATEST_PRODUCTS_SQL}),
     parsed AS (
@@ -311,3 +319,51 @@ LATEST_PRODUCTS_BY_ID_SQL = f"""
            "timestamp" AS updated_at
     FROM ranked WHERE rn = 1 AND value IS NOT NULL
 """
+
+ORDER_EVENTS_SQL = f"""
+    SELECT "partition" AS source_partition, "offset" AS source_offset, key,
+           CAST(json_extract(body, '$.id') AS INTEGER) AS id,
+           coalesce(json_extract_string(body, '$.customer_id'), '00-000-0000') AS customer_id,
+           coalesce(json_extract_string(body, '$.items_ordered'), '[]') AS items_ordered,
+           coalesce(json_extract_string(body, '$.order_status'), 'UNKNOWN') AS order_status,
+           coalesce(json_extract_string(body, '$.tracking_number'), 'N/A') AS tracking_number,
+           json_extract_string(body, '$.create_time') AS create_time
+    FROM ({CHECKED_LOGS_SQL}) WHERE topic = 'orders' AND value IS NOT NULL AND reason IS NULL
+"""
+
+PRICED_EVENT_COLUMNS = ("source_partition, source_offset, key, id, customer_id, items_ordered, order_status, "
+                        "tracking_number, create_time, price")
+
+PRICE_ORDERS_BY_TOTAL_SQL = (f"SELECT {PRICED_EVENT_COLUMNS} FROM "
+                             f"({_priced_sql(ORDER_EVENTS_SQL, ['source_partition', 'source_offset'])})")
+
+PRICE_ORDERS_AS_WRITTEN_SQL = f"""
+    WITH events AS ({ORDER_EVENTS_SQL}), products AS ({LATEST_PRODUCTS_SQL})
+    SELECT e.*, p.product_cost AS price FROM events e JOIN products p ON p.key = '1000000'
+"""
+
+PRICE_SINGLE_ITEM_ORDERS_SQL = f"""
+    WITH events AS ({ORDER_EVENTS_SQL}), products AS ({LATEST_PRODUCTS_SQL})
+    SELECT e.*, p.product_cost AS price
+    FROM events e JOIN products p ON replace(replace(e.items_ordered, '[', ''), ']', '') = p.key
+"""
+
+DECODE_ORDER_STREAM_SQL = f"""
+    SELECT "partition", "offset", "timestamp", key, value IS NULL AS tombstone,
+           CASE WHEN value IS NOT NULL THEN CAST(json_extract(body, '$.id') AS INTEGER) END AS id,
+           CASE WHEN value IS NOT NULL THEN coalesce(json_extract_string(body, '$.customer_id'), '00-000-0000')
+               END AS customer_id,
+           CASE WHEN value IS NOT NULL THEN coalesce(json_extract_string(body, '$.items_ordered'), '[]')
+               END AS items_ordered,
+           CASE WHEN value IS NOT NULL THEN coalesce(json_extract_string(body, '$.order_status'), 'UNKNOWN')
+               END AS order_status,
+           CASE WHEN value IS NOT NULL THEN coalesce(json_extract_string(body, '$.tracking_number'), 'N/A')
+               END AS tracking_number,
+           CASE WHEN value IS NOT NULL THEN json_extract_string(body, '$.create_time') END AS create_time
+    FROM ({CHECKED_LOGS_SQL}) WHERE topic = 'orders' AND reason IS NULL
+"""
+
+QUARANTINE_ORDER_STREAM_SQL = f"""
+    SELECT "partition", "offset", "timestamp", key, value, reason
+    FROM ({CHECKED_LOGS_SQL}) WHERE topic = 'orders' AND reason IS NOT NULL
+"""
