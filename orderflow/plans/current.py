@@ -242,11 +242,16 @@ DELETED_KEYS_SQL = f"""
     SELECT topic, key, "timestamp" AS deleted_at, had_value FROM ranked WHERE rn = 1 AND value IS NULL
 """
 
-UNPRICED_ORDERS_SQL = f"""
-    WITH orders AS ({LATEST_ORDERS_SQL}),
+def _unpriced_sql(orders_sql: str, ids: list[str]) -> str:
+    """Equivalent SQL (DuckDB): orders (or order events) that cannot be priced, with reason and item."""
+    id_list = ", ".join(ids)
+    out_ids = ", ".join(f"o.{c}" for c in (ids if "key" in ids else [*ids, "key"]))
+    join = " AND ".join(f"f.{c} = o.{c}" for c in ids)
+    return f"""
+    WITH orders AS ({orders_sql}),
     products AS ({LATEST_PRODUCTS_SQL}),
     parsed AS (
-        SELECT key,
+        SELECT *,
                CASE WHEN regexp_full_match(items_ordered, '\\[( *[0-9]+ *(, *[0-9]+ *)*)?\\]') THEN
                    CASE WHEN regexp_replace(items_ordered, '[\\[\\] ]', '', 'g') = '' THEN []::HUGEINT[]
                         ELSE list_transform(string_split(regexp_replace(items_ordered, '[\\[\\] ]', '', 'g'), ','),
@@ -254,30 +259,33 @@ UNPRICED_ORDERS_SQL = f"""
                END AS items
         FROM orders),
     judged_lists AS (
-        SELECT key, items, items IS NOT NULL AND coalesce(list_max(items), 0) <= 2147483647 AS good FROM parsed),
+        SELECT *, items IS NOT NULL AND coalesce(list_max(items), 0) <= 2147483647 AS good FROM parsed),
     costs AS (
         SELECT key AS pkey,
                CASE WHEN regexp_full_match(product_cost, '\\$[0-9]+(\\.[0-9]{{1,2}})?')
                     THEN TRY_CAST(substr(product_cost, 2) AS DECIMAL(18, 2)) END AS cost
         FROM products),
     lines AS (
-        SELECT key, unnest(items) AS pid, generate_subscripts(items, 1) AS pos FROM judged_lists WHERE good),
+        SELECT {id_list}, unnest(items) AS pid, generate_subscripts(items, 1) AS pos FROM judged_lists WHERE good),
     judged AS (
-        SELECT l.key, l.pid, l.pos, c.pkey IS NULL AS unknown, c.pkey IS NOT NULL AND c.cost IS NULL AS bad
+        SELECT l.*, c.pkey IS NULL AS unknown, c.pkey IS NOT NULL AND c.cost IS NULL AS bad
         FROM lines l LEFT JOIN costs c ON CAST(l.pid AS VARCHAR) = c.pkey),
     firsts AS (
-        SELECT key, arg_min(pid, pos) FILTER (WHERE unknown) AS first_unknown,
+        SELECT {id_list}, arg_min(pid, pos) FILTER (WHERE unknown) AS first_unknown,
                arg_min(pid, pos) FILTER (WHERE bad) AS first_bad
-        FROM judged GROUP BY key)
-    SELECT o.key,
+        FROM judged GROUP BY {id_list})
+    SELECT {out_ids},
            CASE WHEN NOT o.good THEN 'bad_list' WHEN f.first_unknown IS NOT NULL THEN 'unknown_item'
                 ELSE 'bad_cost' END AS reason,
            CAST(CASE WHEN NOT o.good THEN NULL WHEN f.first_unknown IS NOT NULL THEN f.first_unknown
                      ELSE f.first_bad END AS INTEGER) AS item
-    FROM judged_lists o LEFT JOIN firsts f USING (key)
+    FROM judged_lists o LEFT JOIN firsts f ON {join}
     WHERE NOT o.good OR f.first_unknown IS NOT NULL OR f.first_bad IS NOT NULL
 """
 
+
+UNPRICED_ORDERS_SQL = _unpriced_sql(f"SELECT key, items_ordered FROM ({LATEST_ORDERS_SQL})", ["key"])
+
 ENRICH_ORDERS_SQL = f"""
     WITH lines AS ({ORDER_LINES_SQL}), orders AS ({LATEST_ORDERS_SQL}), customers AS ({LATEST_CUSTOMERS_SQL}),
     products AS ({LATEST_PRODUCTS_SQL}), sellers AS ({LATEST_SELLERS_SQL})
@@ -367,3 +375,5 @@ QUARANTINE_ORDER_STREAM_SQL = f"""
     SELECT "partition", "offset", "timestamp", key, value, reason
     FROM ({CHECKED_LOGS_SQL}) WHERE topic = 'orders' AND reason IS NOT NULL
 """
+
+UNPRICED_ORDER_EVENTS_SQL = _unpriced_sql(ORDER_EVENTS_SQL, ["source_partition", "source_offset"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderflow.functions import records as rec
 from orderflow.operators import changelog, consume
 from orderflow.plans.current import latest
-from orderflow.plans.logs import CHECKED_LOGS_SQL
+from orderflow.plans.logs import CHECKED_LOGS_SQL, SCHEMA_FIELDS_SQL
 from orderflow.storage import run_dir
 from orderflow.schemas import DATA_TOPICS
 from orderflow.sinks import logs as log_sink
@@ -119,3 +119,96 @@ LOG_CUSTOMER_RECORDS_SQL = f"""
            coalesce(json_extract_string(body, '$.customer_address'), '') AS customer_address
     FROM checked WHERE topic = 'customers' AND value IS NOT NULL AND reason IS NULL
 """
+
+# A record body rendered with every schema field in order, absent ones at their defaults.
+RECORD_JSON_SQL = """
+    CASE topic
+        WHEN 'orders' THEN CAST(json_object(
+            'id', CAST(json_extract(body, '$.id') AS INTEGER),
+            'customer_id', coalesce(json_extract_string(body, '$.customer_id'), '00-000-0000'),
+            'items_ordered', coalesce(json_extract_string(body, '$.items_ordered'), '[]'),
+            'order_status', coalesce(json_extract_string(body, '$.order_status'), 'UNKNOWN'),
+            'tracking_number', coalesce(json_extract_string(body, '$.tracking_number'), 'N/A'),
+            'create_time', json_extract_string(body, '$.create_time')) AS VARCHAR)
+        WHEN 'products' THEN CAST(json_object(
+            'id', CAST(json_extract(body, '$.id') AS INTEGER),
+            'product_name', coalesce(json_extract_string(body, '$.product_name'), ''),
+            'product_cost', coalesce(json_extract_string(body, '$.product_cost'), '$0.00'),
+            'product_quantity', coalesce(CAST(json_extract(body, '$.product_quantity') AS INTEGER), 0),
+            'seller_id', coalesce(json_extract_string(body, '$.seller_id'), '00-000-0000')) AS VARCHAR)
+        WHEN 'customers' THEN CAST(json_object(
+            'id', json_extract_string(body, '$.id'),
+            'customer_name', coalesce(json_extract_string(body, '$.customer_name'), ''),
+            'customer_email', coalesce(json_extract_string(body, '$.customer_email'), ''),
+            'customer_address', coalesce(json_extract_string(body, '$.customer_address'), '')) AS VARCHAR)
+        WHEN 'sellers' THEN CAST(json_object(
+            'id', json_extract_string(body, '$.id'),
+            'seller_name', coalesce(json_extract_string(body, '$.seller_name'), ''),
+            'seller_company', coalesce(json_extract_string(body, '$.seller_company'), ''),
+            'seller_email', coalesce(json_extract_string(body, '$.seller_email'), ''),
+            'seller_address', coalesce(json_extract_string(body, '$.seller_address'), '')) AS VARCHAR)
+    END
+"""
+
+LOG_ALL_TOPICS_SQL = f"""
+    SELECT topic, "partition", "offset", key,
+           '[[' || topic || ']] ' || CASE WHEN value IS NULL THEN 'null' ELSE {RECORD_JSON_SQL} END AS line
+    FROM ({CHECKED_LOGS_SQL}) WHERE reason IS NULL
+"""
+
+SPLIT_KEYED_LINES_SQL = f"""
+    WITH schema_fields AS ({SCHEMA_FIELDS_SQL}),
+    names AS (SELECT topic, list(name) AS names FROM schema_fields GROUP BY topic),
+    trimmed AS (
+        SELECT file_name, line_no, split_part(file_name, '_', 1) AS topic,
+               CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS l0
+        FROM payload_lines),
+    cleaned AS (
+        SELECT *, CASE WHEN line_no = 1 AND starts_with(l0, chr(65279)) THEN substr(l0, 2) ELSE l0 END AS l
+        FROM trimmed),
+    split AS (
+        SELECT file_name, line_no, topic, regexp_full_match(l, '[ \t]*') AS blank, strpos(l, '#') AS h, l
+        FROM cleaned),
+    kv AS (
+        SELECT file_name, line_no, topic, blank, h,
+               CASE WHEN NOT blank AND h > 0 THEN substr(l, 1, h - 1) END AS key,
+               CASE WHEN NOT blank AND h > 0 THEN substr(l, h + 1) END AS body
+        FROM split),
+    objs AS (
+        SELECT kv.*, n.names,
+               CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_type(body) = 'OBJECT'
+                    ELSE FALSE END AS is_obj
+        FROM kv LEFT JOIN names n USING (topic)),
+    kinds AS (
+        SELECT o.file_name, o.line_no, sf.typ, sf.required,
+               json_type(o.body, '$.' || sf.name) AS kind,
+               TRY_CAST(json_extract(o.body, '$.' || sf.name) AS HUGEINT) AS num
+        FROM objs o JOIN schema_fields sf USING (topic)
+        WHERE o.is_obj),
+    faults AS (
+        SELECT file_name, line_no,
+               bool_or(kind = 'NULL') AS null_field,
+               bool_or(required AND kind IS NULL) AS missing_field,
+               bool_or(kind IS NOT NULL AND kind <> 'NULL' AND NOT (
+                   CASE WHEN typ = 'int'
+                        THEN kind IN ('BIGINT', 'UBIGINT') AND num BETWEEN -2147483648 AND 2147483647
+                        ELSE kind = 'VARCHAR' END)) AS wrong_type
+        FROM kinds GROUP BY file_name, line_no)
+    SELECT o.file_name, o.line_no, o.topic, o.key, o.body,
+           CASE
+               WHEN o.blank THEN 'blank'
+               WHEN o.h = 0 THEN 'no_key'
+               WHEN NOT o.is_obj THEN 'bad_json'
+               WHEN len(list_filter(json_keys(o.body), lambda k: NOT list_contains(o.names, k))) > 0
+                   THEN 'unknown_field'
+               WHEN f.null_field THEN 'null_field'
+               WHEN f.missing_field THEN 'missing_field'
+               WHEN f.wrong_type THEN 'wrong_type'
+           END AS reason
+    FROM objs o LEFT JOIN faults f USING (file_name, line_no)
+"""
+
+PUBLISH_TEXT_PAYLOADS_SQL = f"""
+    SELECT topic, key, {RECORD_JSON_SQL} AS body, file_name, line_no
+    FROM ({SPLIT_KEYED_LINES_SQL}) WHERE reason IS NULL
+"""
