@@ -29,7 +29,7 @@ def read_text_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     (``wholetext``) by one task and exploded into its numbered lines; queued
     payload files are expected to be modest in size.
     """
-    df = spark.read.option("wholetext", True).text(paths)
+    df = spark.read.text(paths, wholetext=True)
     # A final newline ends the last line rather than starting an empty one.
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
     with_name = df.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
