@@ -104,3 +104,20 @@ def test_rejects_complement_events(spark, table_dir):
     events = jobs.merchant_rows_to_events(spark, table_dir).count()
     rejects = jobs.merchant_order_rejects(spark, table_dir).count()
     assert events + rejects == Tables(spark, table_dir).merchant("orders").count()
+
+
+def test_change_publishing_resumes_from_stored_marks(spark, small_dir, tmp_path):
+    state = str(tmp_path / "marks")
+    t = Tables(spark, small_dir)
+    stamps = sorted(r["updated_at"] for r in t.merchant("orders").filter("updated_at is not null")
+                    .select("updated_at").collect())
+    middle = stamps[len(stamps) // 2]
+    first = jobs.publish_merchant_changes(spark, small_dir, upto=middle, state_dir=state).collect()
+    second = jobs.publish_merchant_changes(spark, small_dir, state_dir=state).collect()
+    third = jobs.publish_merchant_changes(spark, small_dir, state_dir=state).collect()
+    keys = [(r["topic"], r["key"]) for r in first + second]
+    assert len(keys) == len(set(keys))
+    whole = {(r["topic"], r["key"]) for r in jobs.publish_merchant_changes(spark, small_dir).collect()}
+    assert set(keys) == whole
+    assert first and second
+    assert third == []
