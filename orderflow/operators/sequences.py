@@ -83,9 +83,11 @@ def dense_positions(df: DataFrame, group: list[str], order: list[str], out: str
     """
     keys = group + order
     spark = df.sparkSession
-    # Without a fixed task count, adaptive execution sizes the range partitions.
-    ranged = df.repartitionByRange(tasks, *keys) if tasks else df.repartitionByRange(*keys)
-    numbered = ranged.sortWithinPartitions(*keys).withColumn("_rid", F.monotonically_increasing_id())
+    # The shuffle-partition setting, capped at two tasks per core of the cluster.
+    n = tasks or min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                     2 * spark.sparkContext.defaultParallelism)
+    numbered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn(
+        "_rid", F.monotonically_increasing_id())
     path = run_dir(spark, "positions")
     numbered.write.parquet(path)
     ranged = spark.read.parquet(path).withColumn("_task", F.shiftright(F.col("_rid"), 33))
