@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.language_mixture import detect_languages, fit_language_model
+from orderflow.llm.length_packing import pack_by_length
 from orderflow.llm.line_windows import drop_repeated_lines
+from orderflow.llm.piece_codec import decode_pieces, encode_pieces
 from orderflow.llm.secret_parts import find_secrets
 from orderflow.llm.shard_placement import place_in_shards, rendezvous_shard
 from orderflow.llm.shared import table
@@ -57,3 +61,27 @@ def document_shards(spark: SparkSession, base_dir: str, shards: int = 40) -> Dat
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("key").alias("law"), "shard",
         F.col("slot").cast("long").alias("slot"),
         rendezvous_shard(F.col("doc_id"), [1.0] * (shards + 1)).alias("grown_shard"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None, end_id: int = 2) -> DataFrame:
+    """Every document cut into training sequences of power-of-two lengths, with a checksum of each one's tokens.
+
+    ``tokenizer_file`` defaults to the word tokenizer in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = pack_by_length(table(spark, base_dir, "documents"), file, end_id)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_pieces(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document's SentencePiece token ids, and whether decoding them gives the text back.
+
+    ``model_file`` defaults to the model in the folder that the environment
+    variable TOKENIZER_DIR names.
+    """
+    file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(table(spark, base_dir, "documents").select("doc_id", "text"), file)
+    flat = encoded.select("doc_id", "text", "encoded.*")
+    return decode_pieces(flat, file).select(
+        "doc_id", "ids", "n_tokens", "parity", F.coalesce("text", F.lit("")).eqNullSafe(F.col("decoded")).alias("round_trip"))
