@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from orderflow.llm.shared import text_slices
 
-_WORDS_KEPT = 500_000
+_WORDS_KEPT = 700_000
 
 
 class TokenEncoder:
@@ -33,39 +35,78 @@ class TokenEncoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        split = json.loads(tokenizer).get("pre_tokenizer") or {}
-        first = (split.get("pretokenizers") or [split])[0]
-        self.by_word = first.get("type") == "WhitespaceSplit" or first.get("behavior") == "Removed" and first.get("invert", False)
+        settings = json.loads(tokenizer)
+        split = settings.get("pre_tokenizer") or {}
+        steps = split.get("pretokenizers") or [split]
+        self.by_word = steps[0].get("behavior") == "Removed" and steps[0].get("invert", False)
+        self.lowers = "Lowercase" in json.dumps(settings.get("normalizer"))
+        self.added = [t["content"].encode().lower() for t in settings.get("added_tokens", [])]
         self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) > _WORDS_KEPT:
-            self.known.clear()
-        for at in range(0, len(words), 5000):
-            part = words[at:at + 5000]
-            encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+        # Runs of letters are split off whole by this pattern, and byte-level pieces
+        # mark the end of a run: lower-case words of letters need no other steps.
+        suffix = settings["model"].get("end_of_word_suffix")
+        self.plain = None
+        if self.by_word and suffix and "|[\\p{L}]+|" in steps[0]["pattern"].get("Regex", "") and steps[-1]["type"] == "ByteLevel":
+            self.plain = Tokenizer.from_str(tokenizer)
+            self.plain.normalizer = normalizers.Sequence([])
+            self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+                pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            vocabulary = self.tokenizer.get_vocab()
+            self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _encode_words(self, words: list[str], plain: bool) -> None:
+        for at in range(0, len(words), 1000):
+            part = words[at:at + 1000]
+            encoded = (self.plain if plain else self.tokenizer).encode(" ".join(part), add_special_tokens=False)
             ids = np.array(encoded.ids, dtype="<u4")
-            begins = np.array([a for a, _ in encoded.offsets], dtype=np.int64)
-            ends = np.cumsum([len(w) + 1 for w in part])
-            cuts = [0, *np.searchsorted(begins, ends).tolist()]
+            if plain:
+                cuts = [0, *(np.flatnonzero(self.last[ids]) + 1).tolist()]
+            else:
+                begins = np.array([a for a, _ in encoded.offsets], dtype=np.int64)
+                cuts = [0, *np.searchsorted(begins, np.cumsum([len(w) + 1 for w in part])).tolist()]
             data = ids.tobytes()
             self.known.update((w, data[4 * a:4 * b]) for w, a, b in zip(part, cuts[:-1], cuts[1:], strict=True))
 
+    def _learn(self, words: set[str]) -> None:
+        if self.plain is None:
+            self._encode_words(list(words), False)
+            return
+        ended = [w for w in words if w[-1] in ".," and w[:-1].isalpha()]
+        stems = words.difference(ended).union([w[:-1] for w in ended], ".,").difference(self.known)
+        plain = [w for w in stems if w.isalpha() and w == w.lower() and is_normalized("NFC", w)]
+        self._encode_words(plain, True)
+        self._encode_words(list(stems.difference(plain)), False)
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in ended)
+
+    def _words(self, text: str) -> list[str]:
+        """Split at blanks and line breaks of ASCII; what else is white space, the tokenizer treats itself."""
+        data = text.encode("utf-8", "surrogatepass")
+        if self.lowers:
+            low = data.lower()
+            data = data if any(token in low for token in self.added) else low
+        joined = b" ".join(data.split())
+        return joined.decode("utf-8", "surrogatepass").split(" ") if joined else []
+
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         if not self.by_word:
             found = self.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
             return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-        # Blanks and line breaks of ASCII only: what else is white space, the tokenizer treats itself.
-        split = [b.decode("utf-8", "surrogatepass").split(" ") if b else [] for b in
-                 (b" ".join((t or "").encode("utf-8", "surrogatepass").split()) for t in texts)]
+        if len(self.known) > _WORDS_KEPT:
+            self.known.clear()
+        split = [self._words(t or "") for t in texts]
         new = set().union(*split).difference(self.known)
         if new:
-            if len(self.known) + len(new) > _WORDS_KEPT:
-                new = set().union(*split)
-            self._learn(list(new))
+            self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> TokenEncoder:
+    """One encoder for all tasks of a Python worker, so that later tasks find most words known."""
+    return TokenEncoder(tokenizer)
+
+
 def binary_pieces(tokens: int, longest: int) -> list[int]:
     """Lengths of the pieces of a document, longest first: 11 tokens at most 4 long are 4, 4, 2 and 1."""
     rest = tokens % longest
@@ -89,7 +130,7 @@ def pack_by_length(docs: DataFrame, tokenizer_file: str, end_id: int, id: str =
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TokenEncoder(shared.value)
+        encode = _encoder(shared.value)
         for batch in batches:
             row = 0
             for texts in text_slices(batch.column("text")):

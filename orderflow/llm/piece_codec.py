@@ -13,6 +13,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -160,27 +161,50 @@ class PieceEncoder:
                 for words in split]
 
 
+class PieceDecoder:
+    """The text of packed ids: a byte piece stands for its byte, and the mark for a blank."""
+
+    def __init__(self, data: bytes):
+        model = PieceModel.parse(data)
+        self.skip = model.dummy_prefix
+        self.pieces = [
+            b"" if kind == _CONTROL else " ⁇ ".encode() if kind == _UNKNOWN else bytes([int(p[3:5], 16)]) if kind == _BYTE
+            else p.replace(BLANK, " ").encode() for p, _, kind in model.pieces]
+
+    def __call__(self, packed: bytes) -> str:
+        data = b"".join(map(self.pieces.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
+        return data[self.skip and data[:1] == b" ":].decode("utf-8", "replace")
+
+
+@lru_cache(maxsize=1)
+def _coders(data: bytes, threads: int) -> tuple[PieceEncoder, PieceDecoder]:
+    """One pair for all tasks of a Python worker, so that later tasks find most words known."""
+    return PieceEncoder(data, threads), PieceDecoder(data)
+
+
 def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", into: str = "encoded", threads: int = 1) -> DataFrame:
-    """``docs`` with a struct ``into`` of ``ids``, ``n_tokens`` and ``parity``.
+    """``docs`` with a struct ``into`` of ``ids``, ``n_tokens``, ``parity`` and ``round_trip``.
 
     ``ids`` are packed little-endian unsigned 32-bit token ids; ``parity``
-    tells whether the tokenizers library gave the same ids as SentencePiece.
+    tells whether the tokenizers library gave the same ids as SentencePiece,
+    ``round_trip`` whether decoding them gives the text back.
     A NULL or empty text has no tokens. A column named ``into`` is replaced.
     """
     with open(model_file, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    kind = pa.struct([("ids", pa.binary()), ("n_tokens", pa.int64()), ("parity", pa.bool_())])
+    kind = pa.struct([("ids", pa.binary()), ("n_tokens", pa.int64()), ("parity", pa.bool_()), ("round_trip", pa.bool_())])
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(shared.value, threads)
+        encoder, decoder = _coders(shared.value, threads)
         for batch in batches:
-            found = [x for part in text_slices(batch) for x in encoder(part)]
+            found = [(ids, equal, decoder(ids) == (text or "")) for part in text_slices(batch)
+                     for text, (ids, equal) in zip(part, encoder(part), strict=True)]
             yield pa.StructArray.from_arrays(
-                [pa.array([i for i, _ in found], pa.binary()), pa.array([len(i) // 4 for i, _ in found], pa.int64()),
-                 pa.array([e for _, e in found], pa.bool_())], fields=list(kind))
+                [pa.array([f[0] for f in found], pa.binary()), pa.array([len(f[0]) // 4 for f in found], pa.int64()),
+                 pa.array([f[1] for f in found], pa.bool_()), pa.array([f[2] for f in found], pa.bool_())], fields=list(kind))
 
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    udf = F.arrow_udf(encode, "ids binary, n_tokens bigint, parity boolean").asNondeterministic()
+    udf = F.arrow_udf(encode, "ids binary, n_tokens bigint, parity boolean, round_trip boolean").asNondeterministic()
     return docs.withColumn(into, udf(F.col(text)))
 
 
@@ -191,23 +215,12 @@ def decode_pieces(docs: DataFrame, model_file: str, ids: str = "ids", into: str
     pieces give no text. A column named ``into`` is replaced.
     """
     with open(model_file, "rb") as file:
-        model = PieceModel.parse(file.read())
-    # The text of every token: a byte piece stands for its byte, and the mark for a blank.
-    shared = docs.sparkSession.sparkContext.broadcast([
-        b"" if kind == _CONTROL else " ⁇ ".encode() if kind == _UNKNOWN else bytes([int(p[3:5], 16)]) if kind == _BYTE
-        else p.replace(BLANK, " ").encode() for p, _, kind in model.pieces])
-    skip = model.dummy_prefix
-
-    def decode(batch: pa.Array) -> pa.Array:
-        pieces = shared.value
-        out = []
-        for packed in batch:
-            packed = packed.as_py()
-            if packed is None:
-                out.append(None)
-                continue
-            data = b"".join(map(pieces.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
-            out.append(data[skip and data[:1] == b" ":].decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = PieceDecoder(shared.value)
+        for batch in batches:
+            yield pa.array([None if ids is None else decoder(ids) for ids in (x.as_py() for x in batch)], pa.string())
 
+    decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return docs.withColumn(into, F.arrow_udf(decode, "string")(F.col(ids)))

@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.llm.fingerprint_groups import group_near_duplicates
 from orderflow.llm.language_mixture import detect_languages, fit_language_model
 from orderflow.llm.length_packing import pack_by_length
 from orderflow.llm.line_windows import drop_repeated_lines
-from orderflow.llm.piece_codec import decode_pieces, encode_pieces
+from orderflow.llm.one_bit_search import index_vectors, nearest
+from orderflow.llm.piece_codec import encode_pieces
 from orderflow.llm.secret_parts import find_secrets
 from orderflow.llm.shard_placement import place_in_shards, rendezvous_shard
-from orderflow.llm.shared import table
+from orderflow.llm.shared import cut_lineage, table
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,6 +84,17 @@ def document_pieces(spark: SparkSession, base_dir: str, model_file: str | None =
     """
     file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = encode_pieces(table(spark, base_dir, "documents").select("doc_id", "text"), file)
-    flat = encoded.select("doc_id", "text", "encoded.*")
-    return decode_pieces(flat, file).select(
-        "doc_id", "ids", "n_tokens", "parity", F.coalesce("text", F.lit("")).eqNullSafe(F.col("decoded")).alias("round_trip"))
+    return encoded.select("doc_id", "encoded.*")
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id among its near-duplicates."""
+    grouped = group_near_duplicates(table(spark, base_dir, "documents"), words=4, radius=4)
+    return grouped.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                          F.col("first.id").alias("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str, count: int = 20) -> DataFrame:
+    """The nearest embeddings of each twentieth one by inner product."""
+    indexed = cut_lineage(index_vectors(table(spark, base_dir, "embeddings").where("vec_id is not null")))
+    return nearest(indexed, indexed.where("id % 20 = 0"), count)
