@@ -11,11 +11,13 @@ from orderflow.llm.fingerprint_groups import group_near_duplicates
 from orderflow.llm.language_mixture import detect_languages, fit_language_model
 from orderflow.llm.length_packing import pack_by_length
 from orderflow.llm.line_windows import drop_repeated_lines
+from orderflow.llm.ngram_perplexity import judge_quality
 from orderflow.llm.one_bit_search import index_vectors, nearest
 from orderflow.llm.piece_codec import encode_pieces
 from orderflow.llm.secret_parts import find_secrets
 from orderflow.llm.shard_placement import place_in_shards, rendezvous_shard
 from orderflow.llm.shared import cut_lineage, table
+from orderflow.llm.surrogates import replace_personal_data
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,3 +100,15 @@ def nearest_embeddings(spark: SparkSession, base_dir: str, count: int = 20) -> D
     """The nearest embeddings of each twentieth one by inner product."""
     indexed = cut_lineage(index_vectors(table(spark, base_dir, "embeddings").where("vec_id is not null")))
     return nearest(indexed, indexed.where("id % 20 = 0"), count)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every document is kept by plain rules and by its language's perplexity band."""
+    judged = judge_quality(table(spark, base_dir, "documents"))
+    return judged.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "perplexity", "lower", "upper")
+
+
+def documents_with_surrogates(spark: SparkSession, base_dir: str, key: str = "replace this key by a secret one") -> DataFrame:
+    """Every document with its personal data replaced by surrogates under ``key``."""
+    return replace_personal_data(table(spark, base_dir, "documents"), key).select("doc_id", "text", "n_replaced")
