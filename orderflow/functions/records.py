@@ -124,8 +124,15 @@ def parse_text(df: DataFrame, text: Column, field_names=(), extra: tuple[Column,
     object), and each named field's kind is computed once per row. ``extra``
     columns are computed alongside the parse.
     """
-    parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    out = df.select("*", F.inline(F.array(F.struct(parsed.alias(JSON_COL), *extra))))
+    # The parser stops after one value. As the first item of a list that ends with
+    # the text's own hash, a text that goes on after its value shows.
+    mark = F.xxhash64(text)
+    listed = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))))
+    out = df.select("*", F.inline(F.array(F.struct(listed.alias("_listed"), mark.alias("_mark"), *extra))))
+    alone = (F.try_variant_get("_listed", F.lit("$[1]"), "bigint") == F.col("_mark")) & F.try_variant_get(
+        "_listed", F.lit("$[2]"), "variant").isNull()
+    parsed = F.when(alone, F.try_variant_get("_listed", F.lit("$[0]"), "variant"))
+    out = out.select("*", F.inline(F.array(F.struct(parsed.alias(JSON_COL))))).drop("_listed", "_mark")
     as_map = F.try_variant_get(F.col(JSON_COL), "$", "map<string,variant>")
     derived = [F.map_keys(as_map).alias(KEYS_COL), *field_kinds(field_names)]
     return out.select("*", F.inline(F.array(F.struct(*derived))))

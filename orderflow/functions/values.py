@@ -21,8 +21,9 @@ MONEY_TYPE = "decimal(18,2)"
 MONEY_PATTERN = r"^\$[0-9]+(\.[0-9]{1,2})?\z"
 
 # Zero or more unsigned ASCII-digit integers in brackets, comma separated,
-# with optional blanks around each element.
-ITEM_LIST_PATTERN = r"^\[( *[0-9]+ *(, *[0-9]+ *)*)?\]\z"
+# with optional blanks around each element. The quantifiers are possessive: they
+# never step back, so the match of a long list needs no deep stack.
+ITEM_LIST_PATTERN = r"^\[(?: *+[0-9]++ *+(?:, *+[0-9]++ *+)*+)?\]\z"
 
 # Customer and seller ids: two digits, three digits, four digits.
 ENTITY_ID_PATTERN = r"^[0-9]{2}-[0-9]{3}-[0-9]{4}\z"

@@ -37,9 +37,6 @@ def product_costs(products: DataFrame) -> DataFrame:
                            F.lit(True).alias("_known"))
 
 
-# Number of tasks over which rows without a lookup key are spread.
-NULL_SPREAD = 64
-
 # A list position and a product id packed into one bigint, so "first offending
 # item in list order" is a plain ``min`` that hash aggregation can combine.
 _POS_SHIFT = 4294967296
@@ -59,8 +56,9 @@ def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     One row per input row (an order or an order event). A repeated id counts
     each time; ``[]`` totals 0.00. Reasons, first applying: ``bad_list`` (the
     list does not parse), ``unknown_item`` (a listed id is no product key),
-    ``bad_cost`` (a listed product's cost is not valid money); ``item`` is the
-    first offending id in list order.
+    ``bad_cost`` (a listed product's cost is not valid money), ``total_overflow``
+    (the sum has over 16 digits before the point); ``item`` is the first
+    offending id in list order, if there is one.
 
     Plan: explode the lists, look every line up against the product table,
     then one hash aggregation per order, grouped by all order columns so no
@@ -72,7 +70,7 @@ def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     lines = orders.select(*cols, F.posexplode_outer(values.item_list(F.col("items_ordered"))).alias(
         "_pos", "_pid"))
     lines = lines.withColumn("_jkey", F.col("_pid").cast("string")).withColumn(
-        "_spread", F.when(F.col("_pid").isNull(), F.pmod(F.xxhash64(*cols), F.lit(NULL_SPREAD))).otherwise(0))
+        "_spread", F.when(F.col("_pid").isNull(), F.xxhash64(*cols)).otherwise(0))
     costs = product_costs(products).withColumn("_pspread", F.lit(0).cast("bigint"))
     joined = lookup_join(lines, costs, (F.col("_jkey") == F.col("_pkey")) & (F.col("_spread") == F.col("_pspread")),
                          "left")
@@ -86,11 +84,12 @@ def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     ok_list = values.item_list_ok(F.col("items_ordered"))
     reason = (F.when(~ok_list, F.lit("bad_list"))
               .when(F.col("_unknown").isNotNull(), F.lit("unknown_item"))
-              .when(F.col("_bad_cost").isNotNull(), F.lit("bad_cost")))
+              .when(F.col("_bad_cost").isNotNull(), F.lit("bad_cost"))
+              .when(F.col("_sum").isNotNull() & F.col("_sum").try_cast(values.MONEY_TYPE).isNull(), F.lit("total_overflow")))
     item = (F.when(~ok_list, F.lit(None).cast("int"))
             .when(F.col("_unknown").isNotNull(), _unpacked_id(F.col("_unknown")))
             .when(F.col("_bad_cost").isNotNull(), _unpacked_id(F.col("_bad_cost"))))
-    total = F.when(reason.isNull(), F.coalesce(F.col("_sum"), F.lit(0)).cast(values.MONEY_TYPE))
+    total = F.when(reason.isNull(), F.coalesce(F.col("_sum"), F.lit(0)).try_cast(values.MONEY_TYPE))
     return agg.select(*cols, reason.alias("reason"), item.alias("item"), total.alias("total"))
 
 

@@ -19,7 +19,7 @@ MILLIS_PER_DAY = 86400000
 
 def customer_spend(totals: DataFrame) -> DataFrame:
     return totals.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total").cast(values.MONEY_TYPE).alias("spend"))
+        F.count(F.lit(1)).alias("orders"), F.sum("total").try_cast(values.MONEY_TYPE).alias("spend"))
 
 
 def seller_revenue(orders: DataFrame, totals: DataFrame, products: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def seller_revenue(orders: DataFrame, totals: DataFrame, products: DataFrame) ->
     joined = lookup_join(lines, prod, F.col("product_id").cast("string") == F.col("_pkey"))
     return joined.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("items"), F.count_distinct("key").alias("orders"),
-        F.sum("_cost").cast(values.MONEY_TYPE).alias("revenue"))
+        F.sum("_cost").try_cast(values.MONEY_TYPE).alias("revenue"))
 
 
 def product_demand(lines: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def daily_order_revenue(totals: DataFrame) -> DataFrame:
     ts = values.parse_epoch_ms(F.col("create_time"))
     day = F.date_from_unix_date(F.floor(F.unix_millis(ts) / F.lit(MILLIS_PER_DAY)).cast("int"))
     return totals.filter(ts.isNotNull()).groupBy(day.alias("day")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total").cast(values.MONEY_TYPE).alias("revenue"))
+        F.count(F.lit(1)).alias("orders"), F.sum("total").try_cast(values.MONEY_TYPE).alias("revenue"))
 
 
 def order_total_percentiles(totals: DataFrame, accuracy: int = 100000) -> DataFrame:

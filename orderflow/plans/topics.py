@@ -34,9 +34,14 @@ def log_all_topics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_customer_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The customers topic read from the earliest offset as typed records."""
+    """The customers topic read from the earliest offset as typed records, one log line each.
+
+    The lines are written as text under a new run folder.
+    """
     t = Tables(spark, base_dir)
-    return consume.typed_records(t.log("customers"), t.registry, "customers")
+    records = consume.typed_records(t.log("customers"), t.registry, "customers")
+    log_sink.write_text_log(records.select(F.to_json(F.struct("*")).alias("line")), f"{run_dir(spark, 'customer-log')}/text")
+    return records
 
 
 def replay_topic(spark: SparkSession, base_dir: str, topic: str = "orders",

@@ -30,19 +30,6 @@ MERCHANT_TABLES = {
 }
 
 
-# Registries already read, by session and folder: a registry has a handful of
-# rows and is read by every job on the folder.
-_REGISTRIES: dict[tuple[int, str], Registry] = {}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 class Tables:
     """Lazy access to the tables of one folder."""
 
@@ -57,22 +44,12 @@ class Tables:
         return self.spark.read.parquet(self.path(name))
 
     def log(self, topic: str) -> DataFrame:
-        """A topic log, spread over all cores when its files give fewer scan tasks.
-
-        Record checks parse every JSON body, so a log stored as a few large
-        row groups would otherwise be parsed by a few tasks. Large logs
-        already scan as many tasks and are left as they are.
-        """
-        log = self.spark.read.schema(ENVELOPE_DDL).parquet(self.path(LOG_TABLES[topic]))
-        return spread(log)
+        return self.spark.read.schema(ENVELOPE_DDL).parquet(self.path(LOG_TABLES[topic]))
 
     def merchant(self, entity: str) -> DataFrame:
         return self.table(MERCHANT_TABLES[entity])
 
     @cached_property
     def registry(self) -> Registry:
-        """The folder's schema registry, read once per session and folder."""
-        key = (id(self.spark), self.base_dir)
-        if key not in _REGISTRIES:
-            _REGISTRIES[key] = load_registry(self.table("schema_subjects"))
-        return _REGISTRIES[key]
+        """The folder's schema registry, read once for each ``Tables``."""
+        return load_registry(self.table("schema_subjects"))

@@ -9,17 +9,11 @@ from orderflow.operators import changelog, pricing
 from orderflow.sources.tables import Tables
 from orderflow.sources.topics import ENVELOPE_DDL
 
-# Made-up sample catalogue, in publishing order: the second record reuses key 1000000.
+# Made-up sample catalogue, in publishing order: the third record reuses key 1000000.
 PRODUCTS = [
-    ("1000000", 1000000, "$100.00"), ("1000000", 2000000, "$3.99"), ("3000000", 3000000, "$1200.00"),
-    ("4000000", 4000000, "$4.95"), ("5000000", 5000000, "$15.90"), ("6000000", 6000000, "$2.89"),
-    ("7000000", 7000000, "$1.00"), ("7000001", 7000001, "$1.00"),
-]
-ORDERS = [
-    (1000000, "[1000000]"), (2000000, "[1000000, 2000000]"), (3000000, "[1000000, 2000000, 3000000]"),
-    (4000000, "[2000000]"), (5000000, "[3000000, 4000000]"), (6000000, "[3000000, 4000000, 5000000]"),
-    (7000000, "[1000000]"), (7000999, "[1000000]"),
+    ("310", 310, "$12.25"), ("1000000", 1000000, "$8.40"), ("1000000", 455, "$0.75"), ("78", 78, "$230.00"), ("912", 912, "$19.99"),
 ]
+ORDERS = [(21, "[1000000]"), (22, "[310, 78]"), (23, "[455]"), (24, "[912, 455, 310]"), (25, "[78, 78, 1000000]")]
 
 
 def _log(spark, topic, schema_id, records):
@@ -48,35 +42,43 @@ def _prices(df):
 
 def test_fixed_key_gives_every_order_the_last_value_of_that_key(tables):
     orders, by_key, _ = tables
-    assert _prices(pricing.price_by_fixed_product(orders, by_key)) == {str(i): "$3.99" for i, _ in ORDERS}
+    assert _prices(pricing.price_by_fixed_product(orders, by_key)) == {str(i): "$0.75" for i, _ in ORDERS}
 
 
 def test_single_item_lookup(tables):
     orders, by_key, by_id = tables
-    assert _prices(pricing.price_single_item(orders, by_key)) == {
-        "1000000": "$3.99", "7000000": "$3.99", "7000999": "$3.99"}
-    assert _prices(pricing.price_single_item(orders, by_id)) == {
-        "1000000": "$100.00", "4000000": "$3.99", "7000000": "$100.00", "7000999": "$100.00"}
+    assert _prices(pricing.price_single_item(orders, by_key)) == {"21": "$0.75"}
+    assert _prices(pricing.price_single_item(orders, by_id)) == {"21": "$8.40", "23": "$0.75"}
 
 
 def test_totals_by_message_key_and_by_id(tables):
     orders, by_key, by_id = tables
-    assert _prices(pricing.order_totals(orders, by_key)) == {
-        "1000000": "$3.99", "5000000": "$1204.95", "6000000": "$1220.85", "7000000": "$3.99",
-        "7000999": "$3.99"}
+    assert _prices(pricing.order_totals(orders, by_key)) == {"21": "$0.75", "22": "$242.25", "25": "$460.75"}
     assert _prices(pricing.order_totals(orders, by_id)) == {
-        "1000000": "$100.00", "2000000": "$103.99", "3000000": "$1303.99", "4000000": "$3.99",
-        "5000000": "$1204.95", "6000000": "$1220.85", "7000000": "$100.00", "7000999": "$100.00"}
+        "21": "$8.40", "22": "$242.25", "23": "$0.75", "24": "$32.99", "25": "$468.40"}
     unpriced = {r["key"]: (r["reason"], r["item"]) for r in pricing.unpriced_orders(orders, by_key).collect()}
-    assert unpriced == {"2000000": ("unknown_item", 2000000), "3000000": ("unknown_item", 2000000),
-                        "4000000": ("unknown_item", 2000000)}
+    assert unpriced == {"23": ("unknown_item", 455), "24": ("unknown_item", 455)}
+
+
+def test_a_very_long_order_is_expanded_and_priced(spark, tables):
+    _, by_key, _ = tables
+    long = spark.createDataFrame([("a", "[" + ", ".join(["310"] * 100_000) + "]")], "key string, items_ordered string")
+    assert pricing.order_lines(long).count() == 100_000
+    assert str(pricing.price_orders(long, by_key).first()["total"]) == "1225000.00"
+
+
+def test_a_total_beyond_the_money_type_is_unpriced(spark):
+    dear = spark.createDataFrame([("1", "$9999999999999999.99"), ("2", "$9999999999999999.99")], "key string, product_cost string")
+    order = spark.createDataFrame([("a", "[1, 2]"), ("b", "[1]")], "key string, items_ordered string")
+    got = {r["key"]: (r["reason"], r["item"]) for r in pricing.price_orders(order, dear).collect()}
+    assert got == {"a": ("total_overflow", None), "b": (None, None)}
 
 
 def test_empty_list_and_repeats(spark, tables):
     _, by_key, _ = tables
-    extra = spark.createDataFrame([("a", "[]"), ("b", "[7000000, 7000000]"), ("c", "[1, x]"), ("d", "[7000000,null]")],
+    extra = spark.createDataFrame([("a", "[]"), ("b", "[912, 912]"), ("c", "[1, x]"), ("d", "[912,null]")],
                                   "key string, items_ordered string")
     priced = {r["key"]: (r["reason"], r["total"]) for r in pricing.price_orders(extra, by_key).collect()}
     assert priced["a"] == (None, pytest.approx(0))
-    assert str(priced["b"][1]) == "2.00"
+    assert str(priced["b"][1]) == "39.98"
     assert priced["c"][0] == "bad_list" and priced["d"][0] == "bad_list"

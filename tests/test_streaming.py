@@ -143,3 +143,14 @@ def test_unpriced_events_complement_priced_events(spark, small_dir):
     events = {(r["partition"], r["offset"]) for r, _ in model.valid_records(small_dir, "orders")}
     assert not priced & unpriced
     assert priced | unpriced == events
+
+
+def test_a_folder_named_like_a_file_streams_from_any_address(spark, small_dir, tmp_path):
+    records = spark.read.parquet(f"{small_dir}/order_log.parquet")
+    folder = tmp_path / "order_log.parquet"
+    records.repartition(3).write.parquet(str(folder))
+    for number, address in enumerate([str(folder), f"file://{folder}", f"{small_dir}/order_log.parquet"]):
+        query = (topic_stream(spark, address).writeStream.format("memory").queryName(f"streamed_{number}")
+                 .option("checkpointLocation", str(tmp_path / f"checkpoint{number}")).trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table(f"streamed_{number}").count() == records.count()
