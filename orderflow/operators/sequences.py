@@ -16,7 +16,7 @@ from orderflow.storage import run_dir
 
 # Offsets per chunk and microseconds per chunk for time-ordered keys.
 DEFAULT_OFFSET_CHUNK = 1 << 20
-DEFAULT_TIME_CHUNK_US = 3600 * 1000 * 1000
+DEFAULT_TIME_CHUNK_US = 60 * 1000 * 1000
 
 
 def log_order_columns(df: DataFrame, keys: list[str], offset_chunk: int = DEFAULT_OFFSET_CHUNK,
@@ -43,6 +43,8 @@ def previous_value(df: DataFrame, keys: list[str], value: str, out: str) -> Data
     the last value of the key's previous chunk from a small per-chunk table.
     """
     chunk_keys = keys + ["_chunk"]
+    # Rows that a join left partitioned by key alone would satisfy the window as they are.
+    df = df.repartition(*chunk_keys)
     within = Window.partitionBy(*chunk_keys).orderBy("_ord")
     last = df.groupBy(*chunk_keys).agg(F.max_by(F.col(value), F.col("_ord")).alias("_last"))
     carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk"))).select(
@@ -83,10 +85,8 @@ def dense_positions(df: DataFrame, group: list[str], order: list[str], out: str
     """
     keys = group + order
     spark = df.sparkSession
-    # The shuffle-partition setting, capped at two tasks per core of the cluster.
-    n = tasks or min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                     2 * spark.sparkContext.defaultParallelism)
-    numbered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn(
+    ranges = df.repartitionByRange(tasks, *keys) if tasks else df.repartitionByRange(*keys)
+    numbered = ranges.sortWithinPartitions(*keys).withColumn(
         "_rid", F.monotonically_increasing_id())
     path = run_dir(spark, "positions")
     numbered.write.parquet(path)
