@@ -193,6 +193,16 @@ def valid_records(base, topic):
     return out
 
 
+def usable_partitions(base, topic):
+    """Per key, the partitions that hold its valid records and tombstones."""
+    reg = registry(base)
+    parts = defaultdict(set)
+    for r in distinct_log(base, topic):
+        if r["value"] is None or check(r, reg)[0] is None:
+            parts[r["key"]].add(r["partition"])
+    return parts
+
+
 def in_log_order(recs):
     """Group (record, fields) pairs by key and sort each key's records in log order."""
     by_key = defaultdict(list)

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from orderflow.plans import current, streams
 from orderflow.sources.tables import Tables
 from orderflow.sources.topics import ENVELOPE_DDL
-from orderflow.streaming import pricing, tables
+from orderflow.streaming import pricing, records, tables
 from orderflow.streaming.sources import topic_stream
 from tests import model
 
@@ -154,3 +154,87 @@ def test_a_folder_named_like_a_file_streams_from_any_address(spark, small_dir, t
                  .option("checkpointLocation", str(tmp_path / f"checkpoint{number}")).trigger(availableNow=True).start())
         query.awaitTermination()
         assert spark.table(f"streamed_{number}").count() == records.count()
+
+
+def test_records_delivered_again_in_a_later_file_add_nothing(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    log = t.log("orders").dropDuplicates(["partition", "offset"])
+    staged, out, cp = (str(tmp_path / n) for n in ("orders", "out", "cp"))
+    snapshot = streams.product_snapshot(t)
+
+    def run():
+        pricing.start_pricing(topic_stream(spark, staged), lambda: snapshot, t.registry, out, cp).awaitTermination()
+        records.start_decode(topic_stream(spark, staged), t.registry, f"{out}-decoded", f"{out}-rejects",
+                             f"{cp}-decode").awaitTermination()
+        return [spark.read.parquet(p).count() for p in (out, pricing.topic_path(out), f"{out}-decoded", f"{out}-rejects")]
+
+    log.filter("offset % 3 > 0").write.parquet(staged)
+    first = run()
+    log.filter("offset % 3 > 1").write.mode("append").parquet(staged)
+    assert run() == first
+    log.write.mode("append").parquet(staged)
+    whole = run()
+    assert whole[0] == whole[1] == streams.price_orders_by_total(spark, small_dir).count() > first[0]
+    assert whole[2] + whole[3] == log.count()
+
+
+def test_priced_orders_form_a_topic_like_the_others(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    log = t.log("orders")
+    staged, out, cp = (str(tmp_path / n) for n in ("orders", "out", "cp"))
+    snapshot = streams.product_snapshot(t)
+    # Two runs, so that the second one's offsets go on from the first one's.
+    for share in (0, 1):
+        log.filter(f"offset % 2 = {share}").write.mode("append").parquet(staged)
+        pricing.start_pricing(topic_stream(spark, staged), lambda: snapshot, t.registry, out, cp).awaitTermination()
+    query = (topic_stream(spark, pricing.topic_path(out)).writeStream.format("memory").queryName("priced_orders_read")
+             .option("checkpointLocation", str(tmp_path / "read")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    rows = spark.table("priced_orders_read").collect()
+    offsets, homes = {}, {}
+    for r in rows:
+        offsets.setdefault(r["partition"], []).append(r["offset"])
+        homes.setdefault(r["key"], set()).add(r["partition"])
+    assert all(sorted(found) == list(range(len(found))) for found in offsets.values())
+    assert all(len(found) == 1 for found in homes.values())
+    schema_id = t.registry.latest("priced_orders").schema_id
+    assert {bytes(r["value"][:5]) for r in rows} == {bytes([0]) + schema_id.to_bytes(4, "big")}
+    bodies = Counter((r["key"], json.loads(r["value"][5:])["price"]) for r in rows)
+    assert bodies == Counter((r["key"], r["price"]) for r in streams.price_orders_by_total(spark, small_dir).collect())
+
+
+def test_topic_records_of_a_key_keep_the_order_of_their_events(spark, table_dir):
+    rows = streams.priced_orders_topic(spark, table_dir).collect()
+    times, parts = {}, model.usable_partitions(table_dir, "orders")
+    for r in sorted(rows, key=lambda r: r["offset"]):
+        time = 0 if len(parts[r["key"]]) == 1 else r["timestamp"].timestamp()
+        times.setdefault(r["key"], []).append((time, r["source_partition"], r["source_offset"]))
+    assert rows and all(found == sorted(found) for found in times.values())
+
+
+def test_orders_take_new_prices_while_both_streams_run(spark, small_dir, tmp_path):
+    reg = Tables(spark, small_dir).registry
+    products = _Log(spark, str(tmp_path / "products"), "products", reg.latest("products").schema_id)
+    orders = _Log(spark, str(tmp_path / "orders"), "orders", reg.latest("orders").schema_id)
+    table_dir, out = str(tmp_path / "table"), str(tmp_path / "priced")
+    ddl = "key string, " + reg.latest("products").ddl() + ", updated_at timestamp"
+    products.append([("1", {"id": 1, "product_cost": "$2.00"}), ("2", {"id": 2, "product_cost": "$9.00"})])
+    orders.append([("10", {"id": 10, "items_ordered": "[1, 2]", "create_time": "1"})])
+    upkeep = tables.start_maintenance(topic_stream(spark, products.path), reg, "products", table_dir,
+                                      str(tmp_path / "pcp"), available_now=False)
+    upkeep.processAllAvailable()
+    live = pricing.start_pricing(topic_stream(spark, orders.path), lambda: tables.read_table(spark, table_dir, ddl),
+                                 reg, out, str(tmp_path / "ocp"), available_now=False)
+    try:
+        live.processAllAvailable()
+        products.append([("1", {"id": 1, "product_cost": "$3.00"})])
+        upkeep.processAllAvailable()
+        orders.append([("11", {"id": 11, "items_ordered": "[1, 2]", "create_time": "2"})])
+        live.processAllAvailable()
+    finally:
+        live.stop()
+        upkeep.stop()
+    assert sorted(_priced(spark, out)) == [("10", "$11.00"), ("11", "$12.00")]
+    # The second product file changed one key, so it rewrote that key's bucket alone.
+    versions = Counter(tables.bucket_versions(spark, table_dir).values())
+    assert len(versions) == 2 and min(versions.values()) == 1
