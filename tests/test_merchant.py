@@ -121,3 +121,44 @@ def test_change_publishing_resumes_from_stored_marks(spark, small_dir, tmp_path)
     assert set(keys) == whole
     assert first and second
     assert third == []
+
+
+def test_marks_compare_ids_as_their_table_does(spark, small_dir, tmp_path):
+    # Made-up merchant rows: whole numbers of different lengths, and text ids made of digits.
+    stamp = dt.datetime(2025, 1, 1)
+    source, state = tmp_path / "tables", str(tmp_path / "state")
+    empty = {e: Tables(spark, small_dir).merchant(e).filter("false") for e in jobs.ENTITIES}
+    Tables(spark, small_dir).table("schema_subjects").write.parquet(str(source / "schema_subjects.parquet"))
+    seen = []
+    for number in (9, 10, 11):
+        for entity, rows in empty.items():
+            ids = [n for n in (9, 10, 11) if n <= number] if entity == "products" else []
+            ids = [str(n) for n in (10, 11, 12) if n <= number + 1] if entity == "customers" else ids
+            added = spark.createDataFrame([(i, stamp) for i in ids], f"id {rows.schema['id'].dataType.simpleString()}, "
+                                          "updated_at timestamp_ntz")
+            rows.unionByName(added, allowMissingColumns=True).write.mode("overwrite").parquet(
+                str(source / f"merchant_{entity}.parquet"))
+        seen.append(sorted((r["topic"], r["key"]) for r in
+                           jobs.publish_merchant_changes(spark, str(source), state_dir=state).collect()))
+    assert seen == [[("customers", str(n + 1)), ("products", str(n))] for n in (9, 10, 11)]
+    topic = spark.read.parquet(f"{state}/topics/products").collect()
+    assert sorted(r["key"] for r in topic) == ["10", "11", "9"]
+    by_partition = {}
+    for r in topic:
+        by_partition.setdefault(r["partition"], []).append(r["offset"])
+    assert all(sorted(found) == list(range(len(found))) for found in by_partition.values())
+
+
+def test_every_merchant_order_is_priced_quarantined_or_rejected(spark, table_dir):
+    rows = {str(r["id"]): r for r in model.rows(table_dir, "merchant_orders")}
+    costs = {str(r["id"]): model.parse_money(r["product_cost"] if r["product_cost"] is not None else "$0.00")
+             for r in model.rows(table_dir, "merchant_products") if abs(r["id"]) < 2**31}
+    want = {}
+    for key, r in rows.items():
+        items = model.parse_list("[]" if r["items_ordered"] is None else r["items_ordered"])
+        if r["create_time"] is None or abs(r["id"]) >= 2**31 or items is None:
+            continue
+        found = [costs.get(str(i)) for i in items]
+        if None not in found:
+            want[key] = "$" + str(sum(found, model.Decimal("0.00")))
+    assert {r["key"]: r["price"] for r in jobs.price_merchant_orders(spark, table_dir).collect()} == want
