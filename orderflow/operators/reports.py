@@ -115,3 +115,21 @@ def stale_products(products: DataFrame, log: DataFrame, max_age_days: int = 30)
     days = (age_ms / F.lit(MILLIS_PER_DAY)).cast("double")
     return aged.filter(age_ms > F.lit(int(max_age_days) * MILLIS_PER_DAY).cast("bigint")).select(
         "seller_id", "key", "product_name", "updated_at", F.round(days, 3).alias("age_days"))
+
+
+def stock_shortfalls(orders: DataFrame, products: DataFrame, waiting: tuple[str, ...] = ("SUBMITTED", "PROCESSED")
+                     ) -> DataFrame:
+    """Products whose stock is below what orders in a ``waiting`` status list.
+
+    Items are counted per order first, so that a product in a large share of
+    the orders is combined before its rows meet.
+    """
+    lines = order_lines(orders.filter(F.col("order_status").isin(*waiting)))
+    per_order = lines.groupBy("product_id", "key").agg(F.count(F.lit(1)).alias("_listed"))
+    needs = per_order.groupBy("product_id").agg(F.sum("_listed").alias("needed"), F.count(F.lit(1)).alias("orders"))
+    stock = products.select(F.col("key").alias("_pkey"), "product_name", "seller_id",
+                            F.col("product_quantity").alias("stock"))
+    short = lookup_join(needs, stock, F.col("product_id").cast("string") == F.col("_pkey")).filter(
+        F.col("needed") > F.col("stock"))
+    return short.select("product_id", "product_name", "seller_id", "stock", "needed", "orders",
+                        (F.col("needed") - F.col("stock")).alias("missing"))

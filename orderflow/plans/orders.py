@@ -74,6 +74,12 @@ def stale_products(spark: SparkSession, base_dir: str, max_age_days: int = 30) -
     return reports.stale_products(latest(t, "products"), t.log("products"), max_age_days)
 
 
+def stock_shortfalls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose stock cannot cover the current orders not yet sent out."""
+    t = Tables(spark, base_dir)
+    return reports.stock_shortfalls(latest(t, "orders"), latest(t, "products"))
+
+
 # Equivalent SQL (DuckDB) over the tables registered as views under their names.
 ORDER_STATUS_COUNTS_SQL = f"""
     SELECT order_status, count(*) AS orders FROM ({LATEST_ORDERS_SQL}) GROUP BY order_status
@@ -128,6 +134,18 @@ SELLER_REVENUE_SQL = f"""
     GROUP BY p.seller_id
 """
 
+STOCK_SHORTFALLS_SQL = f"""
+    WITH products AS ({LATEST_PRODUCTS_SQL}), lines AS ({ORDER_LINES_SQL}),
+    waiting AS (SELECT key FROM ({LATEST_ORDERS_SQL}) WHERE order_status IN ('SUBMITTED', 'PROCESSED')),
+    needs AS (
+        SELECT product_id, count(*) AS needed, count(DISTINCT l.key) AS orders
+        FROM lines l JOIN waiting w ON w.key = l.key GROUP BY product_id)
+    SELECT n.product_id, p.product_name, p.seller_id, p.product_quantity AS stock, n.needed, n.orders,
+           n.needed - p.product_quantity AS missing
+    FROM needs n JOIN products p ON p.key = CAST(n.product_id AS VARCHAR)
+    WHERE n.needed > p.product_quantity
+"""
+
 STALE_PRODUCTS_SQL = f"""
     WITH products AS ({LATEST_PRODUCTS_SQL}),
     newest AS (SELECT max("timestamp") AS now FROM product_log),
