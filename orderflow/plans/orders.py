@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderflow.operators import pricing, reports
+from orderflow.functions import records as rec
+from orderflow.operators import changelog, drift, pricing, reports, sequences
 from orderflow.plans.current import (LATEST_CUSTOMERS_SQL, LATEST_ORDERS_SQL, LATEST_PRODUCTS_SQL,
                                      LATEST_SELLERS_SQL, ORDER_LINES_SQL, ORDER_TOTALS_SQL, latest)
 from orderflow.sources.tables import Tables
+from orderflow.sources.topics import RECORD_ID, distinct_records
+from orderflow.storage import run_dir
 
 
 def _totals(t: Tables) -> DataFrame:
@@ -74,6 +78,22 @@ def stale_products(spark: SparkSession, base_dir: str, max_age_days: int = 30) -
     return reports.stale_products(latest(t, "products"), t.log("products"), max_age_days)
 
 
+def priced_order_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Re-sent orders whose total moved although their items did not, as product prices changed."""
+    t = Tables(spark, base_dir)
+    ordered = {}
+    for topic, fields in (("orders", ["customer_id", "items_ordered"]), ("products", ["product_cost"])):
+        decoded = changelog.usable_records(t.log(topic), t.registry, topic).select(
+            *RECORD_ID, "timestamp", "key", F.col("value").isNull().alias("tombstone"),
+            *rec.decoded_fields(t.registry.latest(topic))).select(
+            *RECORD_ID, "timestamp", "key", "tombstone", *fields)
+        # Checked once and stored: the ordered scans read their input several times.
+        path = run_dir(spark, f"drift-{topic}")
+        distinct_records(decoded).write.parquet(path)
+        ordered[topic] = sequences.log_order_columns(spark.read.parquet(path), ["key"])
+    return drift.order_drift(drift.totals_at_event_time(ordered["orders"], ordered["products"]))
+
+
 def stock_shortfalls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products whose stock cannot cover the current orders not yet sent out."""
     t = Tables(spark, base_dir)

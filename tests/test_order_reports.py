@@ -104,3 +104,35 @@ def test_stale_products_match_model(spark, table_dir):
             if (newest - row["updated_at"]).total_seconds() * 1000 > 30 * 86400000}
     got = {r["key"] for r in orders.stale_products(spark, table_dir).collect()}
     assert got == want
+
+
+def test_drift_compares_totals_at_the_costs_of_each_event(spark, table_dir):
+    def usable(topic):
+        reg = model.registry(table_dir)
+        fields = next(f for s, f in reg.values() if s == topic + "-value")
+        checked = ((r, *model.check(r, reg)) for r in model.distinct_log(table_dir, topic))
+        return model.in_log_order([(r, None if r["value"] is None else model.with_defaults(obj, fields))
+                                   for r, reason, obj in checked if r["value"] is None or reason is None])
+
+    products = usable("products")
+
+    def total(items, at):
+        costs = []
+        for item in items:
+            known = [obj for r, obj in products.get(str(item), []) if r["timestamp"] <= at]
+            costs.append(model.parse_money(known[-1]["product_cost"]) if known and known[-1] else None)
+        return None if None in costs else sum(costs, model.Decimal("0.00"))
+
+    want = set()
+    for key, events in usable("orders").items():
+        before = None
+        for r, obj in events:
+            items = None if obj is None else model.parse_list(obj["items_ordered"])
+            bill = None if items is None else total(items, r["timestamp"])
+            if bill is None:
+                continue
+            if before and before[0] == sorted(items) and before[1] != bill:
+                want.add((r["partition"], r["offset"], key, obj["customer_id"], before[1], bill, bill - before[1]))
+            before = (sorted(items), bill)
+    got = [tuple(r) for r in orders.priced_order_drift(spark, table_dir).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
