@@ -1,7 +1,7 @@
 import datetime as dt
 import json
 
-from orderflow.operators import merchant
+from orderflow.operators import changelog, merchant
 from orderflow.plans import merchant as jobs
 from orderflow.sources import database
 from orderflow.sources.tables import Tables
@@ -162,3 +162,26 @@ def test_every_merchant_order_is_priced_quarantined_or_rejected(spark, table_dir
         if None not in found:
             want[key] = "$" + str(sum(found, model.Decimal("0.00")))
     assert {r["key"]: r["price"] for r in jobs.price_merchant_orders(spark, table_dir).collect()} == want
+
+
+def test_synced_topics_equal_the_database(spark, table_dir, tmp_path):
+    t, appended = Tables(spark, table_dir), str(tmp_path / "appended")
+    records = jobs.sync_merchant_to_topics(spark, table_dir, appended=appended).collect()
+    assert {r["action"] for r in records} <= {"insert", "update", "delete"} and records
+    assert all((r["body"] is None) == (r["action"] == "delete") for r in records)
+    assert jobs.sync_merchant_to_topics(spark, table_dir, appended=appended).count() == 0
+    for entity in jobs.ENTITIES:
+        log = t.log(entity)
+        ends = {r[0]: r[1] for r in log.groupBy("partition").agg({"offset": "max"}).collect()}
+        added = {}
+        for r in records:
+            if r["topic"] == entity:
+                added.setdefault(r["partition"], []).append(r["offset"])
+        for partition, offsets in added.items():
+            start = ends.get(partition, -1) + 1
+            assert sorted(offsets) == list(range(start, start + len(offsets)))
+        fields = t.registry.latest(entity).field_names
+        published, rejected = merchant.snapshot_events(t.merchant(entity), t.registry.latest(entity), entity)
+        now = changelog.latest_entities(log.unionByName(spark.read.parquet(f"{appended}/{entity}")), t.registry, entity)
+        left = {r["key"] for r in merchant.reconcile(published, now, fields, entity).collect()}
+        assert left <= {r["key"] for r in rejected.collect()}
