@@ -3,9 +3,10 @@
 A surrogate follows from a secret key and the value that it replaces, so that
 one person stays one person in the whole corpus and in later runs. It keeps
 what readers and models rely on: punctuation, lengths, country prefixes, the
-script of a name and the gender that its title tells. All values of the corpus
-are checked against each other: no two get the same surrogate, and none gets a
-value that really occurs.
+script of a name and the gender that its title tells. Names are replaced word
+by word, so that "Mr. Lee" and "Mrs. Ann Lee" still share a surname. All values
+of the corpus are checked against each other: no two get the same surrogate,
+and none gets a value that really occurs.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ PATTERNS = {
     "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_FEMALE}|{_MALE})\.?\x20)\p{{Lu}}\p{{L}}++(?:[ -]\p{{Lu}}\p{{L}}++){{0,2}}",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+_DRAWS_A_LENGTH = 4
 
 # Syllables of made-up names by script: consonants, vowels, and endings for women and men.
 _SCRIPTS = [
@@ -61,33 +63,34 @@ def _same_form(value: Column, draw: _Draw) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
-def _made_up_name(value: Column, gender: Column, key: str, attempt: Column) -> Column:
-    """A name of as many words; equal words of names become equal words."""
+def _made_up_word(old: Column, gender: Column, key: str, attempt: int) -> Column:
+    """A word for a name, in the script of the old one; later attempts make longer words."""
+    draw = _Draw(F.sha2(F.concat_ws("\0", F.lit(key), old, F.lit(attempt)), 256))
+    made = F.lit(None).cast("string")
+    for script, consonants, vowels, woman, man in reversed(_SCRIPTS):
+        syllables = [part for k in range(3 + attempt // _DRAWS_A_LENGTH) for part in (
+            F.lit(consonants).substr(draw.below(len(consonants), F.lit(2 * k)) + 1, F.lit(1)),
+            F.lit(vowels).substr(draw.below(len(vowels), F.lit(2 * k + 1)) + 1, F.lit(1)))]
+        ending = F.when(gender == "female", F.lit(woman)).when(gender == "male", F.lit(man)).otherwise("")
+        made = F.when(old.rlike(script or "."), F.initcap(F.concat(*syllables, ending))).otherwise(made)
+    return made
 
-    def word(old: Column, place: Column) -> Column:
-        draw = _Draw(F.sha2(F.concat_ws("\0", F.lit(key), old, attempt), 256))
-        made = F.lit(None).cast("string")
-        for script, consonants, vowels, woman, man in reversed(_SCRIPTS):
-            syllables = F.concat(*[part for k in range(3) for part in (
-                F.substring(F.lit(consonants), 1, len(consonants)).substr(draw.below(len(consonants), F.lit(2 * k)) + 1, F.lit(1)),
-                F.lit(vowels).substr(draw.below(len(vowels), F.lit(2 * k + 1)) + 1, F.lit(1)))])
-            ending = F.when(place > 0, F.lit("")).when(gender == "female", F.lit(woman)).when(gender == "male", F.lit(man)).otherwise("")
-            made = F.when(old.rlike(script or "."), F.initcap(F.concat(syllables, ending))).otherwise(made)
-        return made
 
-    return F.array_join(F.transform(F.split(value, "[ -]"), word), " ")
+def surrogate(kind: Column, value: Column, gender: Column, key: str, attempt: int) -> Column:
+    """The surrogate of a value, or of one word of a name, at the given attempt.
 
-
-def surrogate(kind: Column, value: Column, gender: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of a value at the given attempt."""
-    draw = _Draw(F.sha2(F.concat_ws("\0", F.lit(key), kind, value, attempt), 256))
+    Short forms may run out of free values in a large corpus, so that every
+    few attempts the form grows by one character.
+    """
+    draw = _Draw(F.sha2(F.concat_ws("\0", F.lit(key), kind, value, F.lit(attempt)), 256))
+    longer = attempt // _DRAWS_A_LENGTH
     prefix = F.regexp_extract(value, r"^(?:\+\d{1,3}(?!\d)|[A-Z]{2}(?=\d))?", 0)  # country codes
-    rest = value.substr(F.length(prefix) + 1, F.length(value))
+    rest = F.concat(value.substr(F.length(prefix) + 1, F.length(value)), F.lit("0" * longer))
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (draw.below(254, i) + 1).cast("string")), ".")
     # No mail is ever delivered under the reserved ending.
-    email = F.concat(_same_form(F.regexp_replace(value, r"\.[A-Za-z]+$", ""), draw), F.lit(".example"))
+    email = F.concat(_same_form(F.concat(F.lit("a" * longer), F.regexp_replace(value, r"\.[A-Za-z]+$", "")), draw), F.lit(".example"))
     return (F.when(kind == "email", email).when(kind == "address", octets)
-            .when(kind == "name", _made_up_name(value, gender, key, attempt))
+            .when(kind == "name", _made_up_word(value, gender, key, attempt))
             .otherwise(F.concat(prefix, _same_form(rest, draw))))
 
 
@@ -101,7 +104,7 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     settled = None
     attempt = 0
     while True:
-        drawn = open_.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), F.col("gender"), key, F.lit(attempt)))
+        drawn = open_.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), F.col("gender"), key, attempt))
         taken = values.select("kind", F.col("value").alias("surrogate"))
         if settled is not None:
             taken = taken.unionByName(settled.select("kind", "surrogate"))
@@ -129,11 +132,22 @@ def replace_personal_data(docs: DataFrame, key: str, id: str = "doc_id", text: s
                            F.transform(F.split(F.col(text), _ANY, -1), lambda x: F.right(x, F.lit(12))).alias("before"))
     found = docs.where(F.col(text).rlike(_ANY)).select(
         F.col(id).alias("_id"), text_hash(text).alias("_hash"), F.posexplode(matches).alias("i", "m"))
-    hits = cut_lineage(found.where(value.isNotNull()).select("_id", "_hash", "i", value.alias("value"), kind.alias("kind"), gender.alias("gender"))
-                       .distinct())
-    surrogates = assign_surrogates(hits.groupBy("kind", "value").agg(F.min("gender").alias("gender")), key)
-    placed = (hits.join(surrogates, ["kind", "value"]).groupBy("_id", "_hash")
-              .agg(F.array_sort(F.collect_list(F.struct("i", "surrogate"))).alias("_new")))
+    parts = F.when(F.col("kind") == "name", F.regexp_extract_all("value", F.lit("[^ -]+[ -]?"), F.lit(0))).otherwise(F.array("value"))
+    split = (found.where(value.isNotNull()).select("_id", "_hash", "i", value.alias("value"), kind.alias("kind"), gender.alias("gender"))
+             .select("_id", "_hash", "i", "kind", "gender", (F.size(parts) > 1).alias("several"), F.posexplode(parts).alias("j", "part")))
+    word, is_name = F.rtrim("part", F.lit(" -")), F.col("kind") == "name"
+    # A Latin surname doesn't tell the gender; a first name does, and so do surnames in other scripts.
+    telling = F.col("several") & (F.col("j") == 0) | ~word.rlike(r"^\p{IsLatin}")
+    hits = cut_lineage(split.select(
+        "_id", "_hash", "i", "j", "kind", F.when(is_name, F.initcap(word)).otherwise(word).alias("value"),
+        F.when(telling, F.col("gender")).alias("gender"), (is_name & (word == F.upper(word))).alias("capitals"),
+        F.regexp_extract("part", "[ -]$", 0).alias("after")).distinct())
+    told = F.when(F.min("gender") == F.max("gender"), F.min("gender")).otherwise("")
+    surrogates = assign_surrogates(hits.groupBy("kind", "value").agg(told.alias("gender")), key)
+    new = F.concat(F.when(F.col("capitals"), F.upper("surrogate")).otherwise(F.col("surrogate")), "after")
+    placed = (hits.join(surrogates, ["kind", "value"]).select("_id", "_hash", "i", "j", new.alias("new")).repartition("_id", "_hash")
+              .groupBy("_id", "_hash", "i").agg(F.array_join(F.array_sort(F.collect_list(F.struct("j", "new")))["new"], "").alias("surrogate"))
+              .groupBy("_id", "_hash").agg(F.array_sort(F.collect_list(F.struct("i", "surrogate"))).alias("_new")))
 
     names = [c for c in docs.columns if c.lower() != "n_replaced"]
     joined = docs.withColumn("_hash", text_hash(text)).alias("d").join(

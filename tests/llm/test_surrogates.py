@@ -39,3 +39,22 @@ def test_no_two_values_share_a_surrogate(spark):
     got = assign_surrogates(values.where("value < '30'"), "k").collect()
     assert len({r["surrogate"] for r in got}) == len(got) == 30
     assert not {r["surrogate"] for r in got} & {r["value"] for r in got}
+
+
+def test_a_word_of_a_name_stays_one_word_everywhere(spark):
+    # Made-up persons: one surname alone, after a first name, in capitals and in a double name.
+    texts = ["Mr. Lee", "Mrs. Ann Lee", "Mr. LEE", "Ms. Ann Kerr-Lee", "Mrs. Lee"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    alone, full, loud, double, wife = (r["text"] for r in replace_personal_data(docs, "k").orderBy("doc_id").collect())
+    surname = alone.removeprefix("Mr. ")
+    first = full.split()[1]
+    assert full == f"Mrs. {first} {surname}" and first.endswith("na")
+    assert loud == f"Mr. {surname.upper()}" and wife == f"Mrs. {surname}"
+    assert re.fullmatch(rf"Ms\. {first} [A-Z][a-z]+-{surname}", double)
+
+
+def test_forms_without_a_free_value_grow(spark):
+    # All hundred numbers of two digits occur, so that none is free.
+    values = spark.range(100).select(F.lit("number").alias("kind"), F.format_string("%02d", "id").alias("value"), F.lit("").alias("gender"))
+    got = [r["surrogate"] for r in assign_surrogates(values, "k").collect()]
+    assert len(set(got)) == 100 and all(re.fullmatch(r"\d{3,}", s) for s in got)
