@@ -2,8 +2,7 @@
 
 Each stage takes the documents that the one before kept and returns documents
 with the same columns; the last returns training sequences. ``run`` applies
-all stages; where a run should be able to stop and go on, write each stage's
-result and read it for the next.
+all stages and stores the documents between them, so that no stage runs twice.
 """
 
 import os
@@ -11,19 +10,20 @@ import os
 from pyspark.sql import functions as F
 
 from orderflow.llm.fingerprint_groups import keep_first_of_groups
-from orderflow.llm.language_mixture import UNDETERMINED, detect_languages, fit_language_model
+from orderflow.llm.language_mixture import UNDETERMINED, fit_language_model, language_of
 from orderflow.llm.length_packing import pack_by_length
 from orderflow.llm.line_windows import drop_repeated_lines
 from orderflow.llm.secret_parts import mask_secrets
+from orderflow.llm.shared import stored
 
 END_OF_TEXT = 2
 
 
 def with_known_language(spark, docs, sf_dir):
     """Drop documents without a recognisable language; the rest carry the language found."""
-    found = detect_languages(docs, fit_language_model(docs), into="_language")
-    kept = found.where(F.col("_language.lang") != UNDETERMINED)
-    return kept.withColumn("lang", F.col("_language.lang")).select(*docs.columns)
+    language = language_of(fit_language_model(docs), F.col("text"), spark.sparkContext)
+    found = docs.select(F.struct("*").alias("row"), language.alias("language")).where(F.col("language.lang") != UNDETERMINED)
+    return found.select(*[F.col("language.lang") if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def without_repeated_lines(spark, docs, sf_dir):
@@ -59,6 +59,7 @@ STAGES = [
 def run(spark, sf_dir):
     """All stages over the table ``documents`` of a folder."""
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, sf_dir)
-    return docs
+    *filters, (_, last) = STAGES
+    for _, stage in filters:
+        docs = stored(stage(spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)

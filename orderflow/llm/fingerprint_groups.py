@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from orderflow.llm.shared import cut_lineage, text_hash
+from orderflow.llm.shared import cut_lineage, text_hash, whole_rows
 
 _SEED = 42
 _AT_ONCE = 1 << 16
@@ -203,6 +203,6 @@ def group_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text
 def keep_first_of_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, the one with the smallest id."""
     firsts = group_near_duplicates(docs, id, text, **options).select("first.*").distinct()
-    keyed = docs.withColumn("_text_hash", text_hash(text))
-    match = keyed[id].eqNullSafe(firsts["id"]) & (keyed["_text_hash"] == firsts["_hash"])
-    return keyed.join(firsts, match, "left_semi").dropDuplicates([id, "_text_hash"]).drop("_text_hash")
+    keyed = whole_rows(docs, text).withColumn("_id", F.col(f"row.`{id}`"))
+    match = keyed["_id"].eqNullSafe(firsts["id"]) & (keyed["_hash"] == firsts["_hash"])
+    return keyed.join(firsts, match, "left_semi").dropDuplicates(["_id", "_hash"]).select("row.*")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.llm.shared import text_hash
+from orderflow.llm.shared import text_hash, whole_rows
 
 
 def _windows(text: str, lines: int) -> Column:
@@ -48,15 +48,13 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text",
     gap = F.struct((before + 2).alias("from"), (F.col("start") - before - 1).alias("n"))
     kept = (later.withColumn("gap", F.when(F.col("start") > before + 1, gap))
             .groupBy("_id", "_hash").agg(F.sort_array(F.collect_set("gap")).alias("_gaps"), F.max("end").alias("_end")))
-    all_lines = F.split(F.col(text), "\n")
-    joined = docs.withColumns({"_id": key[0], "_hash": key[1]}).alias("d").join(
-        kept.alias("k"), F.col("d._id").eqNullSafe(F.col("k._id")) & (F.col("d._hash") == F.col("k._hash")), "left")
+    value = F.col(f"row.`{text}`")
+    joined = whole_rows(docs, text).alias("d").join(
+        kept.alias("k"), F.col(f"d.row.`{id}`").eqNullSafe(F.col("k._id")) & (F.col("d._hash") == F.col("k._hash")), "left")
     left = F.concat(F.flatten(F.transform("_gaps", lambda g: F.slice(F.col("_lines"), g["from"], g["n"]))),
                     F.slice(F.col("_lines"), F.col("_end") + 2, F.size("_lines")))
     names = [c for c in docs.columns if c.lower() != "lines_removed"]
-    return (joined.select(*[F.col(f"d.`{c}`") for c in names], "_gaps", "_end",
-                          F.when(F.col("_end").isNotNull(), all_lines).alias("_lines"))
+    return (joined.select("row", "_gaps", "_end", F.when(F.col("_end").isNotNull(), F.split(value, "\n")).alias("_lines"))
             .withColumn("_left", F.when(F.col("_end").isNotNull(), left))
-            .select(*[F.coalesce(F.array_join("_left", "\n"), F.col(f"`{c}`")).alias(c) if c == text else F.col(f"`{c}`")
-                      for c in names],
+            .select(*[F.coalesce(F.array_join("_left", "\n"), value).alias(c) if c == text else F.col(f"row.`{c}`") for c in names],
                     F.when(F.col("_end").isNull(), 0).otherwise(F.size("_lines") - F.size("_left")).alias("lines_removed")))

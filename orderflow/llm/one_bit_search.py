@@ -38,8 +38,11 @@ def index_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddi
             for size in np.unique(dims).tolist():
                 part = batch.filter(pa.array(dims == size))
                 own = part.column("vector").flatten().to_numpy().reshape(-1, size)
-                length = np.linalg.norm(own, axis=1)
-                turned = (own / length[:, None]).astype(np.float32) @ turns.setdefault(size, rotation(size, bits)).T
+                largest = np.abs(own).max(axis=1, keepdims=True)  # squares of very large or small numbers aren't finite
+                scaled = own / largest
+                length = np.linalg.norm(scaled, axis=1)
+                turned = (scaled / length[:, None]).astype(np.float32) @ turns.setdefault(size, rotation(size, bits)).T
+                length *= largest[:, 0]
                 match = np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1])
                 codes = np.packbits(turned > 0, axis=1)
                 yield pa.RecordBatch.from_arrays(
@@ -74,10 +77,12 @@ def _search_block(count: int, bits: int, certainty: float, at_once: int = 256):
             part = asked[at:at + at_once]
             estimate = (part.astype(np.float32) @ turn.T) @ signs.T * scale
             slack = np.linalg.norm(part, axis=1).astype(np.float32)[:, None] * error
-            estimate[query_ids[at:at + at_once, None] == ids] = -np.inf
+            itself = query_ids[at:at + at_once, None] == ids
+            estimate[itself] = -np.inf
             least = estimate - slack
             floor = np.partition(least, -count, axis=1)[:, -count, None] if len(own) > count else np.float32(-np.inf)
-            query, row = np.nonzero((estimate + slack >= floor) & (estimate > -np.inf))
+            # Where numbers are too large to estimate, neither side is smaller, and the vectors are compared.
+            query, row = np.nonzero(~(estimate + slack < floor) & ~itself)
             score = np.concatenate([(part[query[i:i + 65536]] * own[row[i:i + 65536]]).sum(axis=1)
                                     for i in range(0, len(query), 65536)] or [np.zeros(0)])
             order = np.lexsort((ids[row], -score, query))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.llm.shared import text_hash
+from orderflow.llm.shared import text_hash, whole_rows
 
 
 @dataclass(frozen=True)
@@ -114,11 +114,11 @@ def mask_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", mask:
                    F.concat(a["kept"], F.array(F.struct((a["at"] + 1).alias("from"), (s["start"] - a["at"]).alias("n")))))
             .otherwise(a["kept"]).alias("kept")))
     keep = found.select(F.col("id").alias("_id"), "_hash", reach.alias("_keep"))
-    joined = docs.withColumn("_hash", text_hash(text)).alias("d").join(
-        keep.alias("k"), F.col(f"d.`{id}`").eqNullSafe(F.col("k._id")) & (F.col("d._hash") == F.col("k._hash")), "left")
-    value = F.col(f"d.`{text}`")
+    joined = whole_rows(docs, text).alias("d").join(
+        keep.alias("k"), F.col(f"d.row.`{id}`").eqNullSafe(F.col("k._id")) & (F.col("d._hash") == F.col("k._hash")), "left")
+    value = F.col(f"d.row.`{text}`")
     pieces = F.concat(
         F.transform("k._keep.kept", lambda p: F.substring(value, p["from"].cast("int"), p["n"].cast("int"))),
         F.array(F.substring(value, (F.col("k._keep.at") + 1).cast("int"), F.length(value))))
     masked = F.coalesce(F.array_join(pieces, mask), value)
-    return joined.select(*[masked.alias(c) if c == text else F.col(f"d.`{c}`") for c in docs.columns])
+    return joined.select(*[masked.alias(c) if c == text else F.col(f"d.row.`{c}`") for c in docs.columns])

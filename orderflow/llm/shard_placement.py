@@ -39,15 +39,15 @@ def place_in_shards(docs: DataFrame, weights: list[float], key: str = "doc_id",
     """
     names = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     groups = max(1, docs.count() // (rows_per_group * len(weights)))
-    placed = docs.select(*[F.col(f"`{c}`") for c in names], rendezvous_shard(F.col(f"`{key}`"), weights).alias("shard"),
+    placed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), rendezvous_shard(F.col(f"`{key}`"), weights).alias("shard"),
                          F.xxhash64(*[F.col(f"`{c}`") for c in names if c != key], F.col(f"`{key}`")).alias("_row"))
     placed = placed.withColumn("_group", F.pmod("_row", F.lit(groups)))
     sizes = placed.groupBy("shard", "_group").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("shard").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy("shard", "_group").orderBy("_row", F.col(f"`{key}`"))
+    within = Window.partitionBy("shard", "_group").orderBy("_row", F.col(f"row.`{key}`"))
     return (placed.withColumn("_at", F.row_number().over(within) - 1).join(starts, ["shard", "_group"])
-            .select(*[F.col(f"`{c}`") for c in names], "shard", (F.col("_start") + F.col("_at")).alias("slot")))
+            .select("row.*", "shard", (F.col("_start") + F.col("_at")).alias("slot")))
 
 
 def write_shards(placed: DataFrame, path: str) -> None:

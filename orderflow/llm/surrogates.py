@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.llm.shared import cut_lineage, text_hash
+from orderflow.llm.shared import cut_lineage, text_hash, whole_rows
 
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа|κυρία"
 _MALE = "Mr|Herr|Monsieur|Señor|Sr|господин|κύριος"
@@ -150,10 +150,10 @@ def replace_personal_data(docs: DataFrame, key: str, id: str = "doc_id", text: s
               .groupBy("_id", "_hash").agg(F.array_sort(F.collect_list(F.struct("i", "surrogate"))).alias("_new")))
 
     names = [c for c in docs.columns if c.lower() != "n_replaced"]
-    joined = docs.withColumn("_hash", text_hash(text)).alias("d").join(
-        placed.alias("p"), F.col(f"d.`{id}`").eqNullSafe(F.col("p._id")) & (F.col("d._hash") == F.col("p._hash")), "left")
-    own = F.col(f"d.`{text}`")
+    joined = whole_rows(docs, text).alias("d").join(
+        placed.alias("p"), F.col(f"d.row.`{id}`").eqNullSafe(F.col("p._id")) & (F.col("d._hash") == F.col("p._hash")), "left")
+    own = F.col(f"d.row.`{text}`")
     rebuilt = F.array_join(F.zip_with(F.split(own, _ANY, -1), F.col("_new"), lambda old, new: F.concat(old, F.coalesce(new["surrogate"], F.lit("")))), "")
     changed = F.when(F.col("_new").isNull(), own).otherwise(rebuilt)
-    return joined.select(*[changed.alias(c) if c == text else F.col(f"d.`{c}`") for c in names],
+    return joined.select(*[changed.alias(c) if c == text else F.col(f"d.row.`{c}`") for c in names],
                          F.coalesce(F.size("_new"), F.lit(0)).alias("n_replaced"))

@@ -37,3 +37,10 @@ def test_odd_vectors(spark):
     got = [tuple(r) for r in nearest(indexed, indexed, 5).orderBy("query_id", "rank").collect()]
     assert got == [(1, 1, 2, 2.0), (1, 2, 10, 2.0), (2, 1, 10, 5.0), (2, 2, 1, 2.0), (10, 1, 2, 5.0), (10, 2, 1, 2.0)]
     assert nearest(indexed.limit(0), indexed.limit(0)).count() == 0
+
+
+def test_very_large_and_small_vectors_are_ranked(spark):
+    rows = [(1, [1.0, 0.5]), (2, [1e200, 1.0]), (3, [1e-200, 1e-201]), (4, [2.0, 1.0]), (5, [-1e300, 2.0]), (6, [3e100, 1.0])]
+    indexed = index_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = nearest(indexed, indexed.where("id = 1"), 3).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [2, 6, 4]
