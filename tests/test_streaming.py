@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from orderflow.plans import current, streams
 from orderflow.sources.tables import Tables
 from orderflow.sources.topics import ENVELOPE_DDL
-from orderflow.streaming import pricing, records, tables
+from orderflow.streaming import pricing, records, tables, totals
 from orderflow.streaming.sources import topic_stream
 from tests import model
 
@@ -102,6 +102,38 @@ def test_live_pricing_scenario_across_restart(spark, small_dir, tmp_path):
     assert sorted(_priced(spark, out)) == [("10", "$2.00"), ("10", "$3.00")]
 
 
+def test_totals_follow_orders_and_products_across_restarts(spark, small_dir, tmp_path):
+    reg = Tables(spark, small_dir).registry
+    products = _Log(spark, str(tmp_path / "products"), "products", reg.latest("products").schema_id)
+    orders = _Log(spark, str(tmp_path / "orders"), "orders", reg.latest("orders").schema_id)
+    base = str(tmp_path / "tables")
+
+    def order(oid, items):
+        return (str(oid), {"id": oid, "items_ordered": items, "order_status": "SUBMITTED", "create_time": "1"})
+
+    def cost(pid, text):
+        return (str(pid), {"id": pid, "product_cost": text})
+
+    def step():
+        totals.start_totals(topic_stream(spark, orders.path, 1), topic_stream(spark, products.path, 1), reg, base,
+                            str(tmp_path / "checkpoint"), buckets=4).awaitTermination()
+        return {r["key"]: r["price"] for r in totals.read_totals(spark, base, reg).collect()}
+
+    products.append([cost(1, "$2.00")])
+    orders.append([order(10, "[1, 1]"), order(11, "[1, 2]"), order(12, "[]")])
+    assert step() == {"10": "$4.00", "12": "$0.00"}
+    products.append([cost(2, "$5.00")])  # the missing product arrives after the order
+    assert step() == {"10": "$4.00", "11": "$7.00", "12": "$0.00"}
+    products.append([cost(1, "$3.00")])
+    orders.append([("12", None), order(13, "[2]")])
+    assert step() == {"10": "$6.00", "11": "$8.00", "13": "$5.00"}
+    products.append([("2", None)])
+    assert step() == {"10": "$6.00"}
+    # Earlier records delivered again in a later file change nothing.
+    spark.read.parquet(products.path).filter("offset < 2").coalesce(1).write.mode("append").parquet(products.path)
+    assert step() == step() == {"10": "$6.00"}
+
+
 def _priced(spark, out):
     try:
         return [(r["key"], r["price"]) for r in spark.read.parquet(out).collect()]
