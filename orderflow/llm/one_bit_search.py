@@ -70,7 +70,8 @@ def _search_block(count: int, bits: int, certainty: float, at_once: int = 256):
         signs = np.unpackbits(packed, axis=1, count=width).astype(np.float32) * 2 - 1
         length, match = vectors.column("length").to_numpy(), vectors.column("match").to_numpy()
         scale = (length / match / np.sqrt(width)).astype(np.float32)
-        error = (length * certainty * np.sqrt(np.maximum(1 - match**2, 0) / match**2 / max(width - 1, 1))).astype(np.float32)
+        doubt = certainty * np.sqrt(np.maximum(1 - match**2, 0) / match**2 / max(width - 1, 1))
+        error = (length * (doubt + 1e-5)).astype(np.float32)  # estimates are rounded, too
         ids, query_ids = vectors.column("id").to_numpy(), queries.column("id").to_numpy()
         found = []
         for at in range(0, len(asked), at_once):
@@ -79,8 +80,11 @@ def _search_block(count: int, bits: int, certainty: float, at_once: int = 256):
             slack = np.linalg.norm(part, axis=1).astype(np.float32)[:, None] * error
             itself = query_ids[at:at + at_once, None] == ids
             estimate[itself] = -np.inf
-            least = estimate - slack
-            floor = np.partition(least, -count, axis=1)[:, -count, None] if len(own) > count else np.float32(-np.inf)
+            floor = np.float32(-np.inf)
+            if len(own) > count:  # the vectors that look best are compared first, and others must be able to reach them
+                top = np.argpartition(estimate, -count, axis=1)[:, -count:]
+                reached = (part[:, None, :] * own[top]).sum(axis=2)
+                floor = np.where(np.take_along_axis(itself, top, axis=1), -np.inf, reached).min(axis=1, keepdims=True)
             # Where numbers are too large to estimate, neither side is smaller, and the vectors are compared.
             query, row = np.nonzero(~(estimate + slack < floor) & ~itself)
             score = np.concatenate([(part[query[i:i + 65536]] * own[row[i:i + 65536]]).sum(axis=1)
