@@ -58,3 +58,11 @@ def test_forms_without_a_free_value_grow(spark):
     values = spark.range(100).select(F.lit("number").alias("kind"), F.format_string("%02d", "id").alias("value"), F.lit("").alias("gender"))
     got = [r["surrogate"] for r in assign_surrogates(values, "k").collect()]
     assert len(set(got)) == 100 and all(re.fullmatch(r"\d{3,}", s) for s in got)
+
+
+def test_addresses_end_at_their_last_valid_ending(spark):
+    # Made-up addresses, each followed by what can't belong to it.
+    tails = ["-based", "--", ".2024", "."]
+    docs = spark.createDataFrame([(i, f"Ask bob@site.com{t}") for i, t in enumerate(tails)], "doc_id int, text string")
+    got = [r["text"] for r in replace_personal_data(docs, "k").orderBy("doc_id").collect()]
+    assert all(re.fullmatch(rf"Ask [a-z]{{3}}@[a-z]{{4}}\.example{re.escape(t)}", g) and "bob" not in g for g, t in zip(got, tails, strict=True))
