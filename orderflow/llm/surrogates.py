@@ -4,7 +4,9 @@ A surrogate follows from a secret key and the value that it replaces, so that
 one person stays one person in the whole corpus and in later runs. It keeps
 what readers and models rely on: punctuation, lengths, country prefixes, the
 script of a name and the gender that its title tells. Names are replaced word
-by word, so that "Mr. Lee" and "Mrs. Ann Lee" still share a surname. All values
+by word, so that "Mr. Lee" and "Mrs. Ann Lee" still share a surname. A title
+tells a name; the same words elsewhere in the document are replaced too, so that
+a person named once with a title stays hidden and the same. All values
 of the corpus are checked against each other: no two get the same surrogate,
 and none gets a value that really occurs.
 """
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.shared import cut_lineage, text_hash, whole_rows
 
-_FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа|κυρία"
-_MALE = "Mr|Herr|Monsieur|Señor|Sr|господин|κύριος"
+_FEMALE = "Mrs|Ms|Miss|Lady|Frau|Madame|Mme|Mademoiselle|Mlle|[Ss]eñora|Sra|Doña|[Dd]octora|Dra|госпожа|κυρία"
+_MALE = "Mr|Sir|Lord|Herrn?|Monsieur|[Ss]eñor|Sr|господин|κύριος"
+_EITHER = "Mx|Dr|Doctor|Doktor|Docteur|Prof|Professor|Professeur|Profesora?|доктор|профессор|Δρ"
 
 # Each pattern starts only where its kind can start, so that long words take linear time.
 PATTERNS = {
@@ -29,9 +32,10 @@ PATTERNS = {
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\d{3}-\d{3}-\d{4}(?!\d)",
     "number": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_FEMALE}|{_MALE})\.?\x20)\p{{Lu}}\p{{L}}++(?:[ -]\p{{Lu}}\p{{L}}++){{0,2}}",
+    "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_FEMALE}|{_MALE}|{_EITHER})\.?\x20)(?!(?:{_FEMALE}|{_MALE}|{_EITHER})(?!\p{{L}}))\p{{Lu}}\p{{L}}++(?:[ -]\p{{Lu}}\p{{L}}++){{0,2}}",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+_CAPITALISED = r"(?<!\p{L})\p{Lu}\p{L}++"
 _DRAWS_A_LENGTH = 4
 
 # Syllables of made-up names by script: consonants, vowels, and endings for women and men.
@@ -119,17 +123,33 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
+def _known_name(word: Column, names: Column) -> Column:
+    """The surrogate of a capitalised word that is a name in its document, else NULL."""
+    found = F.try_element_at(names, F.initcap(word))
+    return F.when(word == F.upper(word), F.upper(found)).otherwise(found)
+
+
+def _with_known_names(text: Column, names: Column) -> Column:
+    """A text with surrogates for all capitalised words that are names in its document."""
+    words = F.regexp_extract_all(text, F.lit(_CAPITALISED), F.lit(0))
+    return F.array_join(F.zip_with(F.split(text, _CAPITALISED, -1), words, lambda between, word: F.concat(
+        between, F.coalesce(_known_name(word, names), word, F.lit("")))), "")
+
+
 def replace_personal_data(docs: DataFrame, key: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``n_replaced``.
 
-    NULL, empty and clean texts stay as they are. Rows that repeat id and text
+    NULL, empty and clean texts stay as they are. ``n_replaced`` counts values
+    found by their form or title, and each further word that repeats a name. Rows that repeat id and text
     are treated alike. A column named ``n_replaced`` is replaced.
     """
     value, before = F.col("m.value"), F.col("m.before")
     kind = F.coalesce(*[F.when(value.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items() if k != "name"], F.lit("name"))
-    gender = (F.when(kind != "name", F.lit("")).when(before.rlike(rf"(?:{_FEMALE})\.?\x20$"), F.lit("female")).otherwise(F.lit("male")))
+    titled = rf"\.?\x20(?:(?:{_EITHER})\.?\x20)*$"
+    gender = (F.when(kind != "name", F.lit("")).when(before.rlike(rf"(?<!\p{{L}})(?:{_FEMALE}){titled}"), F.lit("female"))
+              .when(before.rlike(rf"(?<!\p{{L}})(?:{_MALE}){titled}"), F.lit("male")))
     matches = F.arrays_zip(F.regexp_extract_all(F.col(text), F.lit(_ANY), F.lit(0)).alias("value"),
-                           F.transform(F.split(F.col(text), _ANY, -1), lambda x: F.right(x, F.lit(12))).alias("before"))
+                           F.transform(F.split(F.col(text), _ANY, -1), lambda x: F.right(x, F.lit(32))).alias("before"))
     found = docs.where(F.col(text).rlike(_ANY)).select(
         F.col(id).alias("_id"), text_hash(text).alias("_hash"), F.posexplode(matches).alias("i", "m"))
     parts = F.when(F.col("kind") == "name", F.regexp_extract_all("value", F.lit("[^ -]+[ -]?"), F.lit(0))).otherwise(F.array("value"))
@@ -145,15 +165,22 @@ def replace_personal_data(docs: DataFrame, key: str, id: str = "doc_id", text: s
     told = F.when(F.min("gender") == F.max("gender"), F.min("gender")).otherwise("")
     surrogates = assign_surrogates(hits.groupBy("kind", "value").agg(told.alias("gender")), key)
     new = F.concat(F.when(F.col("capitals"), F.upper("surrogate")).otherwise(F.col("surrogate")), "after")
-    placed = (hits.join(surrogates, ["kind", "value"]).select("_id", "_hash", "i", "j", new.alias("new")).repartition("_id", "_hash")
-              .groupBy("_id", "_hash", "i").agg(F.array_join(F.array_sort(F.collect_list(F.struct("j", "new")))["new"], "").alias("surrogate"))
-              .groupBy("_id", "_hash").agg(F.array_sort(F.collect_list(F.struct("i", "surrogate"))).alias("_new")))
+    name = F.when(is_name, F.struct("value", "surrogate"))
+    placed = (hits.join(surrogates, ["kind", "value"]).select("_id", "_hash", "i", "j", new.alias("new"), name.alias("name"))
+              .repartition("_id", "_hash").groupBy("_id", "_hash", "i")
+              .agg(F.array_join(F.array_sort(F.collect_list(F.struct("j", "new")))["new"], "").alias("surrogate"), F.collect_set("name").alias("names"))
+              .groupBy("_id", "_hash").agg(F.array_sort(F.collect_list(F.struct("i", "surrogate"))).alias("_new"),
+                                           F.map_from_entries(F.array_distinct(F.flatten(F.collect_list("names")))).alias("_names")))
 
     names = [c for c in docs.columns if c.lower() != "n_replaced"]
     joined = whole_rows(docs, text).alias("d").join(
         placed.alias("p"), F.col(f"d.row.`{id}`").eqNullSafe(F.col("p._id")) & (F.col("d._hash") == F.col("p._hash")), "left")
     own = F.col(f"d.row.`{text}`")
-    rebuilt = F.array_join(F.zip_with(F.split(own, _ANY, -1), F.col("_new"), lambda old, new: F.concat(old, F.coalesce(new["surrogate"], F.lit("")))), "")
+    gaps, named = F.split(own, _ANY, -1), F.size("_names") > 0
+    kept = F.when(named, F.transform(gaps, lambda gap: _with_known_names(gap, F.col("_names")))).otherwise(gaps)
+    rebuilt = F.array_join(F.zip_with(kept, F.col("_new"), lambda old, new: F.concat(old, F.coalesce(new["surrogate"], F.lit("")))), "")
     changed = F.when(F.col("_new").isNull(), own).otherwise(rebuilt)
+    words = F.flatten(F.transform(gaps, lambda gap: F.regexp_extract_all(gap, F.lit(_CAPITALISED), F.lit(0))))
+    again = F.when(named, F.size(F.filter(words, lambda word: _known_name(word, F.col("_names")).isNotNull()))).otherwise(0)
     return joined.select(*[changed.alias(c) if c == text else F.col(f"d.row.`{c}`") for c in names],
-                         F.coalesce(F.size("_new"), F.lit(0)).alias("n_replaced"))
+                         F.when(F.col("_new").isNull(), 0).otherwise(F.size("_new") + again).alias("n_replaced"))

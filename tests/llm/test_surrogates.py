@@ -66,3 +66,15 @@ def test_addresses_end_at_their_last_valid_ending(spark):
     docs = spark.createDataFrame([(i, f"Ask bob@site.com{t}") for i, t in enumerate(tails)], "doc_id int, text string")
     got = [r["text"] for r in replace_personal_data(docs, "k").orderBy("doc_id").collect()]
     assert all(re.fullmatch(rf"Ask [a-z]{{3}}@[a-z]{{4}}\.example{re.escape(t)}", g) and "bob" not in g for g, t in zip(got, tails, strict=True))
+
+
+def test_a_name_is_replaced_wherever_its_document_repeats_it(spark):
+    # Made-up persons; the second text names nobody by a title.
+    texts = ["Mr. Bob Lee came. Lee said: LEE's hat, Bob! Leeds lies lee.", "Lee said so.", "Frau Dr. Ann Kerr and Prof. Moss: Kerr left Moss."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    one, two, three = replace_personal_data(docs, "k").orderBy("doc_id").collect()
+    found = re.fullmatch(r"Mr\. (\w+ron) (\w+) came\. (\w+) said: (\w+)'s hat, (\w+)! Leeds lies lee\.", one["text"])
+    assert found and found[2] == found[3] == found[4].capitalize() != "Lee" and found[1] == found[5]
+    assert one["n_replaced"] == 4 and (two["text"], two["n_replaced"]) == (texts[1], 0)
+    titled = re.fullmatch(r"Frau Dr\. (\w+na) (\w+) and Prof\. (\w+): (\w+) left (\w+)\.", three["text"])
+    assert titled and titled[2] == titled[4] != "Kerr" and titled[3] == titled[5] != "Moss"
