@@ -36,6 +36,9 @@ PARTS = [
     Part("login", "identifier", r"""(?i:user_?name|user|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@+-]{3,}"""),
     Part("key", "secret", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])"),
     Part("endpoint", "endpoint", r"""[a-z][a-z0-9+]{1,15}://[^\s"'<>]+"""),
+    # Login and password inside an address: scheme://login:password@host
+    Part("address_login", "identifier", r"""(?<=://)[^\s:/@"'<>]++(?=:[^\s/@"'<>]++@)"""),
+    Part("address_password", "secret", r"""(?<=:)(?<=://[^\s:/@"'<>]{1,255}:)[^\s/@"'<>]++(?=@)"""),
 ]
 
 
@@ -65,7 +68,7 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", reach:
 
     ``secrets`` is an array of (start, part, end, kind, strong) in order of
     start, positions in characters, end exclusive. Weak parts are linked
-    within ``reach`` characters and never across a blank line. NULL and empty
+    if at most ``reach`` characters lie between them, and never across a blank line. NULL and empty
     texts have no secrets. Rows that repeat id and text come out as often as
     they went in. Columns other than id and text are ignored.
     """
@@ -84,12 +87,17 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", reach:
     is_strong = F.coalesce(*[F.when(F.col("part") == n, F.col("value") >= p.strong if p.strong else F.lit(False))
                              for n, p in enumerate(parts)])
     role = {r: F.col("part").isin([n for n, p in enumerate(parts) if p.role == r]) for r in ("identifier", "secret", "endpoint")}
-    near = Window.partitionBy("id", "_hash", "block").orderBy("start").rangeBetween(-reach, reach)
-    linked = placed.withColumns({
-        "strong": is_strong,
-        "_identifiers": F.count(F.when(role["identifier"], 1)).over(near),
-        "_secrets": F.count(F.when(role["secret"], 1)).over(near)})
-    reported = F.col("strong") | (F.col("_identifiers") > 0) & (F.col("_secrets") > 0)
+    block = Window.partitionBy("id", "_hash", "block")
+    # Running values in both directions find the nearest part on each side without making pairs.
+    before = block.orderBy("start", "end", "part").rowsBetween(Window.unboundedPreceding, 0)
+    after = block.orderBy(F.desc("start"), F.desc("end"), F.desc("part")).rowsBetween(Window.unboundedPreceding, 0)
+
+    def near(name: str) -> Column:
+        ended, starts = F.max(F.when(role[name], F.col("end"))).over(before), F.min(F.when(role[name], F.col("start"))).over(after)
+        return F.coalesce(F.col("start") - ended <= reach, F.lit(False)) | F.coalesce(starts - F.col("end") <= reach, F.lit(False))
+
+    linked = placed.withColumns({"strong": is_strong, "_identifier": near("identifier"), "_secret": near("secret")})
+    reported = F.col("strong") | F.col("_identifier") & F.col("_secret")
     kind = F.element_at(F.array(*[F.lit(p.kind) for p in parts]), F.col("part") + 1)
     span = F.struct("start", "part", "end", kind.alias("kind"), "strong")
     return (linked.groupBy("id", "_hash")

@@ -55,3 +55,16 @@ def test_digest_of_the_whole_table(spark, small_dir):
     for r in rows:
         listed = ",".join(f"{k}:{a}:{b}" for k, a, b in plain(texts[r["doc_id"]]))
         assert r["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+
+
+def test_reach_counts_what_lies_between_parts(spark):
+    login, long = "user=bob", "token=" + "a1-" * 133
+    texts = [f"{long}\n{login}", f"{login}\n{long}", f"{long}{' ' * 300}{login}", f"{long}{' ' * 301}{login}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["id"]: {s["kind"] for s in r["secrets"]} for r in find_secrets(docs).collect()}
+    assert got == {0: {"assign", "login"}, 1: {"assign", "login"}, 2: {"assign", "login"}, 3: {"assign"}}
+
+
+def test_an_address_may_hold_its_own_login_and_password(spark):
+    docs = spark.createDataFrame([(1, "at postgres://admin:hunter2@db/app now"), (2, "at postgres://db:5432/app now")], "doc_id int, text string")
+    assert [r["text"] for r in mask_secrets(docs).orderBy("doc_id").collect()] == ["at [SECRET] now", "at postgres://db:5432/app now"]
