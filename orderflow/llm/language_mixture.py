@@ -56,19 +56,20 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
                        most_documents: int = 20_000) -> LanguageModel:
-    """Learn n-gram probabilities from at most about ``most_documents`` texts of each language.
+    """Learn n-gram probabilities from at most about ``most_documents`` different texts of each language.
 
-    Rows with a NULL text or language are left out. The sample is drawn by a
-    hash of the text, so that it is the same in every run.
+    Rows with a NULL text or language are left out, and copies of a text count
+    once. The sample is drawn by a hash of the text, so that it is the same in
+    every run.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((1 << GRAM_BITS, 0), dtype=np.float32))
     shares = F.create_map(*[F.lit(x) for k in languages for x in (k, most_documents / sizes[k])])
     draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    sample = rows.where(draw < shares[F.col("lang")])
+    sample = rows.where(draw < shares[F.col("lang")]).distinct()
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}

@@ -38,3 +38,11 @@ def test_held_out_accuracy(spark, small_dir):
     labels = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang")
     held = document_languages(spark, small_dir).where("held_out").join(labels, "doc_id")
     assert held.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
+
+
+def test_copies_of_a_text_carry_no_weight(spark):
+    texts = [(f"word{chr(97 + i)} other", "x") for i in range(20)]
+    once = spark.createDataFrame(texts, "text string, lang string")
+    often = spark.createDataFrame(texts + texts[:1] * 500, "text string, lang string")
+    for most in (8, 100):
+        assert (fit_language_model(once, most_documents=most).log_probability == fit_language_model(often, most_documents=most).log_probability).all()
