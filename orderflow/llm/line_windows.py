@@ -18,7 +18,7 @@ from orderflow.llm.shared import text_hash, whole_rows
 def _windows(text: str, lines: int) -> Column:
     """Hash, first and last line number of each run of ``lines`` lines; blank lines don't count."""
     filled = f"""filter(transform(split(`{text}`, '\\n'), (line, i) ->
-                 named_struct('at', i, 'words', trim(line))), x -> x.words <> '')"""
+                 named_struct('at', i, 'words', trim(both ' \\t\\r' from line))), x -> x.words <> '')"""
     # Two independent hashes: 96 bits keep windows of a very large corpus apart.
     wide = ", ".join(f"f[i + {k}].words" for k in range(lines))
     return F.expr(f"""transform(array({filled}), f -> transform(
@@ -29,7 +29,7 @@ def _windows(text: str, lines: int) -> Column:
 def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", lines: int = 3) -> DataFrame:
     """``docs`` without the lines of repeated windows, and ``lines_removed``.
 
-    Lines are compared without blanks at their ends. A text of fewer than
+    Lines are compared without blanks, tabs and carriage returns at their ends. A text of fewer than
     ``lines`` filled lines stays as it is, and so do NULL and empty texts. A
     text of which every line repeats becomes empty. Rows that agree in id and
     text count as one document, whose copies are treated alike; a NULL id

@@ -46,3 +46,10 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert sorted((r["h"], r["text"], r["lines_removed"]) for r in got.collect()) == [
         (1, "a\nb\nc", 0), (2, "", 3), (3, "k\nl\nm", 0), (4, "k\nl\nm", 0)]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_line_ends_do_not_hide_a_repeated_passage(spark):
+    texts = ["one\ntwo\nthree\nfour", "new\r\none\r\n\t\r\ntwo\t\r\n\r\nthree\r\nend\r"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    first, second = drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert first["text"] == texts[0] and second["text"] == "new\r\nend\r" and second["lines_removed"] == 5
