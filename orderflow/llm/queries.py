@@ -11,6 +11,7 @@ from orderflow.llm.fingerprint_groups import group_near_duplicates
 from orderflow.llm.language_mixture import detect_languages, fit_language_model
 from orderflow.llm.length_packing import pack_by_length
 from orderflow.llm.line_windows import drop_repeated_lines
+from orderflow.llm.merge_codec import encode_merges
 from orderflow.llm.ngram_perplexity import judge_quality
 from orderflow.llm.one_bit_search import index_vectors, nearest
 from orderflow.llm.piece_codec import encode_pieces
@@ -112,3 +113,16 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, base_dir: str, key: str = "replace this key by a secret one") -> DataFrame:
     """Every document with its personal data replaced by surrogates under ``key``."""
     return replace_personal_data(table(spark, base_dir, "documents"), key).select("doc_id", "text", "n_replaced")
+
+
+def merged_tokens(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every document's byte-pair token ids and the text decoded from them, as digests.
+
+    ``tokenizer_file`` defaults to the word tokenizer in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = encode_merges(table(spark, base_dir, "documents").select("doc_id", "text"), file)
+    return encoded.select("doc_id", F.size("encoded.ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("encoded.ids", " "), 256).alias("ids_sha256"),
+                          F.sha2("encoded.decoded", 256).alias("decoded_sha256"))
