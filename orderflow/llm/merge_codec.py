@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import islice
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ from tokenizers import Tokenizer, decoders
 
 from orderflow.llm.shared import text_slices
 
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 600_000
 
 
 class MergeQueue:
@@ -84,6 +87,10 @@ class MergeCodec:
                         and not any(re.search(r"\s", t) for t in self.added))
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        # Letters of ASCII may be lower-cased beforehand, and a stop behind a word may be a piece of its own.
+        self.lowers = self._split("ABC") == self._split("abc")
+        self.plain_letters = self._split(ascii_lowercase) == [ascii_lowercase]
+        self.stops_apart = self._split("a.") == ["a", "."] and self._split("a,") == ["a", ","]
         names = {**model["vocab"], **self.added}
         self.strings = [b""] * (max(names.values()) + 1)
         for name, at in names.items():
@@ -97,36 +104,68 @@ class MergeCodec:
             for name, at in model["vocab"].items():
                 self.strings[at] = b"".join(alphabet[c] for c in name)
 
+    def _split(self, text: str) -> list[str]:
+        """The pieces within which symbols are merged."""
+        plain = self.normalizer.normalize_str(text) if self.normalizer else text
+        return [piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(plain)]
+
     def _encode(self, text: str) -> bytes:
-        """The ids of a text or word through all steps, from a memory of pieces."""
+        """The ids of a text or word through all steps."""
         found = []
         for part in self.added_in_text.split(text) if self.added_in_text else [text]:
             if part in self.added:
-                found.append(np.array([self.added[part]], dtype="<i4").tobytes())
+                found.append(_packed([self.added[part]]))
                 continue
-            plain = self.normalizer.normalize_str(part) if self.normalizer else part
-            for piece, _ in self.pre_tokenizer.pre_tokenize_str(plain):
+            for piece in self._split(part):
+                if self.by_word:
+                    found.append(_packed(self.merge(piece)))
+                    continue
                 if piece not in self.pieces:
-                    if len(self.pieces) >= _WORDS_KEPT:
-                        self.pieces.clear()
-                    self.pieces[piece] = np.array(self.merge(piece), dtype="<i4").tobytes()
+                    _make_room(self.pieces)
+                    self.pieces[piece] = _packed(self.merge(piece))
                 found.append(self.pieces[piece])
         return b"".join(found)
 
+    def _word(self, word: bytes) -> bytes:
+        """The ids of a word without white space."""
+        if word.isalpha() and self.plain_letters and (self.lowers or word.islower()):
+            return _packed(self.merge(word.decode().lower()))
+        if word[-1:] in (b".", b",") and self.stops_apart and word[:-1].decode().isalpha():
+            for part in (word[:-1], word[-1:]):
+                if part not in self.words:
+                    self.words[part] = self._word(part)
+            return self.words[word[:-1]] + self.words[word[-1:]]
+        return self._encode(word.decode())
+
     def encode(self, text: str | None) -> bytes:
         if not self.by_word:
             return self._encode(text or "")
-        words = (text or "").encode().split()
-        if len(self.words) > _WORDS_KEPT:
-            self.words.clear()
+        data = (text or "").encode()
+        if self.lowers:
+            low = data.lower()
+            data = data if any(t.lower().encode() in low for t in self.added) else low
+        words = data.split()
+        _make_room(self.words)
         for word in set(words).difference(self.words):
-            self.words[word] = self._encode(word.decode())
+            if word not in self.words:
+                self.words[word] = self._word(word)
         return b"".join(map(self.words.__getitem__, words))
 
     def decode(self, ids: Iterable[int]) -> str:
         return self.between.join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
+def _make_room(known: dict) -> None:
+    """Forget the half that came last when there are too many: frequent words come early."""
+    if len(known) > _WORDS_KEPT:
+        for key in list(islice(reversed(known), _WORDS_KEPT // 2)):
+            del known[key]
+
+
 def _byte_symbols() -> dict[int, int]:
     """The code point that stands for each byte: itself if printable, else the next free one from 256."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
