@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import values
-from orderflow.operators.lookup import lookup_join
+from orderflow.operators.lookup import lookup_join, spread_lookup
 
 ORDER_FIELDS = ["id", "customer_id", "items_ordered", "order_status", "tracking_number", "create_time"]
 
@@ -50,52 +50,51 @@ def _unpacked_id(packed):
     return F.pmod(packed, F.lit(_POS_SHIFT)).cast("int")
 
 
-def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
+def price_orders(orders: DataFrame, products: DataFrame, identity: tuple[str, ...] = ("key",), hot: list | None = None) -> DataFrame:
     """Orders with ``total`` (decimal), or ``reason``/``item`` when they cannot be priced.
 
-    One row per input row (an order or an order event). A repeated id counts
-    each time; ``[]`` totals 0.00. Reasons, first applying: ``bad_list`` (the
-    list does not parse), ``unknown_item`` (a listed id is no product key),
-    ``bad_cost`` (a listed product's cost is not valid money), ``total_overflow``
-    (the sum has over 16 digits before the point); ``item`` is the first
-    offending id in list order, if there is one.
+    One row per order (or order event); ``identity`` names the columns that
+    tell them apart. A repeated id counts each time; ``[]`` totals 0.00.
+    Reasons, first applying: ``bad_list`` (the list does not parse),
+    ``unknown_item`` (a listed id is no product key), ``bad_cost`` (a listed
+    product's cost is not valid money), ``total_overflow`` (the sum has over 16
+    digits before the point); ``item`` is the first offending id in list order,
+    if there is one.
 
     Plan: explode the lists, look every line up against the product table,
-    then one hash aggregation per order, grouped by all order columns so no
-    join back to the orders is needed. Lines of empty or bad lists carry a
-    NULL id; a salt spreads them over tasks instead of piling them on one
-    NULL join key.
+    then sum per order. An order's own columns travel with its first line
+    alone, so that the shuffles grow with the number of listed items and the
+    orders are read once. ``hot`` names product keys whose lines are spread
+    over several tasks (see ``frequent_keys``).
     """
-    cols = orders.columns
-    lines = orders.select(*cols, F.posexplode_outer(values.item_list(F.col("items_ordered"))).alias(
-        "_pos", "_pid"))
-    lines = lines.withColumn("_jkey", F.col("_pid").cast("string")).withColumn(
-        "_spread", F.when(F.col("_pid").isNull(), F.xxhash64(*cols)).otherwise(0))
-    costs = product_costs(products).withColumn("_pspread", F.lit(0).cast("bigint"))
-    joined = lookup_join(lines, costs, (F.col("_jkey") == F.col("_pkey")) & (F.col("_spread") == F.col("_pspread")),
-                         "left")
+    others = [c for c in orders.columns if c not in identity]
+    parsed = orders.select(*identity, F.struct(*others).alias("_order"), values.item_list(F.col("items_ordered")).alias("_items"))
+    lines = parsed.select(*identity, "_order", F.isnull("_items").alias("_bad_list"), F.posexplode_outer("_items").alias("_pos", "_pid"))
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    lines = lines.select(*identity, F.when(first, F.col("_order")).alias("_order"), "_bad_list", "_pos", "_pid")
+    joined = spread_lookup(lines, product_costs(products), F.col("_pid").cast("string"), F.col("_pkey"), hot or [],
+                           F.struct(*identity), "left")
     unknown = F.col("_pid").isNotNull() & F.col("_known").isNull()
     bad_cost = F.col("_known").isNotNull() & F.col("_cost").isNull()
-    agg = joined.groupBy(*cols).agg(
+    agg = joined.groupBy(*identity).agg(
+        F.first("_order", ignorenulls=True).alias("_order"), F.max("_bad_list").alias("_bad_list"),
         F.sum("_cost").alias("_sum"),
         F.min(F.when(unknown, _packed(F.col("_pos"), F.col("_pid")))).alias("_unknown"),
         F.min(F.when(bad_cost, _packed(F.col("_pos"), F.col("_pid")))).alias("_bad_cost"),
     )
-    ok_list = values.item_list_ok(F.col("items_ordered"))
-    reason = (F.when(~ok_list, F.lit("bad_list"))
+    reason = (F.when(F.col("_bad_list"), F.lit("bad_list"))
               .when(F.col("_unknown").isNotNull(), F.lit("unknown_item"))
               .when(F.col("_bad_cost").isNotNull(), F.lit("bad_cost"))
               .when(F.col("_sum").isNotNull() & F.col("_sum").try_cast(values.MONEY_TYPE).isNull(), F.lit("total_overflow")))
-    item = (F.when(~ok_list, F.lit(None).cast("int"))
-            .when(F.col("_unknown").isNotNull(), _unpacked_id(F.col("_unknown")))
-            .when(F.col("_bad_cost").isNotNull(), _unpacked_id(F.col("_bad_cost"))))
-    total = F.when(reason.isNull(), F.coalesce(F.col("_sum"), F.lit(0)).try_cast(values.MONEY_TYPE))
-    return agg.select(*cols, reason.alias("reason"), item.alias("item"), total.alias("total"))
+    item = F.when(~F.col("_bad_list"), _unpacked_id(F.coalesce("_unknown", "_bad_cost")))
+    total = F.when(F.col("reason").isNull(), F.coalesce(F.col("_sum"), F.lit(0)).try_cast(values.MONEY_TYPE))
+    columns = [F.col(c) if c in identity else F.col(f"_order.{c}") for c in orders.columns]
+    return agg.withColumns({"reason": reason, "item": item}).select(*columns, "reason", "item", total.alias("total"))
 
 
-def order_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
+def order_totals(orders: DataFrame, products: DataFrame, hot: list | None = None) -> DataFrame:
     """Current orders that can be fully priced, with ``price`` text and ``total``."""
-    priced = price_orders(orders.select("key", *ORDER_FIELDS), products)
+    priced = price_orders(orders.select("key", *ORDER_FIELDS), products, hot=hot)
     return priced.filter(F.col("reason").isNull()).select(
         "key", *ORDER_FIELDS, values.format_money(F.col("total")).alias("price"), "total")
 
