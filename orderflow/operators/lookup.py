@@ -35,7 +35,7 @@ def frequent_keys(events: DataFrame, key: Column, share: float = 0.02) -> list:
     """
     most = math.ceil(1 / share)
     found = events.filter(key.isNotNull()).agg(
-        F.approx_top_k(key, most, 20 * most).alias("top"), F.count(F.lit(1)).alias("events")).first()
+        F.call_function("approx_top_k", key, F.lit(most), F.lit(20 * most)).alias("top"), F.count(F.lit(1)).alias("events")).first()
     return [item["item"] for item in found["top"] or [] if item["count"] >= share * found["events"]]
 
 

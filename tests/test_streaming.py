@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import random
 from collections import Counter
 
 from pyspark.errors import AnalysisException
@@ -7,7 +8,7 @@ from pyspark.errors import AnalysisException
 from orderflow.plans import current, streams
 from orderflow.sources.tables import Tables
 from orderflow.sources.topics import ENVELOPE_DDL
-from orderflow.streaming import pricing, records, tables, totals
+from orderflow.streaming import batches, positions, pricing, records, tables, totals
 from orderflow.streaming.sources import topic_stream
 from tests import model
 
@@ -134,6 +135,61 @@ def test_totals_follow_orders_and_products_across_restarts(spark, small_dir, tmp
     assert step() == step() == {"10": "$6.00"}
 
 
+def test_a_product_change_reads_only_its_part_of_the_index_and_orders(spark, small_dir, tmp_path, monkeypatch):
+    reg = Tables(spark, small_dir).registry
+    products = _Log(spark, str(tmp_path / "products"), "products", reg.latest("products").schema_id)
+    orders = _Log(spark, str(tmp_path / "orders"), "orders", reg.latest("orders").schema_id)
+    base = tmp_path / "tables"
+    monkeypatch.setattr(totals, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 3)
+
+    def step():
+        totals.start_totals(topic_stream(spark, orders.path), topic_stream(spark, products.path), reg, str(base),
+                            str(tmp_path / "checkpoint"), buckets=8).awaitTermination()
+        return {r["key"]: r["price"] for r in totals.read_totals(spark, str(base), reg).collect()}
+
+    products.append([(str(p), {"id": p, "product_cost": f"${p}.00"}) for p in range(1, 9)])
+    orders.append([(str(10 * p), {"id": 10 * p, "items_ordered": f"[{p}, {p}]", "create_time": "1"}) for p in range(1, 9)])
+    expected = {str(10 * p): f"${2 * p}.00" for p in range(1, 9)}
+    assert step() == expected
+    for price in range(20, 24):  # the index is stored anew on the way
+        products.append([("3", {"id": 3, "product_cost": f"${price}.00"})])
+        expected["30"] = f"${2 * price}.00"
+        assert step() == expected
+    # What another micro-batch must not read can no longer be read.
+    bucket = {name: spark.createDataFrame([(name,)], "key string").select(tables.key_bucket(8)).first()[0] for name in ("3", "30")}
+    for folder, own in (("_listings", bucket["3"]), ("orders/rows", bucket["30"])):
+        files = [f for f in (base / folder).rglob("part-*.parquet") if f.parent.name != f"bucket={own}"]
+        assert files
+        for file in files:
+            (file.parent / f".{file.name}.crc").unlink()
+            file.write_bytes(b"")
+    products.append([("3", {"id": 3, "product_cost": "$1.00"})])
+    assert step() == expected | {"30": "$2.00"}
+
+
+def test_positions_are_few_ranges_and_late_or_repeated_records_are_told_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(positions, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(positions, "BLOCK", 1000)
+    seen, read = str(tmp_path / "seen"), set()
+    draw = random.Random(6)
+    waiting = [(p, o) for p in range(2) for o in range(3500)]
+    late = set(draw.sample(waiting, 300))
+    given = [[w for w in waiting if w not in late and w[1] // 500 == part] for part in range(7)]
+    given[4] += draw.sample(given[1], 50) * 2  # read before, and twice here
+    given += [sorted(late)[:200], waiting[:900], sorted(late)[150:]]
+    for number, batch in enumerate(given):
+        for attempt in range(1 + (number == 5)):  # one micro-batch is retried
+            rows = spark.createDataFrame([("orders", p, o, f"{p}-{o}") for p, o in batch], "topic string, partition int, offset bigint, key string")
+            got = [(r["partition"], r["offset"]) for r in positions.new_records(rows, seen, number).collect()]
+            assert len(got) == len(set(got)) and set(got) == set(batch) - read
+        read |= set(batch)
+    ranges = positions.read_ranges(spark, seen, len(given)).collect()
+    assert sum(r["high"] - r["low"] + 1 for r in ranges) == len(waiting) == len(read)
+    assert len(ranges) == 2 * 4
+
+
 def _priced(spark, out):
     try:
         return [(r["key"], r["price"]) for r in spark.read.parquet(out).collect()]
