@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderflow.functions import records as rec
@@ -10,29 +10,30 @@ from orderflow.schemas import Registry
 from orderflow.sources.topics import ENVELOPE, distinct_records
 
 
-def rendered_records(logs: DataFrame, registry: Registry, topics) -> DataFrame:
+def rendered_records(logs: DataFrame, registry: Registry, topics, undecodable: Observation | None = None) -> DataFrame:
     """Distinct usable records of several topics, each rendered as JSON ('null' for a tombstone).
 
-    Records that fail validation are dropped; ``undecodable`` counts them as
-    an observed metric of the query.
+    Records that fail validation are dropped; ``undecodable``, when given,
+    counts them as ``records`` once the query has run, each once however often
+    it was read.
     """
     checked = rec.check_records(logs.select(*ENVELOPE), registry, topics)
-    checked = checked.observe("undecodable", F.count(F.when(F.col("reason").isNotNull(), 1)).alias("records"))
-    usable = checked.filter(rec.usable(checked))
     rendering = None
     for t in topics:
         schema = registry.latest(t)
         body = rec.record_json(schema, F.struct(*rec.decoded_fields(schema)))
         rendering = F.when(F.col("topic") == F.lit(t), body) if rendering is None else rendering.when(
             F.col("topic") == F.lit(t), body)
-    rendering = F.when(F.col("value").isNull(), F.lit("null")).otherwise(rendering)
-    rendered = usable.select("topic", "partition", "offset", "key", rendering.alias("rendering"))
-    return distinct_records(rendered)
+    rendering = F.when(rec.usable(checked), F.when(F.col("value").isNull(), F.lit("null")).otherwise(rendering))
+    rendered = distinct_records(checked.select("topic", "partition", "offset", "key", rendering.alias("rendering")))
+    if undecodable is not None:
+        rendered = rendered.observe(undecodable, F.count(F.when(F.col("rendering").isNull(), 1)).alias("records"))
+    return rendered.filter(F.col("rendering").isNotNull())
 
 
-def record_log_lines(logs: DataFrame, registry: Registry, topics) -> DataFrame:
+def record_log_lines(logs: DataFrame, registry: Registry, topics, undecodable: Observation | None = None) -> DataFrame:
     """``[[topic]] rendering`` per usable record of a multi-topic subscription."""
-    rendered = rendered_records(logs, registry, topics)
+    rendered = rendered_records(logs, registry, topics, undecodable)
     line = F.concat(F.lit("[["), F.col("topic"), F.lit("]] "), F.col("rendering"))
     return rendered.select("topic", "partition", "offset", "key", line.alias("line"))
 

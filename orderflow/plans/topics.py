@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions import records as rec
@@ -18,16 +18,19 @@ from orderflow.sources.tables import Tables
 from orderflow.sources.topics import replay, union_logs
 
 
-def log_all_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+def log_all_topics(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """One subscription to the four topics; every usable record logged with its topic name.
 
-    The log lines are written as text under a new run folder; the returned
-    rows are read back from the written record table.
+    The log lines are written as text under ``out``, by default a new run
+    folder, and so is the number of records that can't be decoded
+    (``undecodable``). The returned rows are read back from the record table.
     """
     t = Tables(spark, base_dir)
-    lines = consume.record_log_lines(union_logs([t.log(x) for x in DATA_TOPICS]), t.registry, DATA_TOPICS)
-    out = run_dir(spark, "record-log")
+    undecodable = Observation()
+    lines = consume.record_log_lines(union_logs([t.log(x) for x in DATA_TOPICS]), t.registry, DATA_TOPICS, undecodable)
+    out = out or run_dir(spark, "record-log")
     lines.write.parquet(f"{out}/records")
+    spark.createDataFrame([(undecodable.get["records"],)], "records bigint").write.parquet(f"{out}/undecodable")
     written = spark.read.parquet(f"{out}/records")
     log_sink.write_text_log(written, f"{out}/text")
     return written

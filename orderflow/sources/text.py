@@ -13,7 +13,7 @@ for reading files with Spark).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions import records as rec
@@ -25,17 +25,22 @@ BOM = "\ufeff"
 def read_text_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read text files as ``file_name, line_no, line`` rows.
 
-    Line numbers come from each file's own order, so each file is read whole
-    (``wholetext``) by one task and exploded into its numbered lines; queued
-    payload files are expected to be modest in size.
+    A large file is read in blocks by many tasks. A line's number is its place
+    in its block after the lines of the blocks before it, which one pass over
+    the files counts. Lines end at line feeds alone; a line that crosses the end
+    of a block belongs to the block where it starts. A byte-order mark is no
+    part of the first line, and an empty file has no lines.
     """
-    df = spark.read.text(paths, wholetext=True)
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    with_name = df.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                          body.alias("_text"))
-    lines = with_name.select("file_name", F.posexplode(F.split(F.col("_text"), "\n")).alias("_pos", "line"))
-    return lines.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    before = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = lines.groupBy("_file", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    # One row for each block, so small against the files.
+    shifts = counts.select("_file", "_start", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    name = F.url_decode(F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B")))
+    return lines.join(F.broadcast(shifts), ["_file", "_start"]).select(
+        name.alias("file_name"), (F.col("_id") + F.col("_shift")).alias("line_no"), "line")
 
 
 def split_lines(lines: DataFrame, registry: Registry, topics=DATA_TOPICS) -> DataFrame:

@@ -1,8 +1,11 @@
 import datetime as dt
 import json
 
+import pytest
+
 from orderflow.operators import changelog, merchant
 from orderflow.plans import merchant as jobs
+from orderflow.sinks import buckets
 from orderflow.sources import database
 from orderflow.sources.tables import Tables
 from tests import model
@@ -185,3 +188,67 @@ def test_synced_topics_equal_the_database(spark, table_dir, tmp_path):
         now = changelog.latest_entities(log.unionByName(spark.read.parquet(f"{appended}/{entity}")), t.registry, entity)
         left = {r["key"] for r in merchant.reconcile(published, now, fields, entity).collect()}
         assert left <= {r["key"] for r in rejected.collect()}
+
+
+def test_a_stop_between_rounds_loses_and_repeats_nothing(spark, small_dir, tmp_path, monkeypatch):
+    state, moved = str(tmp_path / "state"), []
+    move = jobs.move_folder
+
+    def stopping(spark, source, target):
+        if len(moved) == 3:
+            raise OSError("stopped for this test")
+        moved.append(target)
+        move(spark, source, target)
+
+    monkeypatch.setattr(jobs, "move_folder", stopping)
+    with pytest.raises(OSError, match="stopped"):
+        jobs.extract_in_rounds(spark, small_dir, batch_size=40, state_dir=state)
+    monkeypatch.setattr(jobs, "move_folder", move)
+    rest = jobs.extract_in_rounds(spark, small_dir, batch_size=40, state_dir=state)
+    assert rest.agg({"round": "min"}).first()[0] == 4
+    stored = spark.read.parquet(f"{state}/rounds").select("id", "round").collect()
+    whole = jobs.extract_in_rounds(spark, small_dir, batch_size=40).select("id", "round").collect()
+    assert sorted(stored) == sorted(whole)
+    assert len(stored) == rest.count() + 120
+
+
+def test_a_stop_while_publishing_changes_repeats_nothing(spark, small_dir, tmp_path, monkeypatch):
+    state, append = str(tmp_path / "state"), jobs.topic_sink.append
+
+    def stopping(records, path, topic, *args, **options):
+        if topic == jobs.ENTITIES[2]:
+            raise OSError("stopped for this test")
+        return append(records, path, topic, *args, **options)
+
+    monkeypatch.setattr(jobs.topic_sink, "append", stopping)
+    with pytest.raises(OSError, match="stopped"):
+        jobs.publish_merchant_changes(spark, small_dir, state_dir=state)
+    monkeypatch.setattr(jobs.topic_sink, "append", append)
+    again = jobs.publish_merchant_changes(spark, small_dir, state_dir=state)
+    assert {r["topic"] for r in again.select("topic").distinct().collect()} == set(jobs.ENTITIES[2:])
+    published = [(e, r["key"]) for e in jobs.ENTITIES for r in spark.read.parquet(f"{state}/topics/{e}").select("key").collect()]
+    whole = jobs.publish_merchant_changes(spark, small_dir).select("topic", "key").collect()
+    assert sorted(published) == sorted(map(tuple, whole))
+
+
+def test_loads_rewrite_only_buckets_with_new_rows(spark, small_dir, tmp_path):
+    # Made-up customer rows for the test.
+    path, ddl = str(tmp_path / "table"), "id string, customer_name string"
+    buckets.create_table(spark.createDataFrame([(str(i), "old") for i in range(500)], ddl), path)
+    before = set((tmp_path / "table" / "rows").rglob("part-*"))
+    buckets.insert_rows(spark.createDataFrame([("a", "new"), ("b", "new")], ddl), path)
+    buckets.insert_rows(spark.createDataFrame([("a", "new"), ("b", "new")], ddl), path)  # repeated after a failure
+    left = before.intersection((tmp_path / "table" / "rows").rglob("part-*"))
+    assert len(before) - 2 <= len(left) < len(before)
+    rows = [tuple(r) for r in buckets.read_table(spark, path).collect()]
+    assert sorted(rows) == sorted([(str(i), "old") for i in range(500)] + [("a", "new"), ("b", "new")])
+
+
+def test_a_second_load_sees_the_first(spark, small_dir, tmp_path):
+    table = str(tmp_path / "customers")
+    first = jobs.load_merchant_tables(spark, small_dir, table_dir=table)
+    loaded = {r["id"] for r in first.filter("outcome = 'loaded'").collect()}
+    second = {r["id"]: r["outcome"] for r in jobs.load_merchant_tables(spark, small_dir, table_dir=table).collect()}
+    assert loaded and all(second[i] == "exists" for i in loaded)
+    old = Tables(spark, small_dir).merchant("customers")
+    assert buckets.read_table(spark, table).count() == old.count() + len(loaded)
