@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import text, values
+from orderflow.operators import sequences
 from orderflow.operators.lookup import lookup_join
 from orderflow.operators.pricing import order_lines
 
@@ -133,3 +134,45 @@ def stock_shortfalls(orders: DataFrame, products: DataFrame, waiting: tuple[str,
         F.col("needed") > F.col("stock"))
     return short.select("product_id", "product_name", "seller_id", "stock", "needed", "orders",
                         (F.col("needed") - F.col("stock")).alias("missing"))
+
+
+def products_bought_together(orders: DataFrame) -> DataFrame:
+    """Pairs of products listed in one order, with ``lift``: how much more often than chance.
+
+    Orders with equal lists are counted first, so that a common list is
+    expanded into its pairs once.
+    """
+    items = F.array_sort(F.array_distinct(values.item_list(F.col("items_ordered"))))
+    lists = orders.select(items.alias("items")).filter(F.size("items") > 0).groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+    singles = lists.select(F.explode("items").alias("id"), "n").groupBy("id").agg(F.sum("n").alias("orders"))
+    firsts = lists.filter(F.size("items") > 1).select("items", "n", F.posexplode("items").alias("at", "product_a"))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    pairs = firsts.select("n", "product_a", F.explode(later).alias("product_b")).groupBy("product_a", "product_b").agg(
+        F.sum("n").alias("orders"))
+    counted = pairs.join(singles.select(F.col("id").alias("product_a"), F.col("orders").alias("orders_a")), "product_a").join(
+        singles.select(F.col("id").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+    total = lists.agg(F.sum("n").alias("_total")).withColumn("_one", F.lit(1))  # one row
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return counted.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").select(
+        "product_a", "product_b", "orders", "orders_a", "orders_b", (F.col("orders").cast("double") * F.col("_total") / chance).alias("lift"))
+
+
+def shippable_orders(orders: DataFrame, products: DataFrame, waiting: tuple[str, ...] = ("SUBMITTED", "PROCESSED")) -> DataFrame:
+    """Waiting orders with ``ready`` and ``short_items``, served from stock by creation time, then key.
+
+    An order keeps its claim on stock even if it can't be sent. A product's
+    claims are summed day by day, so that one in many orders is not summed in
+    one task.
+    """
+    created = F.coalesce(F.unix_millis(values.parse_epoch_ms(F.col("create_time"))), F.lit(values.MAX_EPOCH_MS + 1))
+    items = values.item_list(F.col("items_ordered"))
+    served = orders.filter(F.col("order_status").isin(*waiting) & (F.size(items) > 0)).select("key", "customer_id", created.alias("_at"), items.alias("_items"))
+    needs = served.select("key", "customer_id", "_at", F.explode("_items").alias("product_id")).groupBy(
+        "key", "customer_id", "_at", "product_id").agg(F.count(F.lit(1)).alias("_pieces"))
+    claims = sequences.running_sum(needs, ["product_id"], [F.col("_at"), F.col("key")], "_pieces", "_claimed",
+                                   F.floor(F.col("_at") / MILLIS_PER_DAY))
+    stock = products.select(F.col("key").alias("_pkey"), F.col("product_quantity").alias("_stock"))
+    found = lookup_join(claims, stock, F.col("product_id").cast("string") == F.col("_pkey"), "left")
+    short = F.when(F.coalesce(F.col("_claimed") > F.col("_stock"), F.lit(True)), F.col("product_id"))
+    return found.groupBy("key", "customer_id").agg(F.array_sort(F.collect_list(short)).alias("short_items")).select(
+        "key", "customer_id", (F.size("short_items") == 0).alias("ready"), "short_items")

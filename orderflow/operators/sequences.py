@@ -71,6 +71,21 @@ def running_max_before(df: DataFrame, keys: list[str], order: str, value: str, o
     return joined.withColumn(out, best).drop("_in_chunk", "_carry", "_chunk")
 
 
+def running_sum(df: DataFrame, keys: list[str], order: list[Column], value: str, out: str, chunk: Column) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over a key's records up to and including this one.
+
+    ``chunk`` must not fall along ``order``, which must tell a key's records apart.
+    """
+    chunk_keys = keys + ["_chunk"]
+    df = df.withColumn("_chunk", chunk).repartition(*chunk_keys)
+    within = Window.partitionBy(*chunk_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    per_chunk = df.groupBy(*chunk_keys).agg(F.sum(value).alias("_sum"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select(*chunk_keys, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carry"))
+    return df.withColumn("_own", F.sum(value).over(within)).join(carry, chunk_keys).withColumn(
+        out, F.col("_own") + F.col("_carry")).drop("_own", "_carry", "_chunk")
+
+
 def dense_positions(df: DataFrame, group: list[str], order: list[str], out: str = "_position",
                     tasks: int | None = None) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its ``group`` under ``order``.

@@ -100,6 +100,17 @@ def stock_shortfalls(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.stock_shortfalls(latest(t, "orders"), latest(t, "products"))
 
 
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that are ordered together, and how much more often than chance."""
+    return reports.products_bought_together(latest(Tables(spark, base_dir), "orders"))
+
+
+def shippable_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Waiting orders that current stock can serve in full, first come, first served."""
+    t = Tables(spark, base_dir)
+    return reports.shippable_orders(latest(t, "orders"), latest(t, "products"))
+
+
 # Equivalent SQL (DuckDB) over the tables registered as views under their names.
 ORDER_STATUS_COUNTS_SQL = f"""
     SELECT order_status, count(*) AS orders FROM ({LATEST_ORDERS_SQL}) GROUP BY order_status

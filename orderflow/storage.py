@@ -38,3 +38,9 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
     storage.mkdirs(new.getParent())
     if storage.exists(new) or not storage.rename(old, new):
         raise OSError(f"can't move {source} to {target}")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has been committed."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)

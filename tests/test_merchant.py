@@ -252,3 +252,76 @@ def test_a_second_load_sees_the_first(spark, small_dir, tmp_path):
     assert loaded and all(second[i] == "exists" for i in loaded)
     old = Tables(spark, small_dir).merchant("customers")
     assert buckets.read_table(spark, table).count() == old.count() + len(loaded)
+
+
+def test_read_ranges_are_even_and_cover_every_row_once(spark, table_dir):
+    plans = {}
+    for r in jobs.plan_merchant_reads(spark, table_dir).collect():
+        plans.setdefault(r["entity"], []).append(r)
+    assert set(plans) == set(jobs.ENTITIES)
+    for entity, ranges in plans.items():
+        ids = [r["id"] for r in model.rows(table_dir, f"merchant_{entity}")]
+        ranges.sort(key=lambda r: r["range_no"])
+        readers = min(8, len(ids))
+        assert [r["range_no"] for r in ranges] == list(range(readers))
+        assert [r["upper"] for r in ranges[:-1]] == [r["lower"] for r in ranges[1:]]
+        assert ranges[0]["lower"] is None and ranges[-1]["upper"] is None
+        bound = type(ids[0])
+        for r in ranges:
+            inside = [i for i in ids if (r["lower"] is None or i >= bound(r["lower"])) and (r["upper"] is None or i < bound(r["upper"]))]
+            assert len(inside) == r["rows"]
+            assert abs(r["rows"] - len(ids) / readers) <= max(1, len(ids) / readers / 10)
+
+
+def test_ranges_of_small_and_skewed_tables(spark):
+    few = spark.createDataFrame([("b",), ("a'",), ("É",)], "id string")
+    ranges = database.plan_ranges(few)
+    assert [(r["lower"], r["upper"], r["rows"]) for r in ranges.orderBy("range_no").collect()] == [(None, "b", 1), ("b", "É", 1), ("É", None, 1)]
+    assert database.range_predicates(ranges, "id") == ["id < 'b'", "id >= 'b' AND id < 'É'", "id >= 'É'"]
+    none = database.plan_ranges(few.limit(0))
+    assert [tuple(r) for r in none.collect()] == [(0, None, None, 0)]
+    assert database.range_predicates(none, "id") == ["1 = 1"]
+
+
+def test_replicated_changes_keep_commit_order(spark, table_dir, tmp_path):
+    t, state, source = Tables(spark, table_dir), str(tmp_path / "state"), str(tmp_path / "tables")
+    t.table("schema_subjects").write.parquet(f"{source}/schema_subjects.parquet")
+    changes = t.table("merchant_changes")
+    middle = changes.approxQuantile("change_id", [0.5], 0.1)[0]
+    for part in (f"change_id <= {middle}", "true"):  # the second delivery repeats the first
+        changes.filter(part).write.mode("append").parquet(f"{source}/merchant_changes.parquet")
+        got = jobs.replicate_merchant_changes(spark, source, state).collect()
+    assert jobs.replicate_merchant_changes(spark, source, state).count() == len(got)
+    want = {}
+    for r in changes.collect():
+        after, whole = r["after"], r["table_name"] in ("products", "orders")
+        fits = not whole or (r["id"].lstrip("-").isdigit() and str(int(r["id"])) == r["id"] and -2**31 <= int(r["id"]) < 2**31)
+        if r["table_name"] in jobs.ENTITIES and fits and not (r["table_name"] == "orders" and after and after["create_time"] is None):
+            want[r["change_id"]] = (r["table_name"], r["id"])
+    assert {r["change_id"] for r in got} == set(want) and len(got) == len(want)
+    offsets, homes = {}, {}
+    for r in sorted(got, key=lambda r: r["change_id"]):
+        assert (r["topic"], r["key"]) == want[r["change_id"]]
+        offsets.setdefault((r["topic"], r["partition"]), []).append(r["offset"])
+        homes.setdefault((r["topic"], r["key"]), []).append((r["partition"], r["offset"]))
+    assert all(sorted(found) == list(range(len(found))) for found in offsets.values())
+    assert all(len({p for p, _ in places}) == 1 and places == sorted(places) for places in homes.values())
+    deleted = {r["change_id"] for r in changes.filter("after is null").collect()}
+    assert {r["change_id"] for r in got if r["body"] is None} == deleted & set(want)
+    rejected = spark.read.parquet(f"{state}/quarantine").select("change_id").collect()
+    assert len(rejected) + len(got) == changes.select("change_id").distinct().count()
+
+
+def test_replicated_rows_have_the_bodies_of_a_snapshot(spark, small_dir):
+    t = Tables(spark, small_dir)
+    changes = t.table("merchant_changes").filter("after is not null")
+    bodies = {r["change_id"]: json.loads(r["body"]) for r in jobs.replicate_merchant_changes(spark, small_dir).collect() if r["body"]}
+    for entity in jobs.ENTITIES:
+        kind = t.merchant(entity).schema["id"].dataType.simpleString()
+        own = changes.filter(changes.table_name == entity).dropDuplicates(["change_id"])
+        for row in own.collect()[:20]:
+            one = own.filter(own.change_id == row["change_id"]).selectExpr(f"cast(id as {kind}) id", "after.*")
+            if row["change_id"] in bodies:
+                body = merchant.snapshot_events(one, t.registry.latest(entity), entity)[0].first()["body"]
+                assert bodies[row["change_id"]] == json.loads(body)
+                break

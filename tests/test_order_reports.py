@@ -1,5 +1,8 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import combinations
+
+import pytest
 
 from orderflow.operators import reports
 from orderflow.plans import orders
@@ -136,3 +139,31 @@ def test_drift_compares_totals_at_the_costs_of_each_event(spark, table_dir):
             before = (sorted(items), bill)
     got = [tuple(r) for r in orders.priced_order_drift(spark, table_dir).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_products_bought_together(spark, table_dir):
+    baskets = [set(items) for o in model.latest(table_dir, "orders").values() if (items := model.parse_list(o["items_ordered"]))]
+    single = Counter(i for b in baskets for i in b)
+    pairs = Counter(p for b in baskets for p in combinations(sorted(b), 2))
+    got = {(r["product_a"], r["product_b"]): (r["orders"], r["orders_a"], r["orders_b"], pytest.approx(r["lift"]))
+           for r in orders.products_bought_together(spark, table_dir).collect()}
+    assert got == {(a, b): (n, single[a], single[b], n * len(baskets) / (single[a] * single[b])) for (a, b), n in pairs.items()}
+
+
+def test_shippable_orders_are_served_in_turn(spark, table_dir):
+    products = model.latest(table_dir, "products")
+    waiting = []
+    for key, o in model.latest(table_dir, "orders").items():
+        items = model.parse_list(o["items_ordered"])
+        if o["order_status"] in ("SUBMITTED", "PROCESSED") and items:
+            text = o["create_time"]
+            known = text.isascii() and text.isdigit() and int(text) <= 253402300799999
+            waiting.append((not known, int(text) if known else 0, key, items, o["customer_id"]))
+    claimed, want = Counter(), {}
+    for _, _, key, items, customer in sorted(waiting):
+        claimed.update(items)
+        short = sorted({i for i in items if str(i) not in products or claimed[i] > products[str(i)]["product_quantity"]})
+        want[key] = (customer, not short, short)
+    got = {r["key"]: (r["customer_id"], r["ready"], r["short_items"]) for r in orders.shippable_orders(spark, table_dir).collect()}
+    assert got == want
+    assert len({ready for _, ready, _ in want.values()}) == 2
