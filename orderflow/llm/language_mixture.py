@@ -10,7 +10,6 @@ words adds none.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +25,6 @@ UNDETERMINED = "und"
 
 # Bytes outside letters become blanks; bytes of multi-byte characters count as letters.
 _LETTERS = np.array([b if chr(b).isalpha() and b < 128 or b >= 128 else 32 for b in range(256)], dtype=np.uint8)
-_A_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -158,7 +156,7 @@ def language_of(model: LanguageModel, text: Column, context) -> Column:
             full, chosen = mixture(part, model)
             top = chosen.argmax(axis=1) if model.languages else np.zeros(len(part), int)
             for value, every, own, best in zip(part, full, chosen, top, strict=True):
-                if value is None or not model.languages or not own[best] or not _A_LETTER.search(value):
+                if value is None or not model.languages or not own[best] or not any(map(str.isalpha, value)):
                     out.append({"lang": UNDETERMINED, "score": 0.0, "languages": []})
                     continue
                 held = [i for i in np.argsort(-own, kind="stable") if own[i] > 0]

@@ -15,11 +15,13 @@ def model(spark):
 
 
 def test_single_mixed_and_odd_texts(spark, model):
-    texts = [ENGLISH, GERMAN, f"{ENGLISH} {GERMAN} {ENGLISH}", "", None, "12 + 30 = 42 !", "the " * 50_000]
+    texts = [ENGLISH, GERMAN, f"{ENGLISH} {GERMAN} {ENGLISH}", "", None, "12 + 30 = 42 !", "the " * 50_000, "½ ² Ⅷ", ENGLISH, ENGLISH]
     # An extra column named like the result is replaced.
     docs = spark.createDataFrame([(i, t, "kept?") for i, t in enumerate(texts)], "doc_id int, text string, language string")
     got = {r["doc_id"]: r["language"] for r in detect_languages(docs, model).collect()}
-    assert [got[i]["lang"] for i in range(7)] == ["en", "de", "en", "und", "und", "und", "en"]
+    assert [got[i]["lang"] for i in range(10)] == ["en", "de", "en", "und", "und", "und", "en", "und", "en", "en"]
+    assert got[0] == got[8] == got[9]
+    assert detect_languages(docs.limit(0), model).collect() == []
     assert {x["lang"] for x in got[2]["languages"]} == {"en", "de"}
     shares = {x["lang"]: x["share"] for x in got[2]["languages"]}
     assert shares["en"] == pytest.approx(2 / 3, abs=0.08)
