@@ -25,10 +25,12 @@ def log_order_columns(df: DataFrame, keys: list[str], offset_chunk: int = DEFAUL
 
     A key whose records share one partition is ordered by offset; otherwise by
     (timestamp, partition, offset). ``_ord`` is a struct comparable within a
-    key; ``_chunk`` is a bigint increasing with ``_ord``.
+    key; ``_chunk`` is a bigint increasing with ``_ord``. Records without a key
+    are left out.
     """
-    spread = df.groupBy(*keys).agg((F.min("partition") == F.max("partition")).alias("_single"))
-    joined = df.join(spread, keys)
+    # Few keys have records in several partitions, so the table that adaptive execution broadcasts is small.
+    spread = df.groupBy(*keys).agg((F.min("partition") < F.max("partition")).alias("_spread")).filter("_spread")
+    joined = df.dropna(subset=keys).join(spread, keys, "left").withColumn("_single", F.isnull("_spread")).drop("_spread")
     t = F.when(F.col("_single"), F.lit(0).cast("bigint")).otherwise(F.unix_micros(F.col("timestamp")))
     chunk = F.when(F.col("_single"), F.floor(F.col("offset") / F.lit(offset_chunk))).otherwise(
         F.floor(F.unix_micros(F.col("timestamp")) / F.lit(time_chunk_us))).cast("bigint")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions import records as rec
-from orderflow.operators import changelog, drift, pricing, reports, sequences
+from orderflow.operators import asof, changelog, drift, pricing, reports, sequences
 from orderflow.plans.current import (LATEST_CUSTOMERS_SQL, LATEST_ORDERS_SQL, LATEST_PRODUCTS_SQL,
                                      LATEST_SELLERS_SQL, ORDER_LINES_SQL, ORDER_TOTALS_SQL, latest)
 from orderflow.sources.tables import Tables
@@ -81,17 +81,26 @@ def stale_products(spark: SparkSession, base_dir: str, max_age_days: int = 30) -
 def priced_order_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-sent orders whose total moved although their items did not, as product prices changed."""
     t = Tables(spark, base_dir)
-    ordered = {}
-    for topic, fields in (("orders", ["customer_id", "items_ordered"]), ("products", ["product_cost"])):
-        decoded = changelog.usable_records(t.log(topic), t.registry, topic).select(
-            *RECORD_ID, "timestamp", "key", F.col("value").isNull().alias("tombstone"),
-            *rec.decoded_fields(t.registry.latest(topic))).select(
-            *RECORD_ID, "timestamp", "key", "tombstone", *fields)
-        # Checked once and stored: the ordered scans read their input several times.
-        path = run_dir(spark, f"drift-{topic}")
-        distinct_records(decoded).write.parquet(path)
-        ordered[topic] = sequences.log_order_columns(spark.read.parquet(path), ["key"])
-    return drift.order_drift(drift.totals_at_event_time(ordered["orders"], ordered["products"]))
+    orders = _history(t, "orders", ["customer_id", "items_ordered"])
+    return drift.order_drift(drift.totals_at_event_time(orders, _history(t, "products", ["product_cost"])))
+
+
+def _history(t: Tables, topic: str, fields: list[str]) -> DataFrame:
+    """A topic's usable records with some of their fields, in log order."""
+    decoded = changelog.usable_records(t.log(topic), t.registry, topic).select(
+        *RECORD_ID, "timestamp", "key", F.col("value").isNull().alias("tombstone"),
+        *rec.decoded_fields(t.registry.latest(topic))).select(*RECORD_ID, "timestamp", "key", "tombstone", *fields)
+    # Checked once and stored: the ordered scans read their input several times.
+    path = run_dir(t.spark, f"history-{topic}")
+    distinct_records(decoded).write.parquet(path)
+    return sequences.log_order_columns(t.spark.read.parquet(path), ["key"])
+
+
+def sales_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ordered item with customer, product and seller details as they stood when the order was placed."""
+    t = Tables(spark, base_dir)
+    return asof.sales_facts(latest(t, "orders"), _history(t, "products", ["product_name", "product_cost", "seller_id"]),
+                            _history(t, "customers", ["customer_address"]), _history(t, "sellers", ["seller_company"]))
 
 
 def stock_shortfalls(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from orderflow.operators.lookup import frequent_keys, spread_lookup
+from orderflow.operators.observe import sampled
 
 
 def test_a_hot_key_is_split_without_adaptive_execution(spark):
@@ -30,3 +33,15 @@ def test_no_frequent_keys(spark):
     assert frequent_keys(events, F.col("asked")) == [] == frequent_keys(events.limit(0), F.col("asked"))
     table = events.select(F.col("asked").alias("key"))
     assert spread_lookup(events, table, F.col("asked"), F.col("key"), [], F.col("asked")).count() == 1000
+
+
+def test_samples_are_uniform_and_repeatable(spark):
+    chosen = Counter()
+    for topic in range(60):
+        log = spark.range(40).select(F.lit(str(topic)).alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+        first = {r["offset"] for r in sampled(log, 10).collect()}
+        assert len(first) == 10
+        chosen.update(first)
+    assert first == {r["offset"] for r in sampled(log.repartition(7), 10).collect()}
+    assert len(chosen) == 40 and max(chosen.values()) < 32  # 15 each on average
+    assert sampled(log, 100).count() == 40

@@ -3,6 +3,7 @@ from decimal import Decimal
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.operators import reports
 from orderflow.plans import orders
@@ -167,3 +168,32 @@ def test_shippable_orders_are_served_in_turn(spark, table_dir):
     got = {r["key"]: (r["customer_id"], r["ready"], r["short_items"]) for r in orders.shippable_orders(spark, table_dir).collect()}
     assert got == want
     assert len({ready for _, ready, _ in want.values()}) == 2
+
+
+def test_sales_facts_have_the_details_of_their_time(spark, table_dir):
+    histories = {}
+    for topic in ("products", "customers", "sellers"):
+        fields = {(r["partition"], r["offset"]): obj for r, obj in model.valid_records(table_dir, topic)}
+        reasons = {place[1:]: reason for place, reason in model.validated(table_dir).items() if place[0] == topic}
+        kept = [(r, fields.get((r["partition"], r["offset"]))) for r in model.distinct_log(table_dir, topic)
+                if r["value"] is None or reasons[r["partition"], r["offset"]] is None]
+        histories[topic] = model.in_log_order(kept)
+
+    def state(topic, key, time):
+        if key is None or time is None:
+            return {}
+        return next((obj or {} for r, obj in reversed(histories[topic].get(key, [])) if r["timestamp"].timestamp() * 1000 <= time), {})
+
+    want = {}
+    for key, o in model.latest(table_dir, "orders").items():
+        text = o["create_time"]
+        time = int(text) if text.isascii() and text.isdigit() and int(text) <= 253402300799999 else None
+        for position, item in enumerate(model.parse_list(o["items_ordered"]) or []):
+            product = state("products", str(item), time)
+            want[key, position] = (item, time, o["customer_id"], state("customers", o["customer_id"], time).get("customer_address"),
+                                   product.get("product_name"), model.parse_money(product["product_cost"]) if product else None,
+                                   product.get("seller_id"), state("sellers", product.get("seller_id"), time).get("seller_company"))
+    facts = orders.sales_facts(spark, table_dir).withColumn("ordered_at", F.unix_millis("ordered_at"))
+    got = facts.collect()
+    assert len(got) == len(want)
+    assert {(r["order_key"], r["position"]): tuple(r)[2:] for r in got} == want
