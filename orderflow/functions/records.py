@@ -69,9 +69,9 @@ def body_fault(schema: RecordSchema, json_col: str = JSON_COL, keys_col: str = K
 
     Reads the per-field kind columns added by ``parse_text`` (see ``field_kinds``).
     """
-    names = schema.field_names
-    keys = F.col(keys_col)
-    unknown = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in names]))) > 0
+    # Names of an object differ, so any beyond the fields that are present are unknown.
+    present = sum((F.col(kind_col(n)).isNotNull().cast("int") for n in schema.field_names), F.lit(0))
+    unknown = F.size(keys_col) > present
     null_field = F.lit(False)
     missing = F.lit(False)
     wrong = F.lit(False)
@@ -124,15 +124,15 @@ def parse_text(df: DataFrame, text: Column, field_names=(), extra: tuple[Column,
     object), and each named field's kind is computed once per row. ``extra``
     columns are computed alongside the parse.
     """
-    # The parser stops after one value. As the first item of a list that ends with
-    # the text's own hash, a text that goes on after its value shows.
+    # The parser stops after one value. Nothing can follow an object whose first closing brace ends the text. Any other text
+    # must also parse as the first item of a list that goes on with the text's own hash and ends there.
     mark = F.xxhash64(text)
-    listed = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))))
-    out = df.select("*", F.inline(F.array(F.struct(listed.alias("_listed"), mark.alias("_mark"), *extra))))
-    alone = (F.try_variant_get("_listed", F.lit("$[1]"), "bigint") == F.col("_mark")) & F.try_variant_get(
-        "_listed", F.lit("$[2]"), "variant").isNull()
-    parsed = F.when(alone, F.try_variant_get("_listed", F.lit("$[0]"), "variant"))
-    out = out.select("*", F.inline(F.array(F.struct(parsed.alias(JSON_COL))))).drop("_listed", "_mark")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(listed, F.lit("$[1]"), "bigint") == mark) & F.try_variant_get(
+        listed, F.lit("$[2]"), "variant").isNull()
+    closed = F.instr(text, "}") == F.length(text)
+    parsed = F.when(F.is_valid_utf8(text) & (closed | alone), F.try_parse_json(text))
+    out = df.select("*", F.inline(F.array(F.struct(parsed.alias(JSON_COL), *extra))))
     as_map = F.try_variant_get(F.col(JSON_COL), "$", "map<string,variant>")
     derived = [F.map_keys(as_map).alias(KEYS_COL), *field_kinds(field_names)]
     return out.select("*", F.inline(F.array(F.struct(*derived))))
