@@ -6,7 +6,9 @@ what readers and models rely on: punctuation, lengths, country prefixes, the
 script of a name and the gender that its title tells. Names are replaced word
 by word, so that "Mr. Lee" and "Mrs. Ann Lee" still share a surname. A title
 tells a name; the same words elsewhere in the document are replaced too, so that
-a person named once with a title stays hidden and the same. All values
+a person named once with a title stays hidden and the same. Initials stay. Numbers
+written with other separators, and addresses with other capitals, are the same
+value and get the same surrogate, each written as the old one was. All values
 of the corpus are checked against each other: no two get the same surrogate,
 and none gets a value that really occurs.
 """
@@ -23,6 +25,7 @@ from orderflow.llm.shared import cut_lineage, text_hash, whole_rows
 _FEMALE = "Mrs|Ms|Miss|Lady|Frau|Madame|Mme|Mademoiselle|Mlle|[Ss]eñora|Sra|Doña|[Dd]octora|Dra|госпожа|κυρία"
 _MALE = "Mr|Sir|Lord|Herrn?|Monsieur|[Ss]eñor|Sr|господин|κύριος"
 _EITHER = "Mx|Dr|Doctor|Doktor|Docteur|Prof|Professor|Professeur|Profesora?|доктор|профессор|Δρ"
+_TITLE = rf"(?:{_FEMALE}|{_MALE}|{_EITHER})"
 
 # Each pattern starts only where its kind can start, so that long words take linear time.
 PATTERNS = {
@@ -32,9 +35,14 @@ PATTERNS = {
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\d{3}-\d{3}-\d{4}(?!\d)",
     "number": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_FEMALE}|{_MALE}|{_EITHER})\.?\x20)(?!(?:{_FEMALE}|{_MALE}|{_EITHER})(?!\p{{L}}))\p{{Lu}}\p{{L}}++(?:[ -]\p{{Lu}}\p{{L}}++){{0,2}}",
+    "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}}){_TITLE}\.?\x20)(?!{_TITLE}(?!\p{{L}}))(?:\p{{Lu}}\.\x20){{0,3}}\p{{Lu}}\p{{L}}++(?:(?:\x20\p{{Lu}}\.)?[ -]\p{{Lu}}\p{{L}}++){{0,2}}",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# All titles before a name; the search starts only at the first of them.
+_TITLES = rf"(?<!\p{{L}})(?<!(?<!\p{{L}}){_TITLE}\.?\x20)(?:{_TITLE}\.?\x20)++$"
+_INITIAL = r"^\p{Lu}\.$"
+# Calling codes of countries have one, two or three digits.
+_CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _CAPITALISED = r"(?<!\p{L})\p{Lu}\p{L}++"
 _DRAWS_A_LENGTH = 4
 
@@ -88,7 +96,7 @@ def surrogate(kind: Column, value: Column, gender: Column, key: str, attempt: in
     """
     draw = _Draw(F.sha2(F.concat_ws("\0", F.lit(key), kind, value, F.lit(attempt)), 256))
     longer = attempt // _DRAWS_A_LENGTH
-    prefix = F.regexp_extract(value, r"^(?:\+\d{1,3}(?!\d)|[A-Z]{2}(?=\d))?", 0)  # country codes
+    prefix = F.regexp_extract(value, rf"^(?:{_CALLING_CODE}|[A-Z]{{2}}(?=\d))?", 0)
     rest = F.concat(value.substr(F.length(prefix) + 1, F.length(value)), F.lit("0" * longer))
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (draw.below(254, i) + 1).cast("string")), ".")
     # No mail is ever delivered under the reserved ending.
@@ -98,6 +106,27 @@ def surrogate(kind: Column, value: Column, gender: Column, key: str, attempt: in
             .otherwise(F.concat(prefix, _same_form(rest, draw))))
 
 
+def normal_form(kind: Column, value: Column) -> Column:
+    """What all ways to write an e-mail address or a number have in common."""
+    plain = F.concat(F.regexp_extract(value, r"^\+?", 0), F.regexp_replace(value, "[^A-Za-z0-9]", ""))
+    return F.when(kind == "email", F.lower(value)).when(kind.isin("card", "phone", "number", "account"), plain).otherwise(value)
+
+
+def as_written(kind: Column, made: Column, form: Column) -> Column:
+    """The surrogate of a normal form, written as ``form`` is: with its separators or its capitals."""
+    signs = F.regexp_replace(made, "[^A-Za-z0-9]", "")
+
+    def places(upto: Column) -> Column:
+        return F.length(F.regexp_replace(upto, "[^A-Za-z0-9]", ""))
+
+    filled = F.concat(F.array_join(F.transform(F.split(form, ""), lambda char, i: F.when(
+        char.rlike("[A-Za-z0-9]"), signs.substr(places(form.substr(F.lit(1), i + 1)), F.lit(1))).otherwise(char)), ""),
+        signs.substr(places(form) + 1, F.length(signs)))
+    cased = F.array_join(F.transform(F.split(made, ""), lambda char, i: F.when(
+        (i < F.length(made) - len(".example")) & form.substr(i + 1, F.lit(1)).rlike("[A-Z]"), F.upper(char)).otherwise(char)), "")
+    return F.when(kind == "email", cased).when(kind.isin("card", "phone", "number", "account"), filled).otherwise(made)
+
+
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     """``kind``, ``value`` and a ``surrogate`` that no other value has, for distinct kinds and values.
 
@@ -149,24 +178,26 @@ def replace_personal_data(docs: DataFrame, key: str, id: str = "doc_id", text: s
     gender = (F.when(kind != "name", F.lit("")).when(before.rlike(rf"(?<!\p{{L}})(?:{_FEMALE}){titled}"), F.lit("female"))
               .when(before.rlike(rf"(?<!\p{{L}})(?:{_MALE}){titled}"), F.lit("male")))
     matches = F.arrays_zip(F.regexp_extract_all(F.col(text), F.lit(_ANY), F.lit(0)).alias("value"),
-                           F.transform(F.split(F.col(text), _ANY, -1), lambda x: F.right(x, F.lit(32))).alias("before"))
+                           F.transform(F.split(F.col(text), _ANY, -1), lambda x: F.regexp_extract(x, _TITLES, 0)).alias("before"))
     found = docs.where(F.col(text).rlike(_ANY)).select(
         F.col(id).alias("_id"), text_hash(text).alias("_hash"), F.posexplode(matches).alias("i", "m"))
     parts = F.when(F.col("kind") == "name", F.regexp_extract_all("value", F.lit("[^ -]+[ -]?"), F.lit(0))).otherwise(F.array("value"))
     split = (found.where(value.isNotNull()).select("_id", "_hash", "i", value.alias("value"), kind.alias("kind"), gender.alias("gender"))
              .select("_id", "_hash", "i", "kind", "gender", (F.size(parts) > 1).alias("several"), F.posexplode(parts).alias("j", "part")))
     word, is_name = F.rtrim("part", F.lit(" -")), F.col("kind") == "name"
+    initial = is_name & word.rlike(_INITIAL)
     # A Latin surname doesn't tell the gender; a first name does, and so do surnames in other scripts.
     telling = F.col("several") & (F.col("j") == 0) | ~word.rlike(r"^\p{IsLatin}")
     hits = cut_lineage(split.select(
-        "_id", "_hash", "i", "j", "kind", F.when(is_name, F.initcap(word)).otherwise(word).alias("value"),
-        F.when(telling, F.col("gender")).alias("gender"), (is_name & (word == F.upper(word))).alias("capitals"),
+        "_id", "_hash", "i", "j", "kind", F.when(is_name, F.initcap(word)).otherwise(normal_form(F.col("kind"), word)).alias("value"), word.alias("form"),
+        F.when(telling, F.col("gender")).alias("gender"), (is_name & (word == F.upper(word)) & ~initial).alias("capitals"), initial.alias("initial"),
         F.regexp_extract("part", "[ -]$", 0).alias("after")).distinct())
     told = F.when(F.min("gender") == F.max("gender"), F.min("gender")).otherwise("")
-    surrogates = assign_surrogates(hits.groupBy("kind", "value").agg(told.alias("gender")), key)
-    new = F.concat(F.when(F.col("capitals"), F.upper("surrogate")).otherwise(F.col("surrogate")), "after")
-    name = F.when(is_name, F.struct("value", "surrogate"))
-    placed = (hits.join(surrogates, ["kind", "value"]).select("_id", "_hash", "i", "j", new.alias("new"), name.alias("name"))
+    surrogates = assign_surrogates(hits.where("not initial").groupBy("kind", "value").agg(told.alias("gender")), key)
+    written = as_written(F.col("kind"), F.col("surrogate"), F.col("form"))
+    new = F.concat(F.when(F.col("initial"), F.col("form")).when(F.col("capitals"), F.upper("surrogate")).otherwise(written), "after")
+    name = F.when(is_name & ~F.col("initial"), F.struct("value", "surrogate"))
+    placed = (hits.join(surrogates, ["kind", "value"], "left").select("_id", "_hash", "i", "j", new.alias("new"), name.alias("name"))
               .repartition("_id", "_hash").groupBy("_id", "_hash", "i")
               .agg(F.array_join(F.array_sort(F.collect_list(F.struct("j", "new")))["new"], "").alias("surrogate"), F.collect_set("name").alias("names"))
               .groupBy("_id", "_hash").agg(F.array_sort(F.collect_list(F.struct("i", "surrogate"))).alias("_new"),

@@ -78,3 +78,30 @@ def test_a_name_is_replaced_wherever_its_document_repeats_it(spark):
     assert one["n_replaced"] == 4 and (two["text"], two["n_replaced"]) == (texts[1], 0)
     titled = re.fullmatch(r"Frau Dr\. (\w+na) (\w+) and Prof\. (\w+): (\w+) left (\w+)\.", three["text"])
     assert titled and titled[2] == titled[4] != "Kerr" and titled[3] == titled[5] != "Moss"
+
+
+def test_ways_to_write_one_value_share_a_surrogate(spark):
+    # Made-up numbers and addresses.
+    texts = ["4736 9625 7309 9581, 4736962573099581, 4736-9625-7309-9581", "Ann.Lee@site.com, ann.lee@site.com",
+             "+44 20 7946 0018, +442079460018", "DE44 5001 0517 5407 3249 31, DE44500105175407324931"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    cards, mails, phones, accounts = (r["text"] for r in replace_personal_data(docs, "k").orderBy("doc_id").collect())
+    assert re.fullmatch(r"\d{4} \d{4} \d{4} \d{4}, \d{16}, \d{4}-\d{4}-\d{4}-\d{4}", cards) and "4736" not in cards
+    assert len({re.sub("[ -]", "", c) for c in cards.split(", ")}) == 1
+    first, second = mails.split(", ")
+    assert re.fullmatch(r"[A-Z][a-z]{2}\.[A-Z][a-z]{2}@[a-z]{4}\.example", first) and first.lower() == second != "ann.lee@site.com"
+    spaced, plain = phones.split(", ")
+    assert re.fullmatch(r"\+44 \d\d \d{4} \d{4}", spaced) and spaced.replace(" ", "") == plain != "+442079460018"
+    spaced, plain = accounts.split(", ")
+    assert re.fullmatch(r"DE\d\d( \d{4}){4} \d\d", spaced) and spaced.replace(" ", "") == plain
+
+
+def test_names_with_initials_and_many_titles(spark):
+    # Made-up persons.
+    titles = "Frau " + "Prof. Dr. " * 6
+    texts = ["Mr. J. Smith", "Mr. John Q. Smith", f"{titles}Ann Kerr", "Mr " * 50_000 + "5"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    short, full, titled, none = (r["text"] for r in replace_personal_data(docs, "k").orderBy("doc_id").collect())
+    surname = re.fullmatch(r"Mr\. J\. (\w+)", short)[1]
+    assert surname != "Smith" and re.fullmatch(rf"Mr\. \w+ron Q\. {surname}", full)
+    assert re.fullmatch(rf"{re.escape(titles)}\w+na \w+", titled) and "Kerr" not in titled and none == texts[3]
