@@ -57,6 +57,23 @@ def _matrix(column: pa.ChunkedArray, dims: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(-1, dims)
 
 
+def _one_row_per_id(table: pa.Table, dims: int) -> tuple[pa.Table, np.ndarray]:
+    """The rows and their vectors, without further rows of an id: the vector that comes first in order stays."""
+    vectors, ids = _matrix(table.column("vector"), dims), table.column("id").to_numpy()
+    if len(np.unique(ids)) == len(ids):
+        return table, vectors
+    order = np.lexsort((*vectors.T[::-1], ids))
+    first = order[np.concatenate([[True], np.diff(ids[order]) != 0])]
+    return table.take(pa.array(first)), vectors[first]
+
+
+def _products(left: np.ndarray, right: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], at_once: int = 65536) -> np.ndarray:
+    """Inner products of the rows that ``pairs`` names."""
+    parts = [np.einsum("ij,ij->i", left[pairs[0][i:i + at_once]], right[pairs[1][i:i + at_once]])
+             for i in range(0, len(pairs[0]), at_once)]
+    return np.concatenate(parts or [np.zeros(0)])
+
+
 def _search_block(count: int, bits: int, certainty: float, at_once: int = 256):
     def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         names = ["query_id", "vec_id", "score"]
@@ -65,30 +82,34 @@ def _search_block(count: int, bits: int, certainty: float, at_once: int = 256):
         dims = vectors.column("dims")[0].as_py()
         turn = rotation(dims, bits)
         width = len(turn)
-        own, asked = _matrix(vectors.column("vector"), dims), _matrix(queries.column("vector"), dims)
+        vectors, own = _one_row_per_id(vectors, dims)
+        queries, asked = _one_row_per_id(queries, dims)
         packed = np.frombuffer(b"".join(vectors.column("code").to_pylist()), dtype=np.uint8).reshape(len(own), -1)
         signs = np.unpackbits(packed, axis=1, count=width).astype(np.float32) * 2 - 1
         length, match = vectors.column("length").to_numpy(), vectors.column("match").to_numpy()
-        scale = (length / match / np.sqrt(width)).astype(np.float32)
+        signs *= (length / match / np.sqrt(width)).astype(np.float32)[:, None]
         doubt = certainty * np.sqrt(np.maximum(1 - match**2, 0) / match**2 / max(width - 1, 1))
         error = (length * (doubt + 1e-5)).astype(np.float32)  # estimates are rounded, too
         ids, query_ids = vectors.column("id").to_numpy(), queries.column("id").to_numpy()
+        first = min(4 * count, len(own))
         found = []
         for at in range(0, len(asked), at_once):
             part = asked[at:at + at_once]
-            estimate = (part.astype(np.float32) @ turn.T) @ signs.T * scale
-            slack = np.linalg.norm(part, axis=1).astype(np.float32)[:, None] * error
+            # Each vector's greatest likely product: its estimate and the bound on the error.
+            reach = (part.astype(np.float32) @ turn.T) @ signs.T
+            reach += np.linalg.norm(part, axis=1).astype(np.float32)[:, None] * error
             itself = query_ids[at:at + at_once, None] == ids
-            estimate[itself] = -np.inf
-            floor = np.float32(-np.inf)
             if len(own) > count:  # the vectors that look best are compared first, and others must be able to reach them
-                top = np.argpartition(estimate, -count, axis=1)[:, -count:]
-                reached = (part[:, None, :] * own[top]).sum(axis=2)
-                floor = np.where(np.take_along_axis(itself, top, axis=1), -np.inf, reached).min(axis=1, keepdims=True)
-            # Where numbers are too large to estimate, neither side is smaller, and the vectors are compared.
-            query, row = np.nonzero(~(estimate + slack < floor) & ~itself)
-            score = np.concatenate([(part[query[i:i + 65536]] * own[row[i:i + 65536]]).sum(axis=1)
-                                    for i in range(0, len(query), 65536)] or [np.zeros(0)])
+                top = np.argpartition(reach, -first, axis=1)[:, -first:]
+                compared = _products(part, own, (np.repeat(np.arange(len(part)), first), top.ravel())).reshape(top.shape)
+                compared[np.take_along_axis(itself, top, axis=1)] = -np.inf
+                floor = np.partition(compared, -count, axis=1)[:, -count, None]
+                floor -= np.abs(floor) * 1e-6 * np.isfinite(floor)
+                # Where numbers are too large to estimate, neither side is smaller, and the vectors are compared.
+                query, row = np.nonzero(~(reach < floor.astype(np.float32)) & ~itself)
+            else:
+                query, row = np.nonzero(~itself)
+            score = _products(part, own, (query, row))
             order = np.lexsort((ids[row], -score, query))
             query, row, score = query[order], row[order], score[order]
             rank = np.arange(len(query)) - np.searchsorted(query, query)
@@ -99,14 +120,16 @@ def _search_block(count: int, bits: int, certainty: float, at_once: int = 256):
     return search
 
 
-def nearest(indexed: DataFrame, queries: DataFrame, count: int = 20, bits: int = 256, certainty: float = 4.0,
-            block: int = 8192) -> DataFrame:
+def nearest(indexed: DataFrame, queries: DataFrame, count: int = 20, bits: int = 256, certainty: float = 2.5,
+            block: int = 16384) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``count`` nearest indexed vectors.
 
     Both frames come from ``index_vectors`` with the same ``bits`` and have
     whole numbers as ids, none of them NULL. A query's own id is no candidate,
     and neither are vectors of another size. Equal scores go to the smaller
-    id. Queries and vectors meet in blocks of about ``block`` rows each; each
+    id. Repeated rows of an id count once. ``certainty`` is the error bound in
+    standard deviations: at 2.5, a true neighbour is lost in fewer than one of
+    a hundred cases. Queries and vectors meet in blocks of about ``block`` rows each; each
     block gives a query's best, and the best of all blocks are ranked.
     """
     across, down = (max(1, -(-df.count() // block)) for df in (queries, indexed))

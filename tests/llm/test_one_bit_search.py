@@ -44,3 +44,14 @@ def test_very_large_and_small_vectors_are_ranked(spark):
     indexed = index_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     got = nearest(indexed, indexed.where("id = 1"), 3).orderBy("rank").collect()
     assert [r["vec_id"] for r in got] == [2, 6, 4]
+
+
+def test_repeated_rows_count_once(spark):
+    draw = np.random.default_rng(3)
+    vectors = {i: draw.standard_normal(8) for i in range(60)}
+    rows = [(i, v.tolist()) for i, v in vectors.items() for _ in range(1 + i % 3)] + [(0, [9.0] * 8)]
+    indexed = index_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = {}
+    for r in nearest(indexed, indexed.where("id % 2 = 0"), 5, block=40).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert got == exact(vectors, got, 5)
