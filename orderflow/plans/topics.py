@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions import records as rec
-from orderflow.operators import changelog, consume
+from orderflow.operators import changelog, consume, repair
 from orderflow.plans.current import latest
 from orderflow.plans.logs import CHECKED_LOGS_SQL, SCHEMA_FIELDS_SQL
 from orderflow.storage import run_dir
@@ -15,7 +15,7 @@ from orderflow.sinks import logs as log_sink
 from orderflow.sinks import topics as topic_sink
 from orderflow.sources import text
 from orderflow.sources.tables import Tables
-from orderflow.sources.topics import replay, union_logs
+from orderflow.sources.topics import distinct_records, replay, union_logs
 
 
 def log_all_topics(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -105,6 +105,33 @@ def publish_text_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return published
 
 
+def repair_rejected_records(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Rescue rejected records whose content can be restored, and publish them again under ``out``.
+
+    Returns every rejected record with its outcome. A repaired record keeps its
+    partition and time, and its offset follows all those of the log, in log
+    order, so that it becomes its key's newest state. The logs are checked
+    once: the result is stored without the bodies of valid records.
+    """
+    t = Tables(spark, base_dir)
+    out = out or run_dir(spark, "repaired-records")
+    checked = rec.check_records(union_logs([t.log(topic) for topic in DATA_TOPICS]), t.registry)
+    rejected = F.col("reason").isNotNull()
+    checked.select("topic", "partition", "offset", "timestamp", "key", "reason", F.when(rejected, F.col("value")).alias("value")).write.parquet(
+        f"{out}/checked")
+    log = spark.read.parquet(f"{out}/checked")
+    repair.repair_bodies(distinct_records(log.filter(rejected)), t.registry).drop("value").write.parquet(f"{out}/bodies")
+    repair.repair_outcomes(spark.read.parquet(f"{out}/bodies"), log.filter(~rejected)).write.parquet(f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    for topic in DATA_TOPICS:
+        records = outcomes.filter((F.col("topic") == topic) & (F.col("outcome") == "repaired")).select(
+            "partition", "timestamp", "key", F.col("offset").alias("source_offset"),
+            topic_sink.framed_value(t.registry, topic, F.col("body")).alias("value"))
+        topic_sink.append(records, f"{out}/topics/{topic}", topic, ["source_offset"], existing=log.filter(F.col("topic") == topic),
+                          timestamp=F.col("timestamp"))
+    return outcomes.select("topic", "partition", "offset", "key", "reason", "outcome", "body")
+
+
 # Equivalent SQL (DuckDB) over the logs registered as views under their table names.
 REPLAY_ORDERS_SQL = 'SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM order_log'
 
