@@ -39,7 +39,7 @@ PATTERNS = {
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # All titles before a name; the search starts only at the first of them.
-_TITLES = rf"(?<!\p{{L}})(?<!(?<!\p{{L}}){_TITLE}\.?\x20)(?:{_TITLE}\.?\x20)++$"
+_TITLES = rf"(?<!\p{{L}})(?={_TITLE}\.?\x20)(?<!(?<!\p{{L}}){_TITLE}\.?\x20)(?:{_TITLE}\.?\x20)++$"
 _INITIAL = r"^\p{Lu}\.$"
 # Calling codes of countries have one, two or three digits.
 _CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
