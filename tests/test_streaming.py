@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.errors import AnalysisException
 
 from orderflow.plans import current, streams
-from orderflow.sources.tables import Tables
+from orderflow.sources.tables import LOG_TABLES, Tables
 from orderflow.sources.topics import ENVELOPE_DDL
 from orderflow.streaming import batches, positions, pricing, records, tables, totals
 from orderflow.streaming.sources import topic_stream
@@ -326,3 +326,15 @@ def test_orders_take_new_prices_while_both_streams_run(spark, small_dir, tmp_pat
     # The second product file changed one key, so it rewrote that key's bucket alone.
     versions = Counter(tables.bucket_versions(spark, table_dir).values())
     assert len(versions) == 2 and min(versions.values()) == 1
+
+
+def test_live_pricing_works_by_size_and_writes_each_bucket_once(spark, small_dir, tmp_path, monkeypatch):
+    source, base = Tables(spark, small_dir), str(tmp_path / "tables")
+    for topic in ("orders", "products"):
+        source.log(topic).repartition(5).write.parquet(Tables(spark, base).path(LOG_TABLES[topic]))
+    source.table("schema_subjects").write.parquet(Tables(spark, base).path("schema_subjects"))
+    monkeypatch.setattr(streams, "run_dir", lambda spark, name: str(tmp_path / name))
+    assert streams.price_orders_live(spark, base).count() > 0
+    assert len(list((tmp_path / "priced-live/priced").glob("batch_id=*"))) == 1
+    buckets = list((tmp_path / "priced-live/products/rows").glob("version=*/bucket=*"))
+    assert buckets and all(len(list(b.glob("*.parquet"))) == 1 for b in buckets)
