@@ -1,8 +1,10 @@
 """Quality rules with the perplexity of an n-gram language model.
 
-For each language Spark counts the character n-grams of all documents. A
-modified Kneser-Ney model built from the counts is kept as sorted arrays: an
-n-gram's hash is its packed symbols, which tells all n-grams apart. A document
+For each language Spark counts the character n-grams of all documents, in which
+the letters of every script stay apart; case, the values of digits and the kinds
+of signs are normalised first. A modified Kneser-Ney model built from the counts
+is kept as sorted arrays: an n-gram's hash is its packed characters, which tells
+all n-grams apart. A document
 is rejected if its perplexity lies above the band of its language, as garbage
 does, or below it, as text that repeats itself does. The band follows from how
 far the perplexities of the language spread. Plain rules on length and
@@ -11,6 +13,7 @@ repetition come first.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,32 +27,39 @@ from orderflow.llm.shared import cut_lineage, text_slices
 ORDER = 4
 _LEAST_TO_SPREAD = 20  # fewer different perplexities don't tell how far a language spreads
 _DEVIATIONS = 1.4826  # a normal distribution's standard deviation in median absolute deviations
-_BITS = 6  # a symbol's, so that a language has at most 2^24 different n-grams of order 4
+_BITS = 16  # a character's, in UTF-16: those beyond the basic plane count as two
 
 
-def _symbol(byte: int) -> int:
-    """White space, letters in lower case, digits, stops, commas, other signs, parts of other characters."""
-    char = chr(byte).lower()
-    if byte >= 128:
-        return 32 + byte % 32
-    if char.isspace() or byte < 32:
-        return 0
-    if char.isalpha():
-        return ord(char) - ord("a") + 1
-    return 27 if char.isdigit() else {".": 28, ",": 29}.get(char, 30)
+def _symbol(code: int) -> int:
+    """A letter or mark is itself in lower case; white space, digits, and signs but stops and commas count as one each."""
+    char = chr(code)
+    kind = unicodedata.category(char)
+    if char.isspace() or kind == "Cc":
+        return ord(" ")
+    if kind[0] == "N":
+        return ord("0")
+    if kind[0] in "PS" and char not in ".,":
+        return ord("#")
+    lower = char.lower()
+    return ord(lower) if len(lower) == 1 else code
 
 
-_SYMBOLS = np.array([_symbol(b) for b in range(256)], dtype=np.uint32)
+_SYMBOLS = np.array([_symbol(code) for code in range(1 << _BITS)], dtype=np.uint64)
+
+
+def _low(order: int) -> np.uint64:
+    """Mask of the last ``order`` symbols of an n-gram."""
+    return np.uint64((1 << _BITS * order) - 1)
 
 
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Packed n-grams that end at each byte of the texts, and how many each text has."""
-    encoded = [b" " * (ORDER - 1) + t.encode("utf-8", "surrogatepass") for t in texts]
-    sizes = np.array([len(e) for e in encoded])
-    symbols = _SYMBOLS[np.frombuffer(b"".join(encoded), dtype=np.uint8)]
+    """Packed n-grams that end at each character of the texts, and how many each text has."""
+    encoded = [(" " * (ORDER - 1) + t).encode("utf-16-le", "surrogatepass") for t in texts]
+    sizes = np.array([len(e) // 2 for e in encoded])
+    symbols = _SYMBOLS[np.frombuffer(b"".join(encoded), dtype="<u2")]
     packed = symbols.copy()
     for back in range(1, ORDER):
-        packed[back:] |= symbols[:-back] << np.uint32(_BITS * back)
+        packed[back:] |= symbols[:-back] << np.uint64(_BITS * back)
     lead = np.cumsum(sizes) - sizes
     inside = np.ones(len(packed), dtype=bool)
     for k in range(ORDER - 1):
@@ -68,7 +78,7 @@ class KneserNey:
     def build(cls, packed: np.ndarray, counts: np.ndarray) -> KneserNey:
         levels = [(packed, counts.astype(np.float64))]
         for order in range(ORDER - 1, 0, -1):  # a lower order counts in how many ways an n-gram is preceded
-            grams, preceded = np.unique(levels[0][0] & np.uint32((1 << _BITS * order) - 1), return_counts=True)
+            grams, preceded = np.unique(levels[0][0] & _low(order), return_counts=True)
             levels.insert(0, (grams, preceded.astype(np.float64)))
         grams, contexts = [], []
         lower = np.full(1, 1 / (1 << _BITS))
@@ -77,14 +87,14 @@ class KneserNey:
             share = n[0] / (n[0] + 2 * n[1])
             discounts = np.clip([0] + [k - (k + 1) * share * n[k] / n[k - 1] for k in (1, 2, 3)], 0.1, [0.1, 0.9, 1.8, 2.7])
             taken = np.minimum(discounts[np.minimum(count, 3).astype(int)], count)
-            owner, starts = np.unique(codes >> np.uint32(_BITS), return_index=True)
+            owner, starts = np.unique(codes >> np.uint64(_BITS), return_index=True)
             total = np.add.reduceat(count, starts)
             weight = np.add.reduceat(taken, starts) / total
             sizes = np.diff(np.append(starts, len(codes)))
             if order == 1:
                 below = lower[0]
             else:
-                below = lower[np.searchsorted(levels[order - 2][0], codes & np.uint32((1 << _BITS * (order - 1)) - 1))]
+                below = lower[np.searchsorted(levels[order - 2][0], codes & _low(order - 1))]
             lower = (count - taken) / np.repeat(total, sizes) + np.repeat(weight, sizes) * below
             grams.append((codes, np.log(lower).astype(np.float32)))
             contexts.append((owner, np.log(weight).astype(np.float32)))
@@ -95,12 +105,12 @@ class KneserNey:
         out = np.zeros(len(packed), dtype=np.float32)
         open_ = np.arange(len(packed))
         for order in range(ORDER, 0, -1):
-            own = packed[open_] & np.uint32((1 << _BITS * order) - 1)
+            own = packed[open_] & _low(order)
             codes, values = self.grams[order - 1]
             at = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
             known = codes[at] == own
             out[open_[known]] += values[at[known]]
-            open_, own = open_[~known], own[~known] >> np.uint32(_BITS)
+            open_, own = open_[~known], own[~known] >> np.uint64(_BITS)
             codes, values = self.contexts[order - 1]
             at = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
             out[open_] += np.where(codes[at] == own, values[at], np.float32(0))
@@ -128,16 +138,17 @@ def fit_models(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[
                         parts[:] = [merged(parts)]
         for name, parts in held.items():
             codes, counts = merged(parts)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(codes), pa.string()), pa.array(codes.astype(np.int32)),
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(codes), pa.string()), pa.array(codes.astype(np.int64)),
                                               pa.array(counts)], ["lang", "gram", "n"])
 
     rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    counted = rows.mapInArrow(count, "lang string, gram int, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
-    names = np.array(counted.column("lang").to_pylist(), dtype=object)
-    codes, counts = counted.column("gram").to_numpy().astype(np.uint32), counted.column("n").to_numpy()
+    counted = rows.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    known = counted.column("lang").combine_chunks().dictionary_encode(null_encoding="encode")
+    owner = known.indices.to_numpy()
+    codes, counts = counted.column("gram").to_numpy().astype(np.uint64), counted.column("n").to_numpy()
     models = {}
-    for name in set(names):
-        own = np.flatnonzero([n == name for n in names])
+    for k, name in enumerate(known.dictionary.to_pylist()):
+        own = np.flatnonzero(owner == k)
         own = own[np.argsort(codes[own])]
         models[name] = KneserNey.build(codes[own], counts[own])
     return models
