@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import text, values
 from orderflow.operators import sequences
-from orderflow.operators.lookup import lookup_join
+from orderflow.operators.lookup import lookup_join, spread_lookup
 from orderflow.operators.pricing import order_lines
 
 MILLIS_PER_DAY = 86400000
@@ -23,13 +23,15 @@ def customer_spend(totals: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum("total").try_cast(values.MONEY_TYPE).alias("spend"))
 
 
-def seller_revenue(orders: DataFrame, totals: DataFrame, products: DataFrame) -> DataFrame:
-    """Per seller: listed elements of priced orders, distinct orders, and their summed product costs."""
-    priced_keys = totals.select("key")
-    lines = order_lines(orders).join(priced_keys, "key", "left_semi")
+def seller_revenue(totals: DataFrame, products: DataFrame, hot: list | None = None) -> DataFrame:
+    """Per seller: listed elements of the priced orders ``totals``, distinct orders, and their summed product costs.
+
+    ``hot`` names product keys whose lines are spread over several tasks (see ``frequent_keys``).
+    """
+    lines = order_lines(totals)
     prod = products.select(F.col("key").alias("_pkey"), "seller_id",
                            values.parse_money(F.col("product_cost")).alias("_cost"))
-    joined = lookup_join(lines, prod, F.col("product_id").cast("string") == F.col("_pkey"))
+    joined = spread_lookup(lines, prod, F.col("product_id").cast("string"), F.col("_pkey"), hot or [], F.col("key"))
     return joined.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("items"), F.count_distinct("key").alias("orders"),
         F.sum("_cost").try_cast(values.MONEY_TYPE).alias("revenue"))

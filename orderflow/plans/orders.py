@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions import records as rec
-from orderflow.operators import asof, changelog, drift, pricing, reports, sequences
+from orderflow.operators import asof, changelog, drift, lookup, pricing, reports, sequences
 from orderflow.plans.current import (LATEST_CUSTOMERS_SQL, LATEST_ORDERS_SQL, LATEST_PRODUCTS_SQL,
                                      LATEST_SELLERS_SQL, ORDER_LINES_SQL, ORDER_TOTALS_SQL, latest)
 from orderflow.sources.tables import Tables
@@ -26,8 +26,12 @@ def customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
 def seller_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items, orders and revenue per seller over priced current orders."""
     t = Tables(spark, base_dir)
-    orders, products = latest(t, "orders"), latest(t, "products")
-    return reports.seller_revenue(orders, pricing.order_totals(orders, products), products)
+    # Stored, as the search for frequently listed products reads the orders too.
+    path = run_dir(spark, "current-orders")
+    latest(t, "orders").select("key", *pricing.ORDER_FIELDS).write.parquet(path)
+    orders, products = spark.read.parquet(path), latest(t, "products")
+    hot = lookup.frequent_keys(pricing.order_lines(orders), F.col("product_id").cast("string"))
+    return reports.seller_revenue(pricing.order_totals(orders, products, hot), products, hot)
 
 
 def product_demand(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -197,3 +197,11 @@ def test_sales_facts_have_the_details_of_their_time(spark, table_dir):
     got = facts.collect()
     assert len(got) == len(want)
     assert {(r["order_key"], r["position"]): tuple(r)[2:] for r in got} == want
+
+
+def test_lines_of_a_frequent_product_are_spread_over_tasks(spark):
+    totals = spark.createDataFrame([(str(i), "[1, 1, 2]" if i % 2 else "[1]") for i in range(200)], "key string, items_ordered string")
+    products = spark.createDataFrame([("1", "s", "$1.50"), ("2", "t", "$2.00")], "key string, seller_id string, product_cost string")
+    for hot in ([], ["1"]):
+        found = {r["seller_id"]: (r["items"], r["orders"], str(r["revenue"])) for r in reports.seller_revenue(totals, products, hot).collect()}
+        assert found == {"s": (300, 200, "450.00"), "t": (100, 100, "200.00")}
