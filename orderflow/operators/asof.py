@@ -18,8 +18,8 @@ def state_as_of(events: DataFrame, key: Column, time: Column, records: DataFrame
     no later than ``time``. Without one, after a tombstone, and for events
     without key or time, the fields are NULL; every event stays.
 
-    Events and records of a key meet in one ordered scan cut by time, so that
-    neither all versions of a key meet all its events nor a hot key one task.
+    Events and records of a key meet in one ordered scan, so that not all versions
+    of a key meet all its events. The scan of a hot key is cut by time.
     """
     body = F.when(~F.col("tombstone"), F.struct(*fields))
     known = records.select(F.col("key").alias("_key"), F.struct("timestamp", F.lit(0).alias("event")).alias("_at"),
@@ -32,7 +32,7 @@ def state_as_of(events: DataFrame, key: Column, time: Column, records: DataFrame
     asked = events.sparkSession.read.parquet(f"{path}/events")
     both = asked.filter(whole).unionByName(known, allowMissingColumns=True)
     chunk = F.floor(F.unix_micros("_at.timestamp") / F.lit(sequences.DEFAULT_TIME_CHUNK_US)).cast("bigint")
-    found = sequences.running_max_before(both, ["_key"], "_at", "_version", "_state", chunk).filter(F.col("_event").isNotNull())
+    found = sequences.running_max_before(both, ["_key"], "_at", "_version", "_state", chunk, sequences.WHOLE_KEY).filter(F.col("_event").isNotNull())
     answered = found.select("_event.*", *[F.col(f"_state.body.{f}").alias(f) for f in fields])
     types = {f: answered.schema[f].dataType for f in fields}
     return answered.unionByName(asked.filter(~whole).select("_event.*", *[F.lit(None).cast(t).alias(f) for f, t in types.items()]))
