@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderflow.functions import values
 from orderflow.operators import sequences
 from orderflow.sources.topics import RECORD_ID
+from orderflow.storage import run_dir
 
 TOTAL_TYPE = "decimal(38,2)"
 
@@ -20,11 +21,15 @@ def totals_at_event_time(orders: DataFrame, products: DataFrame) -> DataFrame:
     that of its last record, in log order, among those no later than the
     event. Events without a total are left out.
 
-    Product records and order lines of one product meet in one ordered scan,
-    cut by time, rather than in a join of every line with every price.
+    Product records and order lines of one product meet in one ordered scan
+    rather than in a join of every line with every price. The scan of a hot
+    product is cut by time.
     """
-    events = orders.filter(~F.col("tombstone")).withColumn(
-        "items", F.array_sort(values.item_list(F.col("items_ordered")))).filter(F.col("items").isNotNull())
+    # Stored, so that each list is parsed once although the scans read their input several times.
+    path = run_dir(orders.sparkSession, "order-events")
+    orders.filter(~F.col("tombstone")).withColumn("items", F.array_sort(values.item_list(F.col("items_ordered")))).drop(
+        "tombstone", "items_ordered").filter(F.col("items").isNotNull()).write.parquet(path)
+    events = orders.sparkSession.read.parquet(path)
     lines = events.select(*RECORD_ID, "timestamp", F.lit(1).alias("_line"),
                           F.explode(F.col("items").cast("array<string>")).alias("_product"))
     cost = F.when(~F.col("tombstone"), values.parse_money(F.col("product_cost")))
@@ -32,7 +37,7 @@ def totals_at_event_time(orders: DataFrame, products: DataFrame) -> DataFrame:
                              F.struct("_ord", cost.alias("cost")).alias("_price"))
     both = lines.unionByName(prices, allowMissingColumns=True).withColumn("_at", F.struct("timestamp", "_line"))
     minute = F.floor(F.unix_micros("timestamp") / F.lit(sequences.DEFAULT_TIME_CHUNK_US)).cast("bigint")
-    priced = sequences.running_max_before(both, ["_product"], "_at", "_price", "_current", minute)
+    priced = sequences.running_max_before(both, ["_product"], "_at", "_price", "_current", minute, sequences.WHOLE_KEY)
     sums = priced.filter(F.col("_line") == 1).groupBy(*RECORD_ID).agg(
         F.sum("_current.cost").cast(TOTAL_TYPE).alias("_sum"),
         (F.count("_current.cost") == F.count(F.lit(1))).alias("_complete"))
