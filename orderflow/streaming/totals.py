@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.operators import pricing
 from orderflow.schemas import Registry
 from orderflow.streaming import tables
-from orderflow.streaming.batches import SNAPSHOT_EVERY, read_since_snapshot
+from orderflow.streaming.batches import SNAPSHOT_EVERY, read_since_snapshot, stored_batch
 
 _LISTINGS = "product string, key string, bucket int"
 
@@ -66,7 +66,7 @@ def start_totals(orders: DataFrame, products: DataFrame, registry: Registry, bas
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        changed = tables.stored_changes(changed, f"{base}/_changes", batch_id)
+        changed = stored_batch(changed, f"{base}/_changes", batch_id)
         ddls = {}
         for topic in streams:
             schema = registry.latest(topic)
@@ -81,7 +81,7 @@ def start_totals(orders: DataFrame, products: DataFrame, registry: Registry, bas
         repriced = changed.filter(F.col("topic") == "products").select(F.col("key").alias("product"))
         if not repriced.isEmpty():
             affected = affected.union(orders_listing(repriced, f"{base}/_listings", batch_id, buckets)).distinct()
-        affected = tables.stored_changes(affected, f"{base}/_affected", batch_id)
+        affected = stored_batch(affected, f"{base}/_affected", batch_id)
         orders_now = tables.read_table(spark, f"{base}/orders", ddls["orders"], only=tables.buckets_of(affected, buckets))
         products_now = tables.read_table(spark, f"{base}/products", ddls["products"])
         totals = pricing.order_totals(orders_now.join(affected, "key", "left_semi"), products_now)

@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.errors import AnalysisException
 
+from orderflow.operators import changelog
 from orderflow.plans import current, streams
 from orderflow.sources.tables import LOG_TABLES, Tables
 from orderflow.sources.topics import ENVELOPE_DDL
@@ -223,6 +224,29 @@ def test_resume_writes_each_event_once(spark, small_dir, tmp_path):
     assert max(r[2] for r in rows) == 1
 
 
+def test_product_snapshot_checks_one_record_of_a_settled_key(spark, small_dir, tmp_path, monkeypatch):
+    t = Tables(spark, small_dir)
+    valid, wrong = ({"id": 1, "product_cost": cost} for cost in ("$2.00", 3))
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.UTC)
+    # Made-up log: partition, key and body of each record, in the order of offsets. Later records have earlier times.
+    made = [(0, "1", valid)] * 40 + [(0, "2", valid), (0, "2", wrong), (0, "3", valid), (0, "3", None), (0, "4", wrong),
+                                     (0, "5", valid | {"id": 5}), (1, "5", valid), (0, None, valid)]
+    rows = [("products", partition, offset, start - dt.timedelta(seconds=offset), key,
+             None if body is None else _frame(t.registry.latest("products").schema_id, body))
+            for offset, (partition, key, body) in enumerate(made)]
+    log = spark.createDataFrame(rows * 2, ENVELOPE_DDL)
+    want = changelog.latest_entities(log, t.registry, "products").collect()
+    checked, check = [], changelog.rec.check_records
+    monkeypatch.setattr(changelog.rec, "check_records", lambda df, *args: checked.append(df.count()) or check(df, *args))
+    monkeypatch.setattr(Tables, "log", lambda self, topic: log)
+    got = streams.product_snapshot(t)
+    assert got.columns == ["key", *t.registry.latest("products").field_names, "updated_at"]
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want} and got.count() == len(want) == 4
+    assert {r["key"]: r["id"] for r in want} == {"1": 1, "2": 1, "5": 5, None: 1}
+    # One for each of the six keys; then all of the keys 2, 4 and 5, each record delivered twice.
+    assert checked == [6, 2 * 5]
+
+
 def test_unpriced_events_complement_priced_events(spark, small_dir):
     priced = {(r[0], r[1]) for r in streams.price_orders_by_total(spark, small_dir)
               .select("source_partition", "source_offset").collect()}
@@ -291,6 +315,19 @@ def test_priced_orders_form_a_topic_like_the_others(spark, small_dir, tmp_path):
     assert bodies == Counter((r["key"], r["price"]) for r in streams.price_orders_by_total(spark, small_dir).collect())
 
 
+def test_few_spread_keys_are_found_without_shuffling_the_orders(spark, small_dir, tmp_path, monkeypatch):
+    joined, join = [], pricing.in_log_order
+    monkeypatch.setattr(pricing, "in_log_order", lambda priced, keys: joined.append(join(priced, keys)) or joined[-1])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")  # more than the keys, less than the orders
+    try:
+        streams.run_pricing(Tables(spark, small_dir), "total", out=str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = joined[0]._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan.split("InMemoryRelation")[0]
+
+
 def test_topic_records_of_a_key_keep_the_order_of_their_events(spark, table_dir):
     rows = streams.priced_orders_topic(spark, table_dir).collect()
     times, parts = {}, model.usable_partitions(table_dir, "orders")
