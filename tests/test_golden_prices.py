@@ -4,7 +4,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderflow.functions import values
 from orderflow.operators import changelog, pricing
 from orderflow.sources.tables import Tables
 from orderflow.sources.topics import ENVELOPE_DDL
@@ -82,3 +84,9 @@ def test_empty_list_and_repeats(spark, tables):
     assert priced["a"] == (None, pytest.approx(0))
     assert str(priced["b"][1]) == "39.98"
     assert priced["c"][0] == "bad_list" and priced["d"][0] == "bad_list"
+
+
+def test_item_ids_fit_in_32_bits(spark):
+    lists = {"[2147483647]": [2147483647], "[2147483648, 1]": None, "[0000000005, 12]": [5, 12], "[]": [], "[1,]": None}
+    rows = spark.createDataFrame([(text,) for text in lists], "items string").select("items", values.item_list(F.col("items")).alias("ids"))
+    assert {r["items"]: r["ids"] for r in rows.collect()} == lists
