@@ -13,29 +13,34 @@ from orderflow.storage import run_dir
 def state_as_of(events: DataFrame, key: Column, time: Column, records: DataFrame, fields: list[str]) -> DataFrame:
     """``events`` with ``fields`` of the entity under ``key`` as of ``time``.
 
-    ``records`` are usable records with ``_ord`` from ``log_order_columns`` and
-    ``tombstone``. The state is the last of them, in log order, with a timestamp
-    no later than ``time``. Without one, after a tombstone, and for events
-    without key or time, the fields are NULL; every event stays.
+    ``records`` are usable records with ``tombstone``, stored or cheap to read.
+    The state is the last of them, in log order, with a timestamp no later than
+    ``time``. Without one, after a tombstone, and for events without key or
+    time, the fields are NULL; every event stays.
 
     Events and records of a key meet in one ordered scan, so that not all versions
     of a key meet all its events. The scan of a hot key is cut by time.
     """
+    special = sequences.special_keys(records, ["key"])
+    minute = F.floor(F.unix_micros("_at.timestamp") / F.lit(sequences.DEFAULT_TIME_CHUNK_US)).cast("bigint")
     body = F.when(~F.col("tombstone"), F.struct(*fields))
-    known = records.select(F.col("key").alias("_key"), F.struct("timestamp", F.lit(0).alias("event")).alias("_at"),
-                           F.struct("_ord", body.alias("body")).alias("_version"))
-    asked = events.select(F.struct("*").alias("_event"), key.alias("_key"), F.struct(time.alias("timestamp"), F.lit(1).alias("event")).alias("_at"))
-    whole = F.col("_key").isNotNull() & F.col("_at.timestamp").isNotNull()
-    # Stored, as the scan reads its input twice and the next lookup would repeat all earlier ones each time.
+    # This scan is cut by time, so that large keys matter here only if they are spread.
+    known = sequences.log_order_columns(records, ["key"], special=special.filter("_spread")).select(
+        F.col("key").alias("_key"), F.struct("timestamp", F.lit(0).alias("event")).alias("_at"),
+        F.struct("_ord", body.alias("body")).alias("_version")).withColumn("_slot", minute)
+    asked = events.select(F.struct("*").alias("_event"), F.when(time.isNotNull(), key).alias("_key"),
+                          F.struct(time.alias("timestamp"), F.lit(1).alias("event")).alias("_at"))
+    # Events that can't have a state are dealt to all tasks.
+    asked = asked.withColumn("_slot", F.when(F.col("_key").isNull(), F.xxhash64("_event")).otherwise(minute))
+    # Stored, as the search for hot keys reads the events too and the next lookup would repeat all earlier ones.
     path = run_dir(events.sparkSession, "as-of")
     asked.write.parquet(f"{path}/events")
     asked = events.sparkSession.read.parquet(f"{path}/events")
-    both = asked.filter(whole).unionByName(known, allowMissingColumns=True)
-    chunk = F.floor(F.unix_micros("_at.timestamp") / F.lit(sequences.DEFAULT_TIME_CHUNK_US)).cast("bigint")
-    found = sequences.running_max_before(both, ["_key"], "_at", "_version", "_state", chunk, sequences.WHOLE_KEY).filter(F.col("_event").isNotNull())
-    answered = found.select("_event.*", *[F.col(f"_state.body.{f}").alias(f) for f in fields])
-    types = {f: answered.schema[f].dataType for f in fields}
-    return answered.unionByName(asked.filter(~whole).select("_event.*", *[F.lit(None).cast(t).alias(f) for f, t in types.items()]))
+    large = sequences.large_keys(asked.dropna(subset="_key"), ["_key"]).union(special.filter("_large").select("key")).distinct()
+    both = asked.unionByName(known, allowMissingColumns=True)
+    found = sequences.running_max_before(both, ["_key"], "_at", "_version", "_state", F.col("_slot"), large=large).filter(
+        F.col("_event").isNotNull())
+    return found.select("_event.*", *[F.col(f"_state.body.{f}").alias(f) for f in fields])
 
 
 def sales_facts(orders: DataFrame, products: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -43,8 +48,9 @@ def sales_facts(orders: DataFrame, products: DataFrame, customers: DataFrame, se
 
     The other arguments are record histories as ``state_as_of`` takes them.
     """
+    # Orders without items give no lines below; a filter here would parse every list a second time.
     placed = orders.select(F.col("key").alias("order_key"), values.parse_epoch_ms(F.col("create_time")).alias("ordered_at"), "customer_id",
-                           values.item_list(F.col("items_ordered")).alias("_items")).filter(F.size("_items") > 0)
+                           values.item_list(F.col("items_ordered")).alias("_items"))
     at = F.col("ordered_at")
     placed = state_as_of(placed, F.col("customer_id"), at, customers, ["customer_address"])
     lines = placed.select("order_key", F.posexplode("_items").alias("position", "product_id"), "ordered_at", "customer_id", "customer_address")

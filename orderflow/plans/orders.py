@@ -85,19 +85,20 @@ def stale_products(spark: SparkSession, base_dir: str, max_age_days: int = 30) -
 def priced_order_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-sent orders whose total moved although their items did not, as product prices changed."""
     t = Tables(spark, base_dir)
-    orders = _history(t, "orders", ["customer_id", "items_ordered"])
-    return drift.order_drift(drift.totals_at_event_time(orders, _history(t, "products", ["product_cost"])))
+    orders = sequences.log_order_columns(_history(t, "orders", ["customer_id", "items_ordered"]), ["key"])
+    products = sequences.log_order_columns(_history(t, "products", ["product_cost"]), ["key"])
+    return drift.order_drift(drift.totals_at_event_time(orders, products))
 
 
 def _history(t: Tables, topic: str, fields: list[str]) -> DataFrame:
-    """A topic's usable records with some of their fields, in log order."""
+    """A topic's usable records with some of their fields."""
     decoded = changelog.usable_records(t.log(topic), t.registry, topic).select(
         *RECORD_ID, "timestamp", "key", F.col("value").isNull().alias("tombstone"),
         *rec.decoded_fields(t.registry.latest(topic))).select(*RECORD_ID, "timestamp", "key", "tombstone", *fields)
     # Checked once and stored: the ordered scans read their input several times.
     path = run_dir(t.spark, f"history-{topic}")
     distinct_records(decoded).write.parquet(path)
-    return sequences.log_order_columns(t.spark.read.parquet(path), ["key"])
+    return t.spark.read.parquet(path)
 
 
 def sales_facts(spark: SparkSession, base_dir: str) -> DataFrame:
