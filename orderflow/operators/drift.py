priced_order_drift: price each order event once and cut only large keys

Symptom: priced_order_drift joined all order events with their totals twice, shuffled the whole product history by key in every scan, and parsed every item list twice.
Evidence: on ten times sf0.1 (0.09 GB) it read 17.50 million rows, shuffled 608 MB and kept 0.57 GB on disk; the plan held 33 exchanges and 10 sort-merge joins.
Fix: Only keys with very many records are cut into chunks, so that only their events are priced a second time; spread and large keys are found once and stored, which spares the shuffles of the history; lists that don't parse are left out after storing instead of by a second parse, and ids are sorted by the built-in without a comparator.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2055 -> 1630 s, shuffle 6.15 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.01 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 873 -> 739 MB; at 6 GB of input CPU 9494 -> 6561 s, shuffle 40.01 -> 24.33 GB, spill 0.32 -> 0.00 GB, read 19.72 -> 18.66 GB, longest task 60 -> 48 s, peak JVM execution memory of a task 1679 -> 436 MB; with hot keys, at 1 GB of input CPU 2050 -> 1791 s, shuffle 6.27 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.28 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 906 -> 705 MB.

@@ -16,28 +16,35 @@ TOTAL_TYPE = "decimal(38,2)"
 def totals_at_event_time(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Order events with ``items`` (sorted ids) and ``total`` at the product costs of their own time.
 
-    ``orders`` and ``products`` are usable records with ``_ord`` from
-    ``log_order_columns`` and ``tombstone``. A product's value for an event is
-    that of its last record, in log order, among those no later than the
-    event. Events without a total are left out.
+    ``orders`` and ``products`` are usable records with ``tombstone``, stored or
+    cheap to read. A product's value for an event is that of its last record, in
+    log order, among those no later than the event. Events without a total are
+    left out. The others have ``_ord`` and ``_chunk`` from ``log_order_columns``,
+    where only large keys are cut.
 
     Product records and order lines of one product meet in one ordered scan
     rather than in a join of every line with every price. The scan of a hot
     product is cut by time.
     """
-    # Stored, so that each list is parsed once although the scans read their input several times.
+    special = sequences.special_keys(products, ["key"])
+    ordered = sequences.log_order_columns(orders, ["key"], special=sequences.special_keys(orders, ["key"]))
+    # Stored, so that each list is parsed once although the scans read their input several times. A filter before that
+    # would parse it again.
     path = run_dir(orders.sparkSession, "order-events")
-    orders.filter(~F.col("tombstone")).withColumn("items", F.array_sort(values.item_list(F.col("items_ordered")))).drop(
-        "tombstone", "items_ordered").filter(F.col("items").isNotNull()).write.parquet(path)
-    events = orders.sparkSession.read.parquet(path)
+    ordered.filter(~F.col("tombstone")).withColumn("items", F.sort_array(values.item_list(F.col("items_ordered")))).drop(
+        "tombstone", "items_ordered").write.parquet(path)
+    events = orders.sparkSession.read.parquet(path).filter(F.col("items").isNotNull())
     lines = events.select(*RECORD_ID, "timestamp", F.lit(1).alias("_line"),
                           F.explode(F.col("items").cast("array<string>")).alias("_product"))
     cost = F.when(~F.col("tombstone"), values.parse_money(F.col("product_cost")))
-    prices = products.select(F.col("key").alias("_product"), "timestamp", F.lit(0).alias("_line"),
+    # This scan is cut by time, so that large keys matter here only if they are spread.
+    known = sequences.log_order_columns(products, ["key"], special=special.filter("_spread"))
+    prices = known.select(F.col("key").alias("_product"), "timestamp", F.lit(0).alias("_line"),
                              F.struct("_ord", cost.alias("cost")).alias("_price"))
     both = lines.unionByName(prices, allowMissingColumns=True).withColumn("_at", F.struct("timestamp", "_line"))
     minute = F.floor(F.unix_micros("timestamp") / F.lit(sequences.DEFAULT_TIME_CHUNK_US)).cast("bigint")
-    priced = sequences.running_max_before(both, ["_product"], "_at", "_price", "_current", minute, sequences.WHOLE_KEY)
+    large = sequences.large_keys(lines, ["_product"]).union(special.filter("_large").select("key")).distinct()
+    priced = sequences.running_max_before(both, ["_product"], "_at", "_price", "_current", minute, large=large)
     sums = priced.filter(F.col("_line") == 1).groupBy(*RECORD_ID).agg(
         F.sum("_current.cost").cast(TOTAL_TYPE).alias("_sum"),
         (F.count("_current.cost") == F.count(F.lit(1))).alias("_complete"))
@@ -48,10 +55,9 @@ def totals_at_event_time(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def order_drift(priced: DataFrame) -> DataFrame:
     """Priced events whose key's preceding priced event lists the same items at another total."""
-    bills = priced.select("partition", "offset", "key", "customer_id", "total", "items", "_ord", "_chunk",
-                          F.struct("items", "total").alias("_bill"))
-    follow = sequences.previous_value(bills, ["key"], "_bill", "_before")
-    moved = (F.col("_before.items") == F.col("items")) & (F.col("_before.total") != F.col("total"))
-    return follow.filter(moved).select(
-        "partition", "offset", "key", "customer_id", F.col("_before.total").alias("previous_total"), "total",
-        (F.col("total") - F.col("_before.total")).cast(TOTAL_TYPE).alias("change"))
+    bills = priced.select("partition", "offset", "key", "customer_id", "_ord", "_chunk", F.struct("items", "total").alias("_bill"))
+    follow = sequences.previous_value(bills, ["key"], "_bill", "_before", few_cut=True)
+    total, before = F.col("_bill.total"), F.col("_before.total")
+    moved = (F.col("_before.items") == F.col("_bill.items")) & (before != total)
+    return follow.filter(moved).select("partition", "offset", "key", "customer_id", before.alias("previous_total"), total.alias("total"),
+                                       (total - before).cast(TOTAL_TYPE).alias("change"))

@@ -55,22 +55,26 @@ def log_order_columns(df: DataFrame, keys: list[str], offset_chunk: int = DEFAUL
     chunk = F.when(F.col("_single"), F.floor(F.col("offset") / F.lit(offset_chunk))).otherwise(
         F.floor(F.unix_micros(F.col("timestamp")) / F.lit(time_chunk_us))).cast("bigint")
     if special is not None:
-        chunk = F.when(F.col("_large"), chunk)
+        # A record without a time comes first.
+        chunk = F.when(F.col("_large"), F.coalesce(chunk, F.lit(-1 << 63)))
     return joined.withColumn("_ord", F.struct(t.alias("t"), F.col("partition"), F.col("offset"))).withColumn(
         "_chunk", chunk).drop("_single", "_large")
 
 
-def previous_value(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+def previous_value(df: DataFrame, keys: list[str], value: str, out: str, few_cut: bool = False) -> DataFrame:
     """Add ``out``: ``value`` of the previous record of the same key in ``_ord`` order.
 
     Within a chunk the window's ``lag`` answers; a chunk's first record takes
     the last value of the key's previous chunk from a small per-chunk table.
+    With ``few_cut``, keys without a ``_chunk`` are ordered whole (see
+    ``log_order_columns``), and only the others are read again for that table.
     """
     chunk_keys = keys + ["_chunk"]
     # Rows that a join left partitioned by key alone would satisfy the window as they are.
     df = df.repartition(*chunk_keys)
     within = Window.partitionBy(*chunk_keys).orderBy("_ord")
-    last = df.groupBy(*chunk_keys).agg(F.max_by(F.col(value), F.col("_ord")).alias("_last"))
+    cut = df.filter(F.col("_chunk").isNotNull()) if few_cut else df
+    last = cut.groupBy(*chunk_keys).agg(F.max_by(F.col(value), F.col("_ord")).alias("_last"))
     carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk"))).select(
         *chunk_keys, "_carry")
     lagged = df.withColumn(out, F.lag(F.col(value)).over(within)).withColumn(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions import records as rec
-from orderflow.operators import asof, changelog, drift, lookup, pricing, reports, sequences
+from orderflow.operators import asof, changelog, drift, lookup, pricing, reports
 from orderflow.plans.current import (LATEST_CUSTOMERS_SQL, LATEST_ORDERS_SQL, LATEST_PRODUCTS_SQL,
                                      LATEST_SELLERS_SQL, ORDER_LINES_SQL, ORDER_TOTALS_SQL, latest)
 from orderflow.sources.tables import Tables
@@ -85,9 +85,8 @@ def stale_products(spark: SparkSession, base_dir: str, max_age_days: int = 30) -
 def priced_order_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-sent orders whose total moved although their items did not, as product prices changed."""
     t = Tables(spark, base_dir)
-    orders = sequences.log_order_columns(_history(t, "orders", ["customer_id", "items_ordered"]), ["key"])
-    products = sequences.log_order_columns(_history(t, "products", ["product_cost"]), ["key"])
-    return drift.order_drift(drift.totals_at_event_time(orders, products))
+    orders = _history(t, "orders", ["customer_id", "items_ordered"])
+    return drift.order_drift(drift.totals_at_event_time(orders, _history(t, "products", ["product_cost"])))
 
 
 def _history(t: Tables, topic: str, fields: list[str]) -> DataFrame:
