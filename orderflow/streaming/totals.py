@@ -47,9 +47,12 @@ def note_listings(orders: DataFrame, index: str, batch_id: int, buckets: int) ->
 
 
 def orders_listing(products: DataFrame, index: str, batch_id: int, buckets: int) -> DataFrame:
-    """Keys of the orders that list one of ``products`` (``product``), from their buckets of the index alone."""
+    """Keys of the orders that listed one of ``products`` (``product``) before micro-batch ``batch_id``.
+
+    Read are the products' buckets of the index alone. Orders that the micro-batch itself brings are priced anyway.
+    """
     touched = tables.buckets_of(products, buckets, "product")
-    listings = read_since_snapshot(products.sparkSession, index, _LISTINGS, batch_id + 1)
+    listings = read_since_snapshot(products.sparkSession, index, _LISTINGS, batch_id)
     return listings.filter(F.col("bucket").isin(touched)).join(products, "product", "left_semi").select("key").distinct()
 
 
@@ -79,13 +82,14 @@ def start_totals(orders: DataFrame, products: DataFrame, registry: Registry, bas
 
         affected = changed.filter(F.col("topic") == "orders").select("key")
         repriced = changed.filter(F.col("topic") == "products").select(F.col("key").alias("product"))
-        if not repriced.isEmpty():
+        if batch_id and not repriced.isEmpty():
             affected = affected.union(orders_listing(repriced, f"{base}/_listings", batch_id, buckets)).distinct()
         affected = stored_batch(affected, f"{base}/_affected", batch_id)
-        orders_now = tables.read_table(spark, f"{base}/orders", ddls["orders"], only=tables.buckets_of(affected, buckets))
+        touched = tables.buckets_of(affected, buckets)
+        orders_now = tables.read_table(spark, f"{base}/orders", ddls["orders"], only=touched)
         products_now = tables.read_table(spark, f"{base}/products", ddls["products"])
         totals = pricing.order_totals(orders_now.join(affected, "key", "left_semi"), products_now)
-        tables.replace_keys(f"{base}/totals", _totals_ddl(registry), affected, totals, batch_id, buckets)
+        tables.replace_keys(f"{base}/totals", _totals_ddl(registry), affected, totals, batch_id, buckets, touched)
 
     writer = state.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:

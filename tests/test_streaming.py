@@ -169,6 +169,23 @@ def test_a_product_change_reads_only_its_part_of_the_index_and_orders(spark, sma
     assert step() == expected | {"30": "$2.00"}
 
 
+def test_a_micro_batch_looks_only_for_orders_that_earlier_ones_brought(spark, tmp_path):
+    index = str(tmp_path / "index")
+    wanted = spark.createDataFrame([("3",)], "product string")
+    found = []
+    for number, key in enumerate("abc"):
+        totals.note_listings(spark.createDataFrame([(key, "[3, 4, 3]"), (f"{key}-", "[4]")], "key string, items_ordered string"), index, number, 4)
+        found.append(sorted(r["key"] for r in totals.orders_listing(wanted, index, number, 4).collect()))
+    assert found == [[], ["a"], ["a", "b"]]
+
+
+def test_the_first_version_of_a_table_is_not_compared_with_earlier_rows(spark, tmp_path):
+    keys = spark.createDataFrame([("1",)], "key string")
+    earlier = tables.read_table(spark, str(tmp_path / "none"), "key string, v int").join(keys, "key", "left_anti")
+    assert earlier.columns == ["key", "v"] and earlier.isEmpty()
+    assert "Join" not in earlier._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_positions_are_few_ranges_and_late_or_repeated_records_are_told_apart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 3)
     monkeypatch.setattr(positions, "SNAPSHOT_EVERY", 3)
